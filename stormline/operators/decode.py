@@ -98,5 +98,6 @@ def decode_alerts(records: DataFrame) -> DataFrame:
 
 def quarantine(reading_records: DataFrame, alert_records: DataFrame) -> DataFrame:
     """Every record of either topic that cannot be decoded, with its raw content and reason."""
-    rejected = classify_readings(reading_records).unionByName(classify_alerts(alert_records))
-    return rejected.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).distinct()
+    rejected = [frame.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+                for frame in (classify_readings(reading_records), classify_alerts(alert_records))]
+    return rejected[0].unionByName(rejected[1]).distinct()

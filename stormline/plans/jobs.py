@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stormline.operators import decode
-from stormline.plans import station, tables
+from stormline.plans import envelope, records, station, tables
+from stormline.plans.staging import stage_decoded
+from stormline.session import run_folder
+from stormline.sources.sinks import append_text_log
 
 
 def _r(spark: SparkSession, d: str) -> DataFrame:
@@ -163,3 +166,78 @@ def changelog_max_per_station(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def changelog_avg_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station.changelog_avg_per_station(_r(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- record-level jobs
+
+def land_records_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land both topics into a table partitioned by topic and UTC day; returns the stored rows."""
+    path = run_folder(spark, "landed_records")
+    return records.land_records(tables.reading_records(spark, tables_dir),
+                                tables.alert_records(spark, tables_dir), path)
+
+
+def audit_input_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = run_folder(spark, "audit_log")
+    return records.audit_input_log(tables.reading_records(spark, tables_dir),
+                                   tables.alert_records(spark, tables_dir), path)
+
+
+def resent_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.resent_records(tables.reading_records(spark, tables_dir),
+                                  tables.alert_records(spark, tables_dir))
+
+
+def late_records_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.late_records_per_partition(tables.reading_records(spark, tables_dir),
+                                              tables.alert_records(spark, tables_dir))
+
+
+def key_payload_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.key_payload_mismatch(tables.reading_records(spark, tables_dir),
+                                        tables.alert_records(spark, tables_dir))
+
+
+def consumer_lag_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.consumer_lag(tables.consumer_offsets(spark, tables_dir),
+                                tables.reading_records(spark, tables_dir),
+                                tables.alert_records(spark, tables_dir))
+
+
+def records_after_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.records_after_commit(tables.consumer_offsets(spark, tables_dir),
+                                        tables.reading_records(spark, tables_dir),
+                                        tables.alert_records(spark, tables_dir))
+
+
+def publish_station_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = run_folder(spark, "published_events")
+    return records.publish_station_events(tables.station_events(spark, tables_dir), path)
+
+
+def approx_distinct_stations_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.approx_distinct_stations_per_location(_r(spark, tables_dir))
+
+
+def approx_temperature_quantiles_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.approx_temperature_quantiles(_r(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- published results
+
+def _staged(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return stage_decoded(tables.reading_records(spark, tables_dir),
+                         tables.alert_records(spark, tables_dir),
+                         run_folder(spark, "decoded_stage"))
+
+
+def results_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The thirteen outputs in one envelope, computed from a staged decode of both topics."""
+    return envelope.results_envelope(*_staged(spark, tables_dir))
+
+
+def result_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one log line per published result, in folders by query; returns the lines."""
+    lines = envelope.result_log_lines(envelope.results_envelope(*_staged(spark, tables_dir)))
+    append_text_log(lines, run_folder(spark, "result_log"), partition_by=["query"])
+    return lines
