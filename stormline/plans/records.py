@@ -140,6 +140,12 @@ def records_after_commit(consumer_offsets: DataFrame, reading_records: DataFrame
 
 def station_event_records(events: DataFrame, readings_topic: str = READINGS_TOPIC,
                           alerts_topic: str = ALERTS_TOPIC) -> DataFrame:
+    """Producer events, each event once, as keyed JSON records routed to their topics."""
+    return route_station_events(events.distinct(), readings_topic, alerts_topic)
+
+
+def route_station_events(events: DataFrame, readings_topic: str = READINGS_TOPIC,
+                         alerts_topic: str = ALERTS_TOPIC) -> DataFrame:
     """Producer events as keyed JSON records routed to their topics.
 
     Readings carry location, weatherStation and the temperature in °F;
@@ -153,7 +159,7 @@ def station_event_records(events: DataFrame, readings_topic: str = READINGS_TOPI
                                 celsius_to_fahrenheit(F.col("celsius")).alias("temperature"))
     alert_value = encode_json(F.col("location"), F.col("alert_type").alias("type"),
                               F.col("station").alias("weatherStation"))
-    return events.distinct().where(is_reading | is_alert).select(
+    return events.where(is_reading | is_alert).select(
         "event_id",
         F.when(is_reading, F.lit(readings_topic)).otherwise(F.lit(alerts_topic)).alias("topic"),
         F.col("station").alias("key"),
