@@ -33,10 +33,22 @@ BAD_TEMPERATURE = "temperature not a finite number"
 NO_TYPE = "type missing or null"
 
 
+def _once(expr: Column) -> Column:
+    """Evaluate ``expr`` exactly once per row.
+
+    A one-element ``explode`` is a generator, which filters cannot be pushed
+    below; without it the optimizer would inline the expression into every
+    predicate that reads one of its fields and evaluate it many times.
+    """
+    return F.explode(F.array(expr))
+
+
 def _classified(records: DataFrame, payload: Column, checks: list[tuple[Column, str]],
-                fields: dict[str, Column]) -> DataFrame:
+                fields: dict[str, Column], number: str | None = None) -> DataFrame:
     """Records with decoded fields and a reject ``reason`` (null when decoded)."""
-    parsed = records.select("*", payload.alias("_p"))
+    parsed = records.select("*", _once(payload).alias("_p"))
+    if number is not None:
+        parsed = parsed.select("*", _once(json_number(F.col(f"_p.{number}"))).alias("_num"))
     is_object = is_single_object(F.col("value"), F.col("_p"))
     reason = F.when(F.col("value").isNull(), F.lit(NULL_VALUE)) \
         .when(~is_object, F.lit(NOT_AN_OBJECT))
@@ -53,13 +65,12 @@ def _classified(records: DataFrame, payload: Column, checks: list[tuple[Column,
 
 def classify_readings(records: DataFrame) -> DataFrame:
     """Reading records with decoded columns, ``payload_station`` and a reject ``reason``."""
-    temperature = json_number(F.col("_p.temperature"))
     return _classified(
         records, reading_payload("value"),
         [(F.col("_p.location").isNull(), NO_LOCATION),
          (F.col("_p.temperature").isNull(), NO_TEMPERATURE),
-         (temperature.isNull(), BAD_TEMPERATURE)],
-        {"location": F.col("_p.location"), "temperature": temperature})
+         (F.col("_num").isNull(), BAD_TEMPERATURE)],
+        {"location": F.col("_p.location"), "temperature": F.col("_num")}, number="temperature")
 
 
 def classify_alerts(records: DataFrame) -> DataFrame:
