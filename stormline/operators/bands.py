@@ -11,6 +11,12 @@ into many independent tasks:
 * ``band_exists``: whether a row has any partner within the band, found from
   the nearest partner before and after it in time, by window functions over
   (key, bucket). No pairs are formed, so its cost is linear in the rows.
+* ``band_stats``: count, sum, minimum and maximum of values within the band
+  around each probe. With buckets as wide as the band, the band around t is
+  the tail of the previous bucket, the whole current bucket and the head of
+  the next one; running aggregates within (key, bucket), taken ascending at
+  t + band and descending at t - band, give the head and the tail, and
+  per-bucket totals give the middle. Linear in the rows, no pairs.
 """
 
 from __future__ import annotations
@@ -103,3 +109,57 @@ def band_exists(rows: DataFrame, partners: DataFrame, keys: Sequence[str], ts: s
     hit = (F.col("_side") == 1) & (
         (F.col("_prev") >= F.col("_t") - delta) | (F.col("_next") <= F.col("_t") + delta))
     return marked.where(hit).select(*[F.col(f"_r_{c}").alias(c) for c in cols])
+
+
+def band_stats(values: DataFrame, probes: DataFrame, keys: Sequence[str], value: str,
+               ts: str = "ts", probe_ts: str = "ts", band: timedelta = BAND) -> DataFrame:
+    """Each probe row with n, sum, min and max of ``value`` over rows of equal ``keys``
+    whose ``ts`` lies within ``band`` of the probe's time, both bounds inclusive.
+
+    Returns the probe's columns plus ``_n``, ``_sum``, ``_min`` and ``_max``
+    (n = 0 and null statistics when no row is in the band). Every probe is
+    stacked three times with the values, into the bucket of its band's head,
+    its own bucket and the bucket of its band's tail; one shuffle on (key,
+    bucket) serves all three, and one aggregate per probe combines them.
+    """
+    k = [f"_k{i}" for i in range(len(keys))]
+    carried = [c for c in probes.columns]
+    delta = F.expr(f"INTERVAL {micros(band)} MICROSECONDS")
+    v = values.select(*[F.col(c).alias(a) for c, a in zip(keys, k)], F.col(ts).alias("_t"),
+                      F.col(value).cast("double").alias("_v")) \
+        .where(_and([F.col(a).isNotNull() for a in k]))
+    probe = F.struct(*[F.col(c) for c in carried]).alias("_probe")
+    base = probes.select(*[F.col(c).alias(a) for c, a in zip(keys, k)], F.col(probe_ts).alias("_pt"),
+                         probe)
+    edges = base.select(*k, "_probe", F.explode(F.array(
+        F.struct(F.lit("head").alias("edge"), (F.col("_pt") + delta).alias("t")),
+        F.struct(F.lit("mid").alias("edge"), F.col("_pt").alias("t")),
+        F.struct(F.lit("tail").alias("edge"), (F.col("_pt") - delta).alias("t")))).alias("_e"))
+    edges = edges.select(*k, "_probe", F.col("_e.edge").alias("_edge"), F.col("_e.t").alias("_t"),
+                         F.lit(None).cast("double").alias("_v"))
+    stacked = v.select(*k, F.lit(None).cast(base.schema["_probe"].dataType).alias("_probe"),
+                       F.lit(None).cast("string").alias("_edge"), "_t", "_v") \
+        .unionByName(edges).withColumn("_bucket", bucket_of("_t", band))
+    part = [*k, "_bucket"]
+    # Values sort before probes at an equal time, so both bounds are inclusive.
+    side = F.when(F.col("_edge").isNull(), F.lit(0)).otherwise(F.lit(1))
+    up = Window.partitionBy(*part).orderBy(F.col("_t").asc(), side.asc()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    down = Window.partitionBy(*part).orderBy(F.col("_t").desc(), side.asc()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*part)
+
+    def pick(agg):
+        return F.when(F.col("_edge") == "head", agg("_v").over(up)) \
+            .when(F.col("_edge") == "tail", agg("_v").over(down)) \
+            .otherwise(agg("_v").over(whole))
+
+    run = stacked.select("_probe", "_edge", pick(F.count).alias("_en"), pick(F.sum).alias("_es"),
+                         pick(F.min).alias("_emin"), pick(F.max).alias("_emax")) \
+        .where(F.col("_edge").isNotNull())
+    per_probe = run.groupBy("_probe").agg(
+        F.sum("_en").alias("_n"), F.sum("_es").alias("_sum"),
+        F.min("_emin").alias("_min"), F.max("_emax").alias("_max"))
+    return per_probe.select(*[F.col(f"_probe.{c}").alias(c) for c in carried],
+                            "_n", F.when(F.col("_n") > 0, F.col("_sum")).alias("_sum"),
+                            "_min", "_max")

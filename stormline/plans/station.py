@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 from stormline.functions.arithmetic import float32_average, floor_to_long
 from stormline.functions.timecols import HOUR, window_start
 from stormline.operators.aggregates import coldest, latest_by
-from stormline.operators.bands import BAND, band_exists, band_pairs
+from stormline.operators.bands import BAND, band_exists, band_pairs, band_stats
 from stormline.operators.running import Measure, running
 from stormline.plans.reference_sql import DAY_OF_TS, DECODED_CTES, HOUR_OF_TS
 from stormline.sources.records import distinct_records
@@ -219,22 +219,19 @@ def red_zone_readings(readings: DataFrame, alerts: DataFrame,
 
 def alert_context_stats(readings: DataFrame, alerts: DataFrame,
                         band: timedelta = BAND) -> DataFrame:
-    """For every alert of a non-null station, statistics of the station's readings in its band."""
+    """For every alert of a non-null station, statistics of the station's readings in its band.
+
+    Computed from running aggregates at the band's two edges plus per-hour
+    totals, so no (alert, reading) pairs are formed.
+    """
     a = distinct_records(_station_rows(alerts), "station", "type", "ts")
     r = distinct_records(_station_rows(readings), "station", "temperature", "ts")
-    pairs = band_pairs(
-        r.select("station", F.col("temperature").alias("_temp"), F.col("ts").alias("_rts")),
-        a.select(F.col("partition").alias("_ap"), F.col("offset").alias("_ao"), "station",
-                 F.col("ts").alias("_ats")),
-        ["station"], "_rts", "_ats", band)
-    stats = pairs.groupBy("_ap", "_ao").agg(
-        F.count(F.lit(1)).alias("n"), F.min("_temp").alias("min_temperature"),
-        F.max("_temp").alias("max_temperature"), F.avg("_temp").alias("avg_temperature"))
-    joined = a.join(stats, (a["partition"] == stats["_ap"]) & (a["offset"] == stats["_ao"]),
-                    "left")
-    return joined.select("partition", "offset", "station", "type", "ts",
-                         F.coalesce("n", F.lit(0)).alias("n"), "min_temperature",
-                         "max_temperature", "avg_temperature")
+    stats = band_stats(r, a, ["station"], "temperature", band=band)
+    return stats.select(
+        "partition", "offset", "station", "type", "ts",
+        F.coalesce("_n", F.lit(0)).alias("n"), F.col("_min").alias("min_temperature"),
+        F.col("_max").alias("max_temperature"),
+        (F.col("_sum") / F.col("_n")).alias("avg_temperature"))
 
 
 # ---------------------------------------------------------------- as-of running average
