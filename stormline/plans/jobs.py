@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stormline.operators import decode
-from stormline.plans import envelope, records, station, tables
+from stormline.plans import envelope, fold, records, station, tables
 from stormline.plans.staging import stage_decoded
 from stormline.session import run_folder
 from stormline.sources.sinks import append_text_log
@@ -241,3 +241,8 @@ def result_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = envelope.result_log_lines(envelope.results_envelope(*_staged(spark, tables_dir)))
     append_text_log(lines, run_folder(spark, "result_log"), partition_by=["query"])
     return lines
+
+
+def exact_fold_avg_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published truncating fold per station, exact in record order."""
+    return fold.exact_fold_avg(_r(spark, tables_dir), run_folder(spark, "exact_fold"))

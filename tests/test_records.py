@@ -120,3 +120,43 @@ def test_counts_laws(spark, data_dir):
     for row in station.truncated_avg_per_station(readings).collect():
         if lowest[row["station"]] >= 0:
             assert 0 <= exact[row["station"]] - row["average"] < 1
+
+
+def _brute_fold(rows):
+    import math
+    out = {}
+    for station, ts, partition, offset, t in sorted(rows, key=lambda r: (r[0], r[1], r[2], r[3])):
+        n, total = out.get(station, (0, 0))
+        out[station] = (n + 1, math.trunc(total + t))
+    return out
+
+
+def test_exact_fold_matches_sequential_fold(spark, scratch):
+    from stormline.plans import fold
+    # Made-up readings whose running totals cross zero, so truncation and floor differ.
+    temps = {"A": [-0.5, 10.0, -0.5, -12.25, 3.5, -1.5, 0.0, -0.75],
+             "B": [10.0, -0.5, 20.5, -30.75, 1.25],
+             "C": [5.0, 6.5]}
+    rows = []
+    for station, values in temps.items():
+        for i, t in enumerate(values):
+            # Spread over several hours so the fold crosses hour boundaries.
+            rows.append((station, at(10 + i % 4, i), 0, len(rows), t))
+    readings = spark.createDataFrame(
+        [(s, "L", t, ts, p, o) for s, ts, p, o, t in rows],
+        "station string, location string, temperature double, ts timestamp, partition int, offset long")
+    got = {r["station"]: (r["n"], r["total"]) for r in
+           fold.exact_fold_avg(readings, f"{scratch}/fold").collect()}
+    assert got == _brute_fold(rows)
+    assert got["A"][1] != sum(__import__("math").floor(t) for t in temps["A"])
+
+
+def test_exact_fold_on_odd_tables(spark, data_dir, scratch):
+    from stormline.plans import fold
+    readings = decode.decode_readings(tables.reading_records(spark, f"{data_dir}/odd")) \
+        .where(F.col("station").isNotNull())
+    rows = [(r["station"], r["ts"], r["partition"], r["offset"], r["temperature"])
+            for r in readings.collect()]
+    got = {r["station"]: (r["n"], r["total"]) for r in
+           fold.exact_fold_avg(readings, f"{scratch}/fold").collect()}
+    assert got == _brute_fold(rows)
