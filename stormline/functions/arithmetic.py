@@ -1,4 +1,4 @@
-"""Temperature arithmetic with the exact rounding the published results use."""
+"""Temperature arithmetic with the exact rounding each result is defined by."""
 
 from __future__ import annotations
 

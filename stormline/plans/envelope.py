@@ -92,7 +92,7 @@ def _field(name: str, type_: str = "string"):
 
 
 def log_line(query: F.Column | str = "query") -> F.Column:
-    """A result update in the per-query wording of the published logs.
+    """A result update in the per-query wording of the result log.
 
     Counts read ``N. key: K value: V``, extremes ``N. Max ==== WS: K maximum: V``
     (``Min`` and ``minimum`` for minima, ``location`` for per-location ones), the

@@ -1,4 +1,4 @@
-"""The published order-dependent average: an integer total truncated after every addition.
+"""The order-dependent truncating average: an integer total truncated after every addition.
 
 Per station, readings in (ts, partition, offset) order update a 64-bit total
 as ``total = trunc(total + temperature)`` (toward zero). Written as

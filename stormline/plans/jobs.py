@@ -244,5 +244,5 @@ def result_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exact_fold_avg_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The published truncating fold per station, exact in record order."""
+    """The truncating fold per station, exact in record order."""
     return fold.exact_fold_avg(_r(spark, tables_dir), run_folder(spark, "exact_fold"))

@@ -93,8 +93,8 @@ def alerts_per_type(alerts: DataFrame) -> DataFrame:
 def truncated_avg_per_station(readings: DataFrame) -> DataFrame:
     """Count, sum of floor(temperature) in 64 bits, and their quotient, per station.
 
-    Dropping each reading's fraction before summing keeps the published
-    average's loss of fractions while making it independent of record order.
+    Dropping each reading's fraction before summing loses fractions the way
+    an integer accumulator does, while staying independent of record order.
     """
     rows = distinct_records(_station_rows(readings), "station", "temperature")
     return rows.groupBy("station").agg(

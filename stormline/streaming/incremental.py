@@ -281,7 +281,7 @@ def snapshot_batch(path: str, readings_topic: str = READINGS_TOPIC,
 
 
 def snapshot_columns(snapshot: DataFrame) -> DataFrame:
-    """The published columns of a stored snapshot."""
+    """The output columns of a stored snapshot."""
     return snapshot.select(
         "station", F.col("last_reading.ts").alias("last_reading_ts"),
         F.col("last_reading.temperature").alias("last_temperature"),

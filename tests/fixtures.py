@@ -18,7 +18,7 @@ def at(hh: int, mm: int, ss: int = 0, ms: int = 0) -> dt.datetime:
 
 
 # (seq, time, stream, station, location, value): readings carry a temperature,
-# alerts a type. Each of the reference's quirks shows up in a different output.
+# alerts a type. Each edge case (ties, band limits, windows) shows in a different output.
 GOLDEN = [
     (1, at(10, 0), "reading", "WS1", "Lisboa", 50.0),
     (2, at(10, 10), "reading", "WS1", "Coimbra", 33.8),
