@@ -51,9 +51,12 @@ class Measure:
 
 def running(frame: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str],
             measures: Sequence[Measure], emit: Column | None = None,
-            bucket: Column | None = None, width: timedelta = HOUR) -> DataFrame:
+            bucket: Column | None = None, width: timedelta = HOUR,
+            include_current: bool = True) -> DataFrame:
     """Add running ``measures`` per ``keys`` over rows up to and including each row.
 
+    With ``include_current=False`` each row sees only the rows before it.
+
     Rows are ordered by ``order``, whose first column must be ``ts`` (or any
     column that never decreases with ``bucket``). ``bucket`` defaults to the
     epoch-aligned bucket of ``width`` holding ``ts``. Only rows where ``emit``
@@ -64,7 +67,7 @@ def running(frame: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str]
     staged = frame.withColumn("_bucket", bucket)
     part = [*keys, "_bucket"]
     inner = Window.partitionBy(*part).orderBy(*order) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
     whole = Window.partitionBy(*part)
     # Bucket totals come from the same partitioned pass as the running values,
     # so the inputs are read and shuffled once.
@@ -84,3 +87,18 @@ def running(frame: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str]
         *frame.columns,
         *[_COMBINE[m.kind](F.col(f"_in_{m.name}"), F.col(f"_pre_{m.name}")).alias(m.name)
           for m in measures])
+
+
+def previous_row(frame: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str],
+                 values: Sequence[str], width: timedelta = HOUR) -> DataFrame:
+    """Add ``_prev``: the ``values`` (and ``order``) of the row before each row, per ``keys``.
+
+    The latest earlier row is the maximum of the packed (order, values) over
+    the rows before; ``order`` must start with ``ts``. Null for a key's first row.
+    """
+    packed = F.struct(*[F.col(c).alias(c) for c in order],
+                      *[F.col(v).alias(v) for v in values if v not in order])
+    staged = frame.withColumn("_packed", packed)
+    out = running(staged, keys, ts, order, [Measure("_prev", "max", "_packed")], width=width,
+                  include_current=False)
+    return out.drop("_packed")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stormline.operators import decode
-from stormline.plans import envelope, fold, records, station, tables
+from stormline.plans import envelope, fold, gaps, records, station, tables
 from stormline.plans.staging import stage_decoded
 from stormline.session import run_folder
 from stormline.sources.sinks import append_text_log
@@ -246,3 +246,17 @@ def result_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_fold_avg_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The truncating fold per station, exact in record order."""
     return fold.exact_fold_avg(_r(spark, tables_dir), run_folder(spark, "exact_fold"))
+
+
+# ---------------------------------------------------------------- gaps and resets
+
+def station_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gaps.station_reporting_gaps(_r(spark, tables_dir))
+
+
+def consumer_offset_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gaps.consumer_offset_resets(tables.consumer_offsets(spark, tables_dir))
+
+
+def consumer_commit_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gaps.consumer_commit_gaps(tables.consumer_offsets(spark, tables_dir))

@@ -1,4 +1,4 @@
-"""Golden expectations on the thirteen-event fixture, where each quirk shows."""
+"""Golden expectations on the thirteen-event fixture, where each edge case shows."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import compare
-from stormline.plans import jobs, records_sql, station_sql
+from stormline.plans import gaps_sql, jobs, records_sql, station_sql
 from stormline.streaming import jobs as stream_jobs
 from stormline.streaming import streaming_sql
 
@@ -50,6 +50,9 @@ CASES = [
     (jobs.key_payload_mismatch, records_sql.KEY_PAYLOAD_MISMATCH_SQL),
     (jobs.consumer_lag_per_partition, records_sql.CONSUMER_LAG_SQL),
     (jobs.records_after_commit, records_sql.RECORDS_AFTER_COMMIT_SQL),
+    (jobs.station_reporting_gaps, gaps_sql.STATION_REPORTING_GAPS_SQL),
+    (jobs.consumer_offset_resets, gaps_sql.CONSUMER_OFFSET_RESETS_SQL),
+    (jobs.consumer_commit_gaps, gaps_sql.CONSUMER_COMMIT_GAPS_SQL),
     (stream_jobs.stream_readings_per_station, streaming_sql.STREAM_READINGS_PER_STATION_SQL),
     (stream_jobs.stream_extremes_per_location, streaming_sql.STREAM_EXTREMES_PER_LOCATION_SQL),
     (stream_jobs.stream_alerts_per_type, streaming_sql.STREAM_ALERTS_PER_STATION_AND_TYPE_SQL),
