@@ -7,6 +7,7 @@ cluster is a shared file system every executor can reach.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,10 +39,16 @@ def build_session(app_name: str = "stormline", master: str | None = None,
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job output: ``spark.checkpoint.dir`` of the session."""
+    """The shared folder for job output: ``spark.checkpoint.dir`` of the session.
+
+    In local mode (one machine) an unset folder is replaced by a new temporary
+    one; on a cluster it must be set to shared storage.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="stormline-"))
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder before "
