@@ -26,7 +26,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from stormline.functions.timecols import HOUR, bucket_of, micros
+from stormline.functions.timecols import bucket_of, micros
 
 BAND = timedelta(minutes=60)
 

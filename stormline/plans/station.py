@@ -6,8 +6,8 @@ queries keep one row per record with ``distinct_records`` on the columns they
 need; extremes, existence and latest-value queries do not depend on copies
 and skip that shuffle. Stations, locations and types compare as exact text.
 
-Each query's reference SQL (``*_SQL``) states the same result over the raw
-tables for an in-process SQL engine.
+Each query's reference SQL, in ``station_sql.py``, states the same result
+over the raw tables for an in-process SQL engine.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from stormline.functions.timecols import HOUR, window_start
 from stormline.operators.aggregates import coldest, latest_by
 from stormline.operators.bands import BAND, band_exists, band_pairs, band_stats
 from stormline.operators.running import Measure, running
-from stormline.plans.reference_sql import DAY_OF_TS, DECODED_CTES, HOUR_OF_TS
 from stormline.sources.records import distinct_records
 
 RED = "red"

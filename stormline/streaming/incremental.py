@@ -20,11 +20,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from stormline.functions.arithmetic import floor_to_long
+from stormline.functions.text import audit_line
 from stormline.operators import decode
 from stormline.operators.aggregates import coldest
 from stormline.plans import envelope, station
 from stormline.sources.records import ALERTS_TOPIC, READINGS_TOPIC
-from stormline.sources.sinks import append_text_log
 from stormline.streaming.sinks import read_batches, write_batch
 from stormline.streaming.upsert import merge_batch
 
@@ -66,6 +66,10 @@ class JobFolders:
     def coldest_state(self) -> str:
         return f"{self.root}/state/coldest"
 
+    @property
+    def audit_log(self) -> str:
+        return f"{self.root}/audit_log"
+
     @property
     def results(self) -> str:
         return f"{self.root}/results"
@@ -189,6 +193,11 @@ def weather_batch(folders: JobFolders, readings_topic: str = READINGS_TOPIC,
         spark = records.sparkSession
         records = records.persist()
         try:
+            stream = F.when(F.col("topic") == F.lit(readings_topic), F.lit("readings")) \
+                .otherwise(F.lit("alerts"))
+            records.select("topic", audit_line(stream, F.col("key"), F.col("value")).alias("value")) \
+                .write.mode("overwrite").partitionBy("topic") \
+                .text(f"{folders.audit_log}/batch_id={batch_id}")
             new_r, new_a = stage_batch(records, batch_id, folders, readings_topic, alerts_topic)
             outputs = output_updates(spark, new_r, new_a, folders, batch_id)
             frames = [envelope.to_envelope(name, df) for name, df in outputs.items()]
