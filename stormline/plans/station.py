@@ -235,14 +235,14 @@ def alert_context_stats(readings: DataFrame, alerts: DataFrame,
 
 # ---------------------------------------------------------------- as-of running average
 
-def asof_running_avg(readings: DataFrame, alerts: DataFrame,
-                     width: timedelta = HOUR) -> DataFrame:
-    """Each red alert of a non-null station with its station's running truncated average.
-
-    n and total count the station's readings with ts at or before the alert's
-    (a reading at the same instant counts); alerts before the first reading
-    give no row. Readings and alerts are stacked and a running count and sum
-    are taken in (ts, side, partition, offset) order, cut into time buckets.
+def asof_running_totals(readings: DataFrame, alerts: DataFrame,
+                        width: timedelta = HOUR) -> DataFrame:
+    """Each red alert of a non-null station with the count and floor-sum of its
+    station's readings at or before it (a reading at the same instant counts).
+
+    Readings and alerts are stacked and a running count and sum are taken in
+    (ts, side, partition, offset) order, cut into time buckets. Alerts before
+    the first reading have n = 0.
     """
     r = distinct_records(_station_rows(readings), "station", "temperature", "ts").select(
         "station", "ts", "partition", "offset", F.lit(0).alias("_side"),
@@ -253,18 +253,41 @@ def asof_running_avg(readings: DataFrame, alerts: DataFrame,
     totals = running(r.unionByName(a), ["station"], "ts", ["ts", "_side", "partition", "offset"],
                      [Measure("n", "count", "_v"), Measure("total", "sum", "_v")],
                      emit=F.col("_side") == 1, width=width)
-    return totals.where(F.col("n") > 0).select(
+    return totals.select(
         F.col("partition").alias("alert_partition"), F.col("offset").alias("alert_offset"),
-        "station", "ts", "n", "total", float32_average(F.col("total"), F.col("n")).alias("average"))
+        "station", "ts", "n", F.coalesce("total", F.lit(0).cast("long")).alias("total"))
+
+
+def with_float32_average(totals: DataFrame) -> DataFrame:
+    """Keep alerts with at least one reading and add their 32-bit average."""
+    return totals.where(F.col("n") > 0).select(
+        "alert_partition", "alert_offset", "station", "ts", "n", "total",
+        float32_average(F.col("total"), F.col("n")).alias("average"))
+
+
+def asof_running_avg(readings: DataFrame, alerts: DataFrame,
+                     width: timedelta = HOUR) -> DataFrame:
+    """Each red alert of a non-null station with its station's running truncated average.
+
+    Alerts before the station's first reading give no row; later readings
+    never change an alert's row.
+    """
+    return with_float32_average(asof_running_totals(readings, alerts, width))
+
+
+def hourly_latest_average(asof: DataFrame, width: timedelta = HOUR) -> DataFrame:
+    """Per station and hour, the average of the hour's latest alert by (ts, partition, offset)."""
+    rows = asof.withColumn("window_start", window_start("ts", width)) \
+        .withColumnRenamed("alert_partition", "partition") \
+        .withColumnRenamed("alert_offset", "offset")
+    return latest_by(rows, ["station", "window_start"], ["average"]) \
+        .withColumn("type", F.lit(RED))
 
 
 def red_alert_hourly_avg(readings: DataFrame, alerts: DataFrame,
                          width: timedelta = HOUR) -> DataFrame:
     """Per station and hour holding a red alert, the as-of average of its latest red alert."""
-    asof = asof_running_avg(readings, alerts).withColumn("window_start", window_start("ts", width)) \
-        .withColumnRenamed("alert_partition", "partition").withColumnRenamed("alert_offset", "offset")
-    return latest_by(asof, ["station", "window_start"], ["average"]) \
-        .withColumn("type", F.lit(RED))
+    return hourly_latest_average(asof_running_avg(readings, alerts), width)
 
 
 def alerts_before_first_reading(readings: DataFrame, alerts: DataFrame) -> DataFrame:

@@ -126,3 +126,27 @@ def test_late_reading_updates_earlier_alert(spark):
     out = station.asof_running_avg(decode.readings(late), decode.alerts(a))
     assert _sorted(out, "n", "total") == [(1, 40)]
     assert at(10, 15) < at(10, 20) and isinstance(at(10, 15), dt.datetime)
+
+
+def test_continuous_job_over_odd_replay_equals_batch(spark, data_dir, scratch):
+    import json
+    from stormline.plans import tables
+    from stormline.sources.replay import write_replay_files
+
+    folder = f"{data_dir}/odd"
+    readings = tables.reading_records(spark, folder)
+    alerts = tables.alert_records(spark, folder)
+    write_replay_files(readings, f"{scratch}/r", files=4)
+    write_replay_files(alerts, f"{scratch}/a", files=4)
+    folders = JobFolders(f"{scratch}/job")
+    start_weather_job(stream_records(spark, f"{scratch}/r", 1),
+                      stream_records(spark, f"{scratch}/a", 1), folders).awaitTermination()
+    final = read_latest(spark, folders.results, ENVELOPE_SCHEMA, ["query", "key", "window_start"])
+    expected = envelope.results_envelope(decode.decode_readings(readings),
+                                         decode.decode_alerts(alerts))
+
+    def parsed(df):
+        return sorted((r["query"], r["key"] or "", str(r["window_start"]),
+                       json.dumps(json.loads(r["value"]), sort_keys=True)) for r in df.collect())
+
+    assert parsed(final) == parsed(expected)
