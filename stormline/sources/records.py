@@ -58,12 +58,12 @@ def read_records(spark: SparkSession, path: str, min_partitions: int | None = No
 
     Decoding JSON is the costliest step of most jobs. When the stored table is
     so small that its scan yields fewer tasks than ``min_partitions`` (by
-    default the session's parallelism), for example one file with one row
-    group, the rows are spread round-robin first so every core decodes. A
+    default twice the session's parallelism), for example one file with one
+    row group, the rows are spread round-robin first so every core decodes. A
     large table scans into many splits and is left as it is.
     """
     records = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    wanted = min_partitions or 2 * spark.sparkContext.defaultParallelism
     if records.rdd.getNumPartitions() < wanted:
         records = records.repartition(wanted)
     return records

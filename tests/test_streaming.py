@@ -150,3 +150,31 @@ def test_continuous_job_over_odd_replay_equals_batch(spark, data_dir, scratch):
                        json.dumps(json.loads(r["value"]), sort_keys=True)) for r in df.collect())
 
     assert parsed(final) == parsed(expected)
+
+
+def test_continuous_job_resumes_after_stop(spark, data_dir, scratch):
+    import json
+    from stormline.plans import tables
+    from stormline.sources.replay import write_replay_files
+    from stormline.streaming.upsert import read_version
+
+    folder = f"{data_dir}/sf0.001"
+    readings = tables.reading_records(spark, folder)
+    alerts = tables.alert_records(spark, folder)
+    folders = JobFolders(f"{scratch}/job")
+    for first, last in ((0, 1), (2, 3)):
+        write_replay_files(readings, f"{scratch}/r", 4, first, last)
+        write_replay_files(alerts, f"{scratch}/a", 4, first, last)
+        start_weather_job(stream_records(spark, f"{scratch}/r", 1),
+                          stream_records(spark, f"{scratch}/a", 1), folders).awaitTermination()
+    expected = envelope.results_envelope(decode.decode_readings(readings),
+                                         decode.decode_alerts(alerts))
+
+    def parsed(df):
+        return sorted((r["query"], r["key"] or "", str(r["window_start"]),
+                       json.dumps(json.loads(r["value"]), sort_keys=True)) for r in df.collect())
+
+    want = parsed(expected)
+    assert parsed(read_latest(spark, folders.results, ENVELOPE_SCHEMA,
+                              ["query", "key", "window_start"])) == want
+    assert parsed(read_version(spark, folders.results_table, ENVELOPE_SCHEMA)) == want
