@@ -89,6 +89,7 @@ def test_alerts_before_first_reading(decoded):
 
 def test_argmin_tie_goes_to_later_reading(spark):
     r, a = frames(spark, *golden_rows({1, 4}))
+    # Made-up readings with equal temperatures, the last one by another station.
     tie = r.sparkSession.createDataFrame(
         [("wx.station-readings", "WS1", '{"location":"X","temperature":14.0}', at(10, 5), 0, 20),
          ("wx.station-readings", "WS1", '{"location":"Y","temperature":14.0}', at(10, 6), 0, 21),
@@ -104,6 +105,7 @@ def test_argmin_tie_goes_to_later_reading(spark):
 
 def test_equal_times_count_the_reading(spark):
     r, a = frames(spark, *golden_rows({4}))
+    # A made-up reading at exactly the alert's instant.
     same = r.sparkSession.createDataFrame(
         [("wx.station-readings", "WS1", '{"location":"L","temperature":70.5}', at(10, 20), 0, 99)],
         r.schema)
