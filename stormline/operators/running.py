@@ -51,7 +51,7 @@ class Measure:
 
 def running(frame: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str],
             measures: Sequence[Measure], emit: Column | None = None,
-            bucket: Column | None = None, width: timedelta = HOUR,
+            bucket: Column | str | None = None, width: timedelta = HOUR,
             include_current: bool = True) -> DataFrame:
     """Add running ``measures`` per ``keys`` over rows up to and including each row.
 
@@ -62,9 +62,14 @@ def running(frame: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str]
     epoch-aligned bucket of ``width`` holding ``ts``. Only rows where ``emit``
     holds are returned; all rows contribute. A null measure column adds
     nothing, so marker rows (such as alerts among readings) carry nulls.
+    ``bucket`` may name an existing column (see ``distinct_by_bucket``), so a
+    partitioning already made on (keys, bucket) is reused.
     """
-    bucket = bucket if bucket is not None else bucket_of(ts, width)
-    staged = frame.withColumn("_bucket", bucket)
+    existing = bucket if isinstance(bucket, str) else None
+    if existing:
+        staged = frame.withColumnRenamed(existing, "_bucket") if existing != "_bucket" else frame
+    else:
+        staged = frame.withColumn("_bucket", bucket if bucket is not None else bucket_of(ts, width))
     part = [*keys, "_bucket"]
     inner = Window.partitionBy(*part).orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
@@ -84,7 +89,7 @@ def running(frame: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str]
     rows = within if emit is None else within.where(emit)
     joined = rows.join(prefix, part, "left")
     return joined.select(
-        *frame.columns,
+        *[c for c in frame.columns if c != existing],
         *[_COMBINE[m.kind](F.col(f"_in_{m.name}"), F.col(f"_pre_{m.name}")).alias(m.name)
           for m in measures])
 
@@ -102,3 +107,15 @@ def previous_row(frame: DataFrame, keys: Sequence[str], ts: str, order: Sequence
     out = running(staged, keys, ts, order, [Measure("_prev", "max", "_packed")], width=width,
                   include_current=False)
     return out.drop("_packed")
+
+
+def distinct_by_bucket(frame: DataFrame, keys: Sequence[str], ts: str,
+                       width: timedelta = HOUR) -> DataFrame:
+    """One row per distinct row, shuffled once on (keys, time bucket).
+
+    Copies of a record share its key and bucket, so the de-duplication needs
+    no shuffle of its own, and a following ``running(..., bucket="_bucket")``
+    reuses the same partitioning.
+    """
+    return frame.withColumn("_bucket", bucket_of(ts, width)) \
+        .repartition(*keys, "_bucket").distinct()

@@ -20,7 +20,7 @@ from stormline.functions.arithmetic import float32_average, floor_to_long
 from stormline.functions.timecols import HOUR, window_start
 from stormline.operators.aggregates import coldest, latest_by
 from stormline.operators.bands import BAND, band_exists, band_pairs, band_stats
-from stormline.operators.running import Measure, running
+from stormline.operators.running import Measure, distinct_by_bucket, running
 from stormline.sources.records import distinct_records
 
 RED = "red"
@@ -244,15 +244,16 @@ def asof_running_totals(readings: DataFrame, alerts: DataFrame,
     (ts, side, partition, offset) order, cut into time buckets. Alerts before
     the first reading have n = 0.
     """
-    r = distinct_records(_station_rows(readings), "station", "temperature", "ts").select(
+    r = _station_rows(readings).select(
         "station", "ts", "partition", "offset", F.lit(0).alias("_side"),
         floor_to_long(F.col("temperature")).alias("_v"))
-    a = distinct_records(_station_rows(red_alerts(alerts)), "station", "ts").select(
+    a = _station_rows(red_alerts(alerts)).select(
         "station", "ts", "partition", "offset", F.lit(1).alias("_side"),
         F.lit(None).cast("long").alias("_v"))
-    totals = running(r.unionByName(a), ["station"], "ts", ["ts", "_side", "partition", "offset"],
+    rows = distinct_by_bucket(r.unionByName(a), ["station"], "ts", width)
+    totals = running(rows, ["station"], "ts", ["ts", "_side", "partition", "offset"],
                      [Measure("n", "count", "_v"), Measure("total", "sum", "_v")],
-                     emit=F.col("_side") == 1, width=width)
+                     emit=F.col("_side") == 1, bucket="_bucket")
     return totals.select(
         F.col("partition").alias("alert_partition"), F.col("offset").alias("alert_offset"),
         "station", "ts", "n", F.coalesce("total", F.lit(0).cast("long")).alias("total"))
@@ -357,9 +358,12 @@ def latest_reading_per_station(readings: DataFrame) -> DataFrame:
 
 
 def _changelog(readings: DataFrame, measures: list[Measure], value) -> DataFrame:
-    rows = distinct_records(_station_rows(readings), "station", "temperature", "ts") \
+    rows = distinct_by_bucket(
+        _station_rows(readings).select("station", "temperature", "ts", "partition", "offset"),
+        ["station"], "ts") \
         .withColumn("_one", F.lit(1)).withColumn("_v", value)
-    return running(rows, ["station"], "ts", ["ts", "partition", "offset"], measures)
+    return running(rows, ["station"], "ts", ["ts", "partition", "offset"], measures,
+                   bucket="_bucket")
 
 
 def changelog_readings_per_station(readings: DataFrame) -> DataFrame:
