@@ -46,16 +46,22 @@ def within_band(left_ts, right_ts, band: timedelta):
 
 
 def band_pairs(big: DataFrame, small: DataFrame, keys: Sequence[str], big_ts: str,
-               small_ts: str, band: timedelta = BAND, width: timedelta | None = None) -> DataFrame:
+               small_ts: str, band: timedelta = BAND, width: timedelta | None = None,
+               dedupe: bool = False) -> DataFrame:
     """Inner join of rows with equal non-null ``keys`` and times within ``band``.
 
     ``big`` and ``small`` must not share column names other than ``keys``.
     ``small`` is the side copied to up to three buckets (with the default
     bucket width equal to the band), ``big`` is partitioned by its own bucket.
+    With ``dedupe``, repeated rows of either side are dropped inside the
+    (key, bucket) shuffle the join needs anyway (copies share key and bucket).
     """
     width = width or band
     left = big.withColumn("_bucket", bucket_of(big_ts, width))
     right = _bucket_copies(small, small_ts, band, width)
+    if dedupe:
+        left = left.repartition(*keys, "_bucket").distinct()
+        right = right.repartition(*keys, "_bucket").distinct()
     cond = [left[k] == right[k] for k in keys] + [left["_bucket"] == right["_bucket"]]
     joined = left.join(
         right, _and(cond + [within_band(left[big_ts], right[small_ts], band)]), "inner")
@@ -112,7 +118,8 @@ def band_exists(rows: DataFrame, partners: DataFrame, keys: Sequence[str], ts: s
 
 
 def band_stats(values: DataFrame, probes: DataFrame, keys: Sequence[str], value: str,
-               ts: str = "ts", probe_ts: str = "ts", band: timedelta = BAND) -> DataFrame:
+               ts: str = "ts", probe_ts: str = "ts", band: timedelta = BAND,
+               value_id: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Each probe row with n, sum, min and max of ``value`` over rows of equal ``keys``
     whose ``ts`` lies within ``band`` of the probe's time, both bounds inclusive.
 
@@ -120,13 +127,15 @@ def band_stats(values: DataFrame, probes: DataFrame, keys: Sequence[str], value:
     (n = 0 and null statistics when no row is in the band). Every probe is
     stacked three times with the values, into the bucket of its band's head,
     its own bucket and the bucket of its band's tail; one shuffle on (key,
-    bucket) serves all three, and one aggregate per probe combines them.
+    bucket) serves all three and also drops repeated rows (values are told
+    apart by ``value_id``), and one aggregate per probe combines them.
     """
     k = [f"_k{i}" for i in range(len(keys))]
     carried = [c for c in probes.columns]
     delta = F.expr(f"INTERVAL {micros(band)} MICROSECONDS")
     v = values.select(*[F.col(c).alias(a) for c, a in zip(keys, k)], F.col(ts).alias("_t"),
-                      F.col(value).cast("double").alias("_v")) \
+                      F.col(value).cast("double").alias("_v"),
+                      F.struct(*[F.col(c) for c in value_id]).alias("_vid")) \
         .where(_and([F.col(a).isNotNull() for a in k]))
     probe = F.struct(*[F.col(c) for c in carried]).alias("_probe")
     base = probes.select(*[F.col(c).alias(a) for c, a in zip(keys, k)], F.col(probe_ts).alias("_pt"),
@@ -136,11 +145,13 @@ def band_stats(values: DataFrame, probes: DataFrame, keys: Sequence[str], value:
         F.struct(F.lit("mid").alias("edge"), F.col("_pt").alias("t")),
         F.struct(F.lit("tail").alias("edge"), (F.col("_pt") - delta).alias("t")))).alias("_e"))
     edges = edges.select(*k, "_probe", F.col("_e.edge").alias("_edge"), F.col("_e.t").alias("_t"),
-                         F.lit(None).cast("double").alias("_v"))
+                         F.lit(None).cast("double").alias("_v"),
+                         F.lit(None).cast(v.schema["_vid"].dataType).alias("_vid"))
     stacked = v.select(*k, F.lit(None).cast(base.schema["_probe"].dataType).alias("_probe"),
-                       F.lit(None).cast("string").alias("_edge"), "_t", "_v") \
+                       F.lit(None).cast("string").alias("_edge"), "_t", "_v", "_vid") \
         .unionByName(edges).withColumn("_bucket", bucket_of("_t", band))
     part = [*k, "_bucket"]
+    stacked = stacked.repartition(*part).distinct()
     # Values sort before probes at an equal time, so both bounds are inclusive.
     side = F.when(F.col("_edge").isNull(), F.lit(0)).otherwise(F.lit(1))
     up = Window.partitionBy(*part).orderBy(F.col("_t").asc(), side.asc()) \

@@ -124,15 +124,15 @@ def _alert_side(alerts: DataFrame) -> DataFrame:
 def interval_join_station(readings: DataFrame, alerts: DataFrame,
                           band: timedelta = BAND) -> DataFrame:
     """Every (red alert, reading) pair of one non-null station within ``band`` either way."""
-    r = distinct_records(_station_rows(readings), "station", "temperature", "ts")
-    a = distinct_records(_station_rows(red_alerts(alerts)), "station", "ts")
+    r = _station_rows(readings)
+    a = _station_rows(red_alerts(alerts))
     pairs = band_pairs(
         r.select(F.col("partition").alias("reading_partition"),
                  F.col("offset").alias("reading_offset"), "station", "temperature",
                  F.col("ts").alias("reading_ts")),
         a.select(F.col("partition").alias("alert_partition"),
                  F.col("offset").alias("alert_offset"), "station", F.col("ts").alias("alert_ts")),
-        ["station"], "reading_ts", "alert_ts", band)
+        ["station"], "reading_ts", "alert_ts", band, dedupe=True)
     return pairs.select("alert_partition", "alert_offset", "reading_partition", "reading_offset",
                         "station", "temperature", "alert_ts", "reading_ts",
                         F.greatest("alert_ts", "reading_ts").alias("pair_ts"))
@@ -141,8 +141,7 @@ def interval_join_station(readings: DataFrame, alerts: DataFrame,
 def interval_join_location(readings: DataFrame, alerts: DataFrame,
                            band: timedelta = BAND) -> DataFrame:
     """Every (alert of any type, reading) pair at one location within ``band`` either way."""
-    r = distinct_records(readings, "station", "location", "temperature", "ts")
-    a = distinct_records(alerts, "station", "location", "type", "ts")
+    r, a = readings, alerts
     pairs = band_pairs(
         r.select(F.col("partition").alias("reading_partition"),
                  F.col("offset").alias("reading_offset"), "location",
@@ -151,7 +150,7 @@ def interval_join_location(readings: DataFrame, alerts: DataFrame,
         a.select(F.col("partition").alias("alert_partition"),
                  F.col("offset").alias("alert_offset"), "location", "type",
                  F.col("station").alias("alert_station"), F.col("ts").alias("alert_ts")),
-        ["location"], "reading_ts", "alert_ts", band)
+        ["location"], "reading_ts", "alert_ts", band, dedupe=True)
     return pairs.select("alert_partition", "alert_offset", "reading_partition", "reading_offset",
                         "location", "type", "alert_station", "reading_station", "temperature",
                         "alert_ts", "reading_ts")
@@ -223,9 +222,8 @@ def alert_context_stats(readings: DataFrame, alerts: DataFrame,
     Computed from running aggregates at the band's two edges plus per-hour
     totals, so no (alert, reading) pairs are formed.
     """
-    a = distinct_records(_station_rows(alerts), "station", "type", "ts")
-    r = distinct_records(_station_rows(readings), "station", "temperature", "ts")
-    stats = band_stats(r, a, ["station"], "temperature", band=band)
+    a = _station_rows(alerts).select("partition", "offset", "station", "type", "ts")
+    stats = band_stats(_station_rows(readings), a, ["station"], "temperature", band=band)
     return stats.select(
         "partition", "offset", "station", "type", "ts",
         F.coalesce("_n", F.lit(0)).alias("n"), F.col("_min").alias("min_temperature"),
