@@ -8,6 +8,8 @@ final rows as a batch DataFrame: per key, the latest published row.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from stormline.plans import records as record_plans
@@ -32,8 +34,18 @@ from stormline.streaming.incremental import (
 from stormline.streaming.sinks import batch_folders, read_latest, run_until_caught_up
 from stormline.streaming.upsert import read_version
 
-READINGS_FILE = f"{tables.READING_RECORDS}.parquet"
-ALERTS_FILE = f"{tables.ALERT_RECORDS}.parquet"
+def table_stream(spark: SparkSession, tables_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored record table read as a stream of its files.
+
+    A table stored as a folder of Parquet files streams that folder; a table
+    stored as one local file streams the files of that name in its folder.
+    """
+    path = table_path(tables_dir, name)
+    if "://" not in path and os.path.isfile(path):
+        return stream_records(spark, tables_dir, max_files_per_trigger,
+                              file_name=os.path.basename(path))
+    return stream_records(spark, path, max_files_per_trigger)
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -48,25 +60,25 @@ def _updates_job(spark: SparkSession, frame: DataFrame, name: str, keys: list[st
 
 
 def stream_readings_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = stream_records(spark, tables_dir, file_name=READINGS_FILE)
+    records = table_stream(spark, tables_dir, tables.READING_RECORDS)
     return _updates_job(spark, aggregates.readings_per_station(records),
                         "stream_readings_per_station", ["station"])
 
 
 def stream_extremes_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = stream_records(spark, tables_dir, file_name=READINGS_FILE)
+    records = table_stream(spark, tables_dir, tables.READING_RECORDS)
     return _updates_job(spark, aggregates.extremes_per_location(records),
                         "stream_extremes_per_location", ["location"])
 
 
 def stream_alerts_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = stream_records(spark, tables_dir, file_name=ALERTS_FILE)
+    records = table_stream(spark, tables_dir, tables.ALERT_RECORDS)
     return _updates_job(spark, aggregates.alerts_per_station_and_type(records),
                         "stream_alerts_per_type", ["dimension", "value"])
 
 
 def stream_avg_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = stream_records(spark, tables_dir, file_name=READINGS_FILE)
+    records = table_stream(spark, tables_dir, tables.READING_RECORDS)
     return _updates_job(spark, aggregates.truncated_avg_per_station(records),
                         "stream_avg_per_station", ["station"])
 
@@ -101,16 +113,16 @@ def _stage_pairs(spark: SparkSession, pairs: DataFrame, root: str) -> DataFrame:
 def stream_interval_join_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs appended once each to a stage table; returns the stage."""
     root = run_folder(spark, "stream_interval_join_station")
-    pairs = bands.station_pairs(stream_records(spark, tables_dir, file_name=READINGS_FILE),
-                                stream_records(spark, tables_dir, file_name=ALERTS_FILE))
+    pairs = bands.station_pairs(table_stream(spark, tables_dir, tables.READING_RECORDS),
+                                table_stream(spark, tables_dir, tables.ALERT_RECORDS))
     _stage_pairs(spark, pairs, root)
     return spark.read.schema(pairs.schema).parquet(f"{root}/pairs")
 
 
 def stream_coldest_red_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_coldest_red_alert")
-    pairs = bands.station_pairs(stream_records(spark, tables_dir, file_name=READINGS_FILE),
-                                stream_records(spark, tables_dir, file_name=ALERTS_FILE))
+    pairs = bands.station_pairs(table_stream(spark, tables_dir, tables.READING_RECORDS),
+                                table_stream(spark, tables_dir, tables.ALERT_RECORDS))
     staged = _stage_pairs(spark, pairs, root)
     coldest = bands.coldest_from_pairs(staged)
     run_until_caught_up(coldest.writeStream.outputMode("update")
@@ -120,8 +132,8 @@ def stream_coldest_red_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_latest_alert_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_latest_alert_temperature")
-    pairs = bands.location_pairs(stream_records(spark, tables_dir, file_name=READINGS_FILE),
-                                 stream_records(spark, tables_dir, file_name=ALERTS_FILE))
+    pairs = bands.location_pairs(table_stream(spark, tables_dir, tables.READING_RECORDS),
+                                 table_stream(spark, tables_dir, tables.ALERT_RECORDS))
     latest = bands.latest_from_pairs(_stage_pairs(spark, pairs, root))
     run_until_caught_up(latest.writeStream.outputMode("update")
                         .foreachBatch(batch_folders(f"{root}/out")), f"{root}/checkpoint")
@@ -180,8 +192,12 @@ def hourly_count_late_drop(spark: SparkSession, tables_dir: str, files: int = 8)
 def stream_publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish producer events as they arrive, each event once, to one folder per topic."""
     root = run_folder(spark, "stream_publish_events")
-    events = spark.readStream.schema(STATION_EVENTS_SCHEMA) \
-        .option("pathGlobFilter", f"{tables.STATION_EVENTS}.parquet").parquet(tables_dir)
+    events_path = table_path(tables_dir, tables.STATION_EVENTS)
+    reader = spark.readStream.schema(STATION_EVENTS_SCHEMA)
+    if "://" not in events_path and os.path.isfile(events_path):
+        events = reader.option("pathGlobFilter", os.path.basename(events_path)).parquet(tables_dir)
+    else:
+        events = reader.parquet(events_path)
     routed = record_plans.route_station_events(events.dropDuplicates(["event_id"]))
     run_until_caught_up(routed.writeStream.outputMode("append").format("parquet")
                         .partitionBy("topic").option("path", f"{root}/topics"),
@@ -192,8 +208,8 @@ def stream_publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _weather_job(spark: SparkSession, tables_dir: str) -> JobFolders:
     folders = JobFolders(run_folder(spark, "weather_stream_job"))
-    query = start_weather_job(stream_records(spark, tables_dir, file_name=READINGS_FILE),
-                              stream_records(spark, tables_dir, file_name=ALERTS_FILE), folders)
+    query = start_weather_job(table_stream(spark, tables_dir, tables.READING_RECORDS),
+                              table_stream(spark, tables_dir, tables.ALERT_RECORDS), folders)
     query.awaitTermination()
     return folders
 
@@ -222,8 +238,8 @@ def stream_red_alert_hourly_avg(spark: SparkSession, tables_dir: str) -> DataFra
 
 def station_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "station_snapshot_upsert")
-    records = stream_records(spark, tables_dir, file_name=READINGS_FILE).unionByName(
-        stream_records(spark, tables_dir, file_name=ALERTS_FILE)) \
+    records = table_stream(spark, tables_dir, tables.READING_RECORDS).unionByName(
+        table_stream(spark, tables_dir, tables.ALERT_RECORDS)) \
         .dropDuplicates(["topic", "partition", "offset"])
     run_until_caught_up(records.writeStream.foreachBatch(snapshot_batch(f"{root}/snapshot")),
                         f"{root}/checkpoint")
