@@ -39,6 +39,7 @@ from stormline.operators.aggregates import coldest
 from stormline.operators.bands import BAND
 from stormline.plans import envelope, station
 from stormline.sources.records import ALERTS_TOPIC, READINGS_TOPIC, distinct_records
+from stormline.sources.sinks import kafka_source
 from stormline.streaming.sinks import read_batches, write_batch
 from stormline.streaming.upsert import merge_batch, read_version
 
@@ -383,6 +384,19 @@ def start_weather_job(reading_records: DataFrame, alert_records: DataFrame, fold
             .start())
 
 
+def start_weather_job_on_kafka(spark: SparkSession, bootstrap_servers: str, readings_topic: str,
+                               alerts_topic: str, folders: JobFolders,
+                               trigger: dict | None = None):
+    """Start the continuous job on the two Kafka topics, each read from its earliest offset.
+
+    Needs the Kafka connector on the classpath.
+    """
+    records = kafka_source(spark, bootstrap_servers, [readings_topic, alerts_topic])
+    return start_weather_job(records.where(F.col("topic") == readings_topic),
+                             records.where(F.col("topic") == alerts_topic), folders,
+                             readings_topic, alerts_topic, trigger)
+
+
 # ---------------------------------------------------------------- station snapshot
 
 SNAPSHOT_SCHEMA = T.StructType([
