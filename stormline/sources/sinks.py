@@ -56,10 +56,11 @@ def kafka_source(spark: SparkSession, bootstrap_servers: str, topics: Sequence[s
 def kafka_records(envelope: DataFrame, topic: str) -> DataFrame:
     """Results envelope rows shaped for the Kafka sink: one topic, keyed by query and key.
 
-    The record key joins the query name, the output key and the window start,
-    so rows of different outputs never collide; the value is the JSON value.
+    The record key joins the query name, the output key and the window start
+    (epoch microseconds, independent of time zone), so rows of different
+    outputs never collide; the value is the JSON value.
     """
-    window = F.coalesce(F.date_format("window_start", "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(""))
+    window = F.coalesce(F.unix_micros("window_start").cast("string"), F.lit(""))
     return envelope.select(
         F.lit(topic).alias("topic"),
         F.concat_ws("|", "query", F.coalesce("key", F.lit("")), window).alias("key"),
