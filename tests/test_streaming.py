@@ -178,3 +178,23 @@ def test_continuous_job_resumes_after_stop(spark, data_dir, scratch):
     assert parsed(read_latest(spark, folders.results, ENVELOPE_SCHEMA,
                               ["query", "key", "window_start"])) == want
     assert parsed(read_version(spark, folders.results_table, ENVELOPE_SCHEMA)) == want
+
+
+def test_snapshot_batch_replay_changes_nothing(spark, scratch):
+    from stormline.streaming.incremental import SNAPSHOT_SCHEMA, snapshot_batch, snapshot_columns
+    from stormline.streaming.upsert import read_version
+
+    readings, alerts = golden_rows()
+    r, a = frames(spark, readings, alerts)
+    merge = snapshot_batch(f"{scratch}/snapshot")
+    first = r.where(F.col("offset") <= 5).unionByName(a.where(F.col("offset") <= 5))
+    second = r.where(F.col("offset") > 5).unionByName(a.where(F.col("offset") > 5))
+    merge(first, 0)
+    merge(second, 1)
+    once = _sorted(snapshot_columns(read_version(spark, f"{scratch}/snapshot", SNAPSHOT_SCHEMA)),
+                   "station", "last_temperature", "last_alert_type", "n_readings", "n_alerts")
+    merge(second, 1)
+    again = _sorted(snapshot_columns(read_version(spark, f"{scratch}/snapshot", SNAPSHOT_SCHEMA)),
+                    "station", "last_temperature", "last_alert_type", "n_readings", "n_alerts")
+    assert once == again == [("WS1", 86.0, "red", 4, 3), ("WS2", 104.0, "green", 1, 1),
+                             ("WS3", 14.0, "red", 2, 1), ("WS4", 23.0, None, 1, 0)]
