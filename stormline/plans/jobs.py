@@ -188,6 +188,11 @@ def resent_records(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   tables.alert_records(spark, tables_dir))
 
 
+def replayed_rows_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.replayed_rows_per_partition(tables.reading_records(spark, tables_dir),
+                                               tables.alert_records(spark, tables_dir))
+
+
 def late_records_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.late_records_per_partition(tables.reading_records(spark, tables_dir),
                                               tables.alert_records(spark, tables_dir))

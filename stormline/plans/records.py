@@ -95,6 +95,20 @@ def resent_records(reading_records: DataFrame, alert_records: DataFrame) -> Data
                 F.col("_orig.offset").alias("original_offset"))
 
 
+def replayed_rows_per_partition(reading_records: DataFrame,
+                                alert_records: DataFrame) -> DataFrame:
+    """Per topic partition: stored rows, distinct records, and extra copies from file replays.
+
+    Copies are rows repeating a record's (topic, partition, offset); counting
+    them per record first keeps the shuffle on record ids, which never skew.
+    """
+    per_record = both_topics(reading_records, alert_records) \
+        .groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("_rows"))
+    return per_record.groupBy("topic", "partition").agg(
+        F.sum("_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_records"),
+        (F.sum("_rows") - F.count(F.lit(1))).alias("n_copies"))
+
+
 def late_records_per_partition(reading_records: DataFrame, alert_records: DataFrame,
                                offset_bucket: int = OFFSET_BUCKET) -> DataFrame:
     """Per topic partition: records, records older than one before them, greatest shortfall.

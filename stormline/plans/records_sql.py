@@ -110,3 +110,10 @@ KEY_PAYLOAD_MISMATCH_SQL = _OBJECTS + """
 select topic, "partition", "offset", key, payload_station
 from judged where reason is null
   and (key is null or payload_station is null or key <> payload_station)"""
+
+REPLAYED_ROWS_PER_PARTITION_SQL = """
+with rows as (select * from reading_records union all select * from alert_records)
+select topic, "partition", count(*) as n_rows,
+       count(distinct "offset") as n_records,
+       count(*) - count(distinct "offset") as n_copies
+from rows group by topic, "partition" """

@@ -50,6 +50,7 @@ CASES = [
     (jobs.key_payload_mismatch, records_sql.KEY_PAYLOAD_MISMATCH_SQL),
     (jobs.consumer_lag_per_partition, records_sql.CONSUMER_LAG_SQL),
     (jobs.records_after_commit, records_sql.RECORDS_AFTER_COMMIT_SQL),
+    (jobs.replayed_rows_per_partition, records_sql.REPLAYED_ROWS_PER_PARTITION_SQL),
     (jobs.station_reporting_gaps, gaps_sql.STATION_REPORTING_GAPS_SQL),
     (jobs.consumer_offset_resets, gaps_sql.CONSUMER_OFFSET_RESETS_SQL),
     (jobs.consumer_commit_gaps, gaps_sql.CONSUMER_COMMIT_GAPS_SQL),
