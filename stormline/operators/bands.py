@@ -79,14 +79,15 @@ def _and(conds):
 
 def band_exists(rows: DataFrame, partners: DataFrame, keys: Sequence[str], ts: str = "ts",
                 partner_ts: str = "ts", band: timedelta = BAND,
-                width: timedelta | None = None) -> DataFrame:
+                width: timedelta | None = None, dedupe: bool = False) -> DataFrame:
     """The ``rows`` that have at least one partner with equal ``keys`` within ``band``.
 
     Rows and partners are stacked per (key, bucket) of the row; partners are
     copied to each bucket their band touches. Ordered by time, the last
     partner at or before a row and the first at or after it are the nearest
     ones; the row qualifies when either is within the band. Returns ``rows``
-    unchanged in shape, each at most once per stored row.
+    unchanged in shape, each at most once per stored row; with ``dedupe``,
+    repeated rows are dropped inside the same (key, bucket) shuffle.
     """
     width = width or band
     cols = rows.columns
@@ -103,6 +104,8 @@ def band_exists(rows: DataFrame, partners: DataFrame, keys: Sequence[str], ts: s
                  F.lit(0).alias("_side"))
     stacked = r.unionByName(p).where(_and([F.col(f"_k{i}").isNotNull() for i in range(len(keys))]))
     part = [*[f"_k{i}" for i in range(len(keys))], "_bucket"]
+    if dedupe:
+        stacked = stacked.repartition(*part).distinct()
     before = Window.partitionBy(*part).orderBy("_t", "_side") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = Window.partitionBy(*part).orderBy("_t", "_side") \

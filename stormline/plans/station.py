@@ -210,9 +210,8 @@ def min_per_station_red_zone(readings: DataFrame, alerts: DataFrame,
 def red_zone_readings(readings: DataFrame, alerts: DataFrame,
                       band: timedelta = BAND) -> DataFrame:
     """Each reading near a red alert at its location, once."""
-    near = red_location_readings(readings, alerts, band)
-    return distinct_records(near, "station", "location", "temperature", "ts") \
-        .select("partition", "offset", "station", "location", "temperature", "ts")
+    rows = readings.select("partition", "offset", "station", "location", "temperature", "ts")
+    return band_exists(rows, red_alerts(alerts), ["location"], band=band, dedupe=True)
 
 
 def alert_context_stats(readings: DataFrame, alerts: DataFrame,
