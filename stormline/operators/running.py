@@ -95,7 +95,8 @@ def running(frame: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str]
 
 
 def previous_row(frame: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str],
-                 values: Sequence[str], width: timedelta = HOUR) -> DataFrame:
+                 values: Sequence[str], width: timedelta = HOUR,
+                 bucket: str | None = None) -> DataFrame:
     """Add ``_prev``: the ``values`` (and ``order``) of the row before each row, per ``keys``.
 
     The latest earlier row is the maximum of the packed (order, values) over
@@ -105,7 +106,7 @@ def previous_row(frame: DataFrame, keys: Sequence[str], ts: str, order: Sequence
                       *[F.col(v).alias(v) for v in values if v not in order])
     staged = frame.withColumn("_packed", packed)
     out = running(staged, keys, ts, order, [Measure("_prev", "max", "_packed")], width=width,
-                  include_current=False)
+                  bucket=bucket, include_current=False)
     return out.drop("_packed")
 
 

@@ -12,8 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, functions as F
 
 from stormline.functions.timecols import micros
-from stormline.operators.running import previous_row
-from stormline.sources.records import distinct_records
+from stormline.operators.running import distinct_by_bucket, previous_row
 
 STATION_SILENCE = timedelta(hours=6)
 COMMIT_SILENCE = timedelta(hours=24)
@@ -29,9 +28,11 @@ def station_reporting_gaps(readings: DataFrame, min_gap: timedelta = STATION_SIL
     One row per reading whose predecessor of the same non-null station (by
     ts, partition, offset) is more than ``min_gap`` earlier.
     """
-    rows = distinct_records(readings.where(F.col("station").isNotNull()), "station", "ts")
+    rows = distinct_by_bucket(
+        readings.where(F.col("station").isNotNull()).select("station", "ts", "partition", "offset"),
+        ["station"], "ts", timedelta(days=1))
     prev = previous_row(rows, ["station"], "ts", ["ts", "partition", "offset"], [],
-                        width=timedelta(days=1))
+                        bucket="_bucket")
     limit = micros(min_gap) // 1000
     return prev.where(F.col("_prev").isNotNull()).select(
         "station", F.col("_prev.ts").alias("silent_from"), F.col("ts").alias("silent_until"),

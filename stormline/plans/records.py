@@ -85,14 +85,16 @@ def audit_input_log(reading_records: DataFrame, alert_records: DataFrame, path:
 
 def resent_records(reading_records: DataFrame, alert_records: DataFrame) -> DataFrame:
     """Records equal in key, value and timestamp to an earlier record of their topic."""
-    rows = both_topics(reading_records, alert_records).distinct()
+    # Copies of a row fall in the same window group and do not change its
+    # earliest record, so only the (small) result needs de-duplication.
+    rows = both_topics(reading_records, alert_records)
     same = Window.partitionBy("topic", "key", "value", "timestamp")
     first = F.min(F.struct("partition", "offset")).over(same)
     return rows.select("topic", "partition", "offset", first.alias("_orig")) \
         .where(F.struct("partition", "offset") != F.col("_orig")) \
         .select("topic", "partition", "offset",
                 F.col("_orig.partition").alias("original_partition"),
-                F.col("_orig.offset").alias("original_offset"))
+                F.col("_orig.offset").alias("original_offset")).distinct()
 
 
 def replayed_rows_per_partition(reading_records: DataFrame,
@@ -116,11 +118,14 @@ def late_records_per_partition(reading_records: DataFrame, alert_records: DataFr
     A running maximum of timestamps in offset order, cut into offset buckets
     so a large partition is scanned by many tasks.
     """
+    # Copies share their offset bucket, so one shuffle on (topic, partition,
+    # bucket) serves both the de-duplication and the running maximum.
     rows = both_topics(reading_records, alert_records) \
-        .select("topic", "partition", "offset", "timestamp").distinct()
+        .select("topic", "partition", "offset", "timestamp") \
+        .withColumn("_bucket", F.floor(F.col("offset") / F.lit(offset_bucket))) \
+        .repartition("topic", "partition", "_bucket").distinct()
     marked = running(rows, ["topic", "partition"], "timestamp", ["offset"],
-                     [Measure("_seen", "max", "timestamp")],
-                     bucket=F.floor(F.col("offset") / F.lit(offset_bucket)))
+                     [Measure("_seen", "max", "timestamp")], bucket="_bucket")
     lateness = F.floor((F.unix_micros("_seen") - F.unix_micros("timestamp")) / F.lit(1000)) \
         .cast("long")
     return marked.groupBy("topic", "partition").agg(

@@ -300,8 +300,11 @@ def alerts_before_first_reading(readings: DataFrame, alerts: DataFrame) -> DataF
 def hourly_avg_red_station(readings: DataFrame, alerts: DataFrame,
                            width: timedelta = HOUR) -> DataFrame:
     """Exact mean of a station's readings in each hour in which it raised a red alert."""
-    r = distinct_records(_station_rows(readings), "station", "temperature", "ts") \
-        .withColumn("window_start", window_start("ts", width))
+    # Copies share station and hour: one shuffle on (station, hour) serves the
+    # de-duplication, the semi join and the aggregate.
+    r = _station_rows(readings).select("station", "temperature", "ts", "partition", "offset") \
+        .withColumn("window_start", window_start("ts", width)) \
+        .repartition("station", "window_start").distinct()
     hours = _station_rows(red_alerts(alerts)) \
         .select("station", window_start("ts", width).alias("window_start")).distinct()
     return r.join(hours, ["station", "window_start"], "left_semi") \
