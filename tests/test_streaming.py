@@ -178,6 +178,12 @@ def test_continuous_job_resumes_after_stop(spark, data_dir, scratch):
     assert parsed(read_latest(spark, folders.results, ENVELOPE_SCHEMA,
                               ["query", "key", "window_start"])) == want
     assert parsed(read_version(spark, folders.results_table, ENVELOPE_SCHEMA)) == want
+    logged = spark.read.text(folders.result_log)
+    queries = {r["query"] for r in logged.select("query").distinct().collect()}
+    assert queries == {q for q, _, _, _ in want}
+    audit = spark.read.text(folders.audit_log)
+    assert audit.where(F.col("value").startswith("[readings] key: ")).count() > 0
+    assert audit.where(F.col("value").startswith("[alerts] key: ")).count() > 0
 
 
 def test_snapshot_batch_replay_changes_nothing(spark, scratch):
