@@ -71,17 +71,21 @@ def fly(sizes: list[int], chances: list[float], seed: str) -> list[float]:
     return chances
 
 
-def land(sizes: list[int], chances: list[float], helpers: int = 8) -> list[float]:
+def land(sizes: list[int], chances: list[float], steps: int = 5) -> list[float]:
     """Round the open chances to the outcome nearest to the expected size.
 
-    Two documents alone can miss it by half their size, so the ``helpers`` smallest
-    settled documents may change too where that lands nearer.
+    Two documents alone can miss it by half their size. A few settled ones, taken and
+    not, of half that size, a quarter and so on may change too to land nearer.
     """
     left = [i for i, chance in enumerate(chances) if 0 < chance < 1]
     if not left:
         return chances
-    left += sorted((i for i, chance in enumerate(chances) if sizes[i] and chance in (0, 1)),
-                   key=lambda i: sizes[i])[:helpers]
+    largest = max(sizes[i] for i in left)
+    for state in (0, 1):
+        settled = [i for i, chance in enumerate(chances) if chance == state]
+        near = {min(settled, key=lambda i: abs(sizes[i] - largest / 2 ** step)) for step in range(1, steps + 1)} \
+            if settled else set()
+        left += sorted(near)
     wanted = sum(sizes[i] * chances[i] for i in left)
 
     def miss(outcome: tuple[int, ...]) -> tuple[float, float]:
