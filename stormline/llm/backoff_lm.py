@@ -31,7 +31,7 @@ ORDER = 3
 BACKOFF = 0.4
 MIN_COUNT = 2
 HASH_BITS = 48
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 BLOCKS_PER_BUCKET = 4  # buckets a block, times this, bound a bucket's share of the n-grams
 
 
