@@ -9,8 +9,8 @@ candidates, and every link is confirmed on the full sets.
 Candidates of large groups stay linear in the group: documents with equal sets are
 first folded into one; each bucket is then compared with its hub, the member that
 shares most buckets with others; only buckets that still hold several components
-go through a pairwise look at signatures, in parts of bounded size, and only
-likely links leave it.
+go through a pairwise look at signatures, in parts of bounded size. Likely links are
+confirmed there too, and one leaves for each two components it joins.
 
 Defined cases: texts without words are linked with nothing. Texts with fewer words
 than a shingle count as one shingle. Rows of one id count as one document.
@@ -32,7 +32,8 @@ from stormline.llm.words import FOLDED_WORDS, mix, text_buffer, text_chunks, win
 CIRCLE = 1 << 20
 BANDS, BAND_ROWS = 24, 6
 SIGNATURE = BANDS * BAND_ROWS
-PART = 512  # members of a bucket compared pairwise in one group
+PART = 512  # members of a bucket compared pairwise with as many others
+LOT = 4096  # rows of such parts that go to one call
 SLACK = 0.15  # a signature's agreement may fall short of the true similarity by this much (5 sigma)
 
 
@@ -86,6 +87,13 @@ def _sign(batches, size: int):
             ["id", "n_shingles", "whole", "bands", "signs"])
 
 
+def similar(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    """Whether two shingle sets share ``percent`` of their union at least."""
+    both = np.sort(np.concatenate([one, two]))
+    common = int((both[1:] == both[:-1]).sum())
+    return common > 0 and 100 * common >= percent * (len(both) - common)
+
+
 def _confirm(batches, size: int, percent: int):
     """Keep the pairs whose full sets reach the similarity."""
     for batch in batches:
@@ -98,26 +106,62 @@ def _confirm(batches, size: int, percent: int):
                 other = sets.get(number[row])
                 if other is None:
                     other = sets[number[row]] = shingle_sets(part.column("text_b").slice(row, 1), size)[0]
-                both = len(own) + len(other)
-                shared = np.sort(np.concatenate([own, other]))
-                common = int((shared[1:] == shared[:-1]).sum())
-                linked.append(common > 0 and 100 * common >= percent * (both - common))
+                linked.append(similar(own, other, percent))
             yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _likely(rows: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Pairs of one part of a bucket in different components whose signatures nearly agree."""
-    rows = rows.drop_duplicates("id").sort_values("id")
-    ids, labels, counts = (rows[c].to_numpy() for c in ("id", "component", "n_shingles"))
+def _near_pairs(rows: pd.DataFrame, least: float):
+    """Within each part of a bucket, each row and the later ones that may be linked to it.
+
+    Rows of one component are left out, and so are pairs that an earlier band has
+    already brought together.
+    """
     signs = np.frombuffer(b"".join(rows["signs"]), np.uint32).reshape(-1, SIGNATURE)
-    pairs = []
-    for i in range(len(ids) - 1):
-        near = np.flatnonzero((labels[i + 1:] != labels[i])
-                              & (np.minimum(counts[i + 1:], counts[i]) >= least * np.maximum(counts[i + 1:], counts[i]))) + i + 1
-        if len(near):
-            near = near[(signs[near] == signs[i]).mean(axis=1) >= least - SLACK]
-            pairs += [(ids[i], ids[j]) for j in near]
-    return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+    labels, counts, bands = (rows[c].to_numpy() for c in ("component", "n_shingles", "band"))
+    parts = rows[["key", "i", "j"]].to_numpy()
+    edges = np.flatnonzero(np.append(True, (parts[1:] != parts[:-1]).any(axis=1))).tolist() + [len(rows)]
+    for start, end in zip(edges, edges[1:]):
+        for row in range(start, end - 1):
+            later = slice(row + 1, end)
+            fitting = np.minimum(counts[later], counts[row]) >= least * np.maximum(counts[later], counts[row])
+            near = np.flatnonzero(fitting & (labels[later] != labels[row])) + row + 1
+            if len(near):
+                equal = signs[near] == signs[row]
+                first = equal.reshape(len(near), BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
+                near = near[(equal.mean(axis=1) >= least - SLACK) & (first == bands[row])]
+            if len(near):
+                yield row, near
+
+
+def _suspects(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    """The rows that may be linked to another one of their part."""
+    rows = rows.sort_values(["key", "i", "j", "id"], ignore_index=True)
+    found = np.zeros(len(rows), bool)
+    for row, near in _near_pairs(rows, least):
+        found[row] = found[near] = True
+    return rows.loc[found, ["key", "band", "i", "j", "id", "component"]]
+
+
+def _missing_links(rows: pd.DataFrame, size: int, percent: int) -> pd.DataFrame:
+    """Links between components, confirmed on full sets; one suffices for two components."""
+    rows = rows.sort_values(["key", "i", "j", "id"], ignore_index=True)
+    sets = shingle_sets(pa.array(rows["text"], pa.large_string()), size)
+    ids, labels = rows["id"].tolist(), rows["component"].tolist()
+    joined: dict[int, int] = {}
+
+    def top(label: int) -> int:
+        while label in joined:
+            label = joined[label]
+        return label
+
+    links = []
+    for row, near in _near_pairs(rows, percent / 100):
+        for other in near.tolist():
+            one, two = top(labels[row]), top(labels[other])
+            if one != two and similar(sets[row], sets[other], percent):
+                joined[max(one, two)] = min(one, two)
+                links.append((ids[row], ids[other]))
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 5, percent: int = 80,
@@ -142,7 +186,7 @@ def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 5, percen
     firsts = equal.select(F.col("first").alias("id"))
 
     entries = filled.select("id", "bands").join(firsts, "id", "left_semi") \
-        .select("id", F.explode("bands").alias("key"))
+        .select("id", F.posexplode("bands").alias("band", "key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     entries = stored(entries.join(shared, "key"), "buckets")
     weight = entries.groupBy("id").agg(F.sum("members").alias("weight"))
@@ -152,28 +196,35 @@ def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 5, percen
     spokes = stored(entries.join(hubs, "key").where("id <> b").select(F.col("id").alias("a"), "b").distinct(), "spokes")
     members = stored(texts.join(weight.select("id"), "id", "left_semi").dropDuplicates(["id"]), "texts")
 
-    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        left = members.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-        right = members.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-        return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-                      .mapInArrow(lambda batches: _confirm(batches, shingle_words, percent), "a long, b long"), name)
-
-    links = confirmed(spokes, "links")
+    left = members.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
+    right = members.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
+    links = stored(spokes.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+                   .mapInArrow(lambda batches: _confirm(batches, shingle_words, percent), "a long, b long"), "links")
     labels = components(links, f"{folder}/first")
     labelled = entries.join(labels.withColumnRenamed("node", "id"), "id", "left") \
-        .select("key", "id", "members", F.coalesce("component", "id").alias("component"))
+        .select("key", "band", "id", "members", F.coalesce("component", "id").alias("component"))
     open_keys = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("key")
     parts = F.ceil(F.col("members") / PART).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    spread = labelled.join(open_keys, "key").withColumn("parts", parts).withColumn("own", own) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
-        .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "component")
-    least = percent / 100
-    likely = spread.join(filled.select("id", "n_shingles", "signs"), "id") \
-        .groupBy("key", "i", "j").applyInPandas(lambda rows: _likely(rows, least), "a long, b long").distinct()
-    links = links.unionAll(confirmed(likely, "more-links"))
-    labels = components(links, f"{folder}/second")
+    spread = stored(labelled.join(open_keys, "key").withColumn("parts", parts).withColumn("own", own)
+                    .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+                    .select("key", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                            "id", "component"), "open-buckets")
+
+    def in_lots(rows: DataFrame, lots: int):
+        """Whole parts of buckets, many small ones together."""
+        lot = F.pmod(F.xxhash64("key", "i", "j"), F.lit(lots))
+        return rows.withColumn("lot", lot).repartition(lots, "lot").groupBy("lot")
+
+    signs = filled.select("id", "n_shingles", "signs").dropDuplicates(["id"])
+    part = "key long, band int, i int, j int, id long, component long"
+    suspects = stored(in_lots(spread.join(signs, "id"), 1 + spread.count() // LOT)
+                      .applyInPandas(lambda rows: _suspects(rows, percent / 100), part), "suspects")
+    missing = stored(in_lots(suspects.join(signs, "id").join(members, "id"), 1 + suspects.count() // LOT)
+                     .applyInPandas(lambda rows: _missing_links(rows, shingle_words, percent), "a long, b long"),
+                     "missing-links")
+    labels = components(links.unionAll(missing), f"{folder}/second")
 
     grouped = equal.join(labels, F.col("first") == F.col("node"), "left") \
         .select("whole", "n_shingles", F.coalesce("component", "first").alias("component_id"))
