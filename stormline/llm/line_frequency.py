@@ -43,7 +43,8 @@ def drop_site_boilerplate(pages: DataFrame, folder: str, ratio: float = 0.3, min
     ``folder`` is a new one in shared storage; the pages' lines are kept there, so
     that the text is prepared once.
     """
-    trimmed = F.transform(F.split(F.coalesce(F.col(text_column), F.lit("")), "\n"), F.trim)
+    trimmed = F.transform(F.split(F.coalesce(F.col(text_column), F.lit("")), "\n"),
+                          lambda line: F.trim(line, F.lit(" \t\r\u00a0")))
     pages.select(F.col(id_column).alias("id"), F.col(host_column).alias("host"),
                  F.filter(trimmed, lambda line: line != "").alias("lines")).write.parquet(f"{folder}/lines")
     lines = pages.sparkSession.read.parquet(f"{folder}/lines")

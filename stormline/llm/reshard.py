@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 BLOCKS = 4096
 LARGE = 128
-SPREAD = 32
+SPREAD = 512
 UNIT_BYTES = 128 << 20
 
 
@@ -96,11 +96,12 @@ def reshard(docs: DataFrame, folder: str, old_shard: Column, n_old: int, n_new:
     """Place ``docs`` into ``n_new`` shards and write the shards that change under ``folder``/shards.
 
     Returns every row with its columns and ``size`` (UTF-8 bytes plus 1),
-    ``old_shard``, ``shard`` and ``slot``, its gapless position in the shard. Equal
-    texts should share their old shard.
+    ``old_shard``, ``shard`` and ``slot``, its gapless position in the shard; columns of
+    ``docs`` with these names are replaced. Equal texts should share their old shard.
     """
     text = F.col(text_column).cast("string")
-    rows = docs.select(*[F.col(f"`{c}`") for c in docs.columns], old_shard.cast("int").alias("_old"),
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("size", "old_shard", "shard", "slot")]
+    rows = docs.select(*kept, old_shard.cast("int").alias("_old"),
                        (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("_size"),
                        F.xxhash64(text, F.lit(0)).alias("_group"))
     small = rows.select("_old", "_size", "_group", F.xxhash64(F.col(id_column)).alias("_row"))
@@ -149,7 +150,7 @@ def reshard(docs: DataFrame, folder: str, old_shard: Column, n_old: int, n_new:
         .withColumn("shard", _looked_up(shard_of, block(F.col("_row")))).withColumn("_slice", cut) \
         .withColumn("_n", F.row_number().over(order)) \
         .join(first, (F.col("shard") == F.col("_s")) & (F.col("_slice") == F.col("_c"))) \
-        .select(*[F.col(f"`{c}`") for c in docs.columns], F.col("_size").alias("size"),
+        .select(*kept, F.col("_size").alias("size"),
                 F.col("_old").alias("old_shard"), "shard", (F.col("_first") + F.col("_n") - 1).alias("slot"))
     moved = {placed[u] for u in placed if placed[u] != u[0]} | {u[0] for u in placed if placed[u] != u[0]}
     out.where(F.col("shard").isin(sorted(moved))).write.partitionBy("shard").parquet(f"{folder}/shards")
