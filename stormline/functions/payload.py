@@ -3,15 +3,14 @@
 Every payload field is read as text in one ``from_json`` pass: strings give
 their content, numbers and booleans their JSON text, so a location written as
 ``7`` becomes ``"7"`` and a temperature written as ``"50.5"`` can still be read
-as a number. A corrupt-record column marks text that is not a JSON object.
+as a number. The text is parsed as the content of a JSON array, so a second value
+or anything else after the object shows up instead of being skipped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, functions as F, types as T
 
-CORRUPT = "_corrupt_record"
-
 # Field names of the reading and alert payloads as the producers write them.
 READING_FIELDS = ("location", "temperature", "weatherStation")
 ALERT_FIELDS = ("location", "type", "weatherStation")
@@ -20,18 +19,22 @@ ALERT_FIELDS = ("location", "type", "weatherStation")
 JSON_NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
-def payload_schema(fields: tuple[str, ...]) -> T.StructType:
-    """Every field as text, plus the corrupt-record column."""
-    return T.StructType(
-        [T.StructField(name, T.StringType()) for name in fields]
-        + [T.StructField(CORRUPT, T.StringType())])
+def payload_schema(fields: tuple[str, ...]) -> T.ArrayType:
+    """The values found in a payload, every field as text."""
+    return T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in fields]))
 
 
 def parse_payload(value: Column | str, fields: tuple[str, ...]) -> Column:
-    """Parse a payload once into a struct of text fields."""
-    return F.from_json(
-        value, payload_schema(fields),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    """Parse a payload once into an array of the values it holds; null when it is not JSON."""
+    text = F.col(value) if isinstance(value, str) else value
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), payload_schema(fields),
+                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                        "allowNonNumericNumbers": "false"})
+
+
+def only_value(parsed: Column) -> Column:
+    """The struct of a payload that holds exactly one value, else null."""
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
 
 def reading_payload(value: Column | str = "value") -> Column:
@@ -45,8 +48,7 @@ def alert_payload(value: Column | str = "value") -> Column:
 def is_single_object(value: Column | str, parsed: Column) -> Column:
     """True when the text is one JSON object (surrounding white space allowed)."""
     text = F.trim(F.col(value) if isinstance(value, str) else value, F.lit("\t\n\r "))
-    return (parsed.isNotNull() & parsed[CORRUPT].isNull()
-            & text.startswith("{") & text.endswith("}"))
+    return parsed.isNotNull() & text.startswith("{") & text.endswith("}")
 
 
 def json_number(text: Column) -> Column:

@@ -108,13 +108,14 @@ def band_exists(rows: DataFrame, partners: DataFrame, keys: Sequence[str], ts: s
         stacked = stacked.repartition(*part).distinct()
     before = Window.partitionBy(*part).orderBy("_t", "_side") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = Window.partitionBy(*part).orderBy("_t", "_side") \
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Looking ahead is looking back in descending time; both frames only grow, so each row costs the same.
+    after = Window.partitionBy(*part).orderBy(F.desc("_t"), "_side") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     delta = F.expr(f"INTERVAL {micros(band)} MICROSECONDS")
     marked = stacked.select(
         "*",
         F.last("_pt", ignorenulls=True).over(before).alias("_prev"),
-        F.first("_pt", ignorenulls=True).over(after).alias("_next"))
+        F.last("_pt", ignorenulls=True).over(after).alias("_next"))
     hit = (F.col("_side") == 1) & (
         (F.col("_prev") >= F.col("_t") - delta) | (F.col("_next") <= F.col("_t") + delta))
     return marked.where(hit).select(*[F.col(f"_r_{c}").alias(c) for c in cols])

@@ -16,6 +16,7 @@ from stormline.functions.payload import (
     alert_payload,
     is_single_object,
     json_number,
+    only_value,
     reading_payload,
 )
 from stormline.sources.records import distinct_records
@@ -46,7 +47,8 @@ def _once(expr: Column) -> Column:
 def _classified(records: DataFrame, payload: Column, checks: list[tuple[Column, str]],
                 fields: dict[str, Column], number: str | None = None) -> DataFrame:
     """Records with decoded fields and a reject ``reason`` (null when decoded)."""
-    parsed = records.select("*", _once(payload).alias("_p"))
+    parsed = records.select("*", _once(payload).alias("_values")) \
+        .withColumn("_p", only_value(F.col("_values")))
     if number is not None:
         parsed = parsed.select("*", _once(json_number(F.col(f"_p.{number}"))).alias("_num"))
     is_object = is_single_object(F.col("value"), F.col("_p"))
@@ -107,8 +109,12 @@ def decode_alerts(records: DataFrame) -> DataFrame:
     return distinct_records(alerts(records), *ALERT_COLUMNS)
 
 
+def rejected(classified: DataFrame) -> DataFrame:
+    """The classified records that cannot be decoded, with raw content and reason, once each."""
+    return classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).distinct()
+
+
 def quarantine(reading_records: DataFrame, alert_records: DataFrame) -> DataFrame:
     """Every record of either topic that cannot be decoded, with its raw content and reason."""
-    rejected = [frame.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-                for frame in (classify_readings(reading_records), classify_alerts(alert_records))]
-    return rejected[0].unionByName(rejected[1]).distinct()
+    return rejected(classify_readings(reading_records)) \
+        .unionByName(rejected(classify_alerts(alert_records)))

@@ -27,16 +27,25 @@ OUTPUTS = (
 )
 
 
-def published_outputs(readings: DataFrame, alerts: DataFrame) -> dict[str, DataFrame]:
-    """The thirteen outputs, from decoded frames with one row per record."""
-    by_station = readings.where(F.col("station").isNotNull()).groupBy("station").agg(
+def station_totals(readings: DataFrame) -> DataFrame:
+    """Count, extremes and truncated total of each station's readings."""
+    return readings.where(F.col("station").isNotNull()).groupBy("station").agg(
         F.count(F.lit(1)).alias("n"), F.max("temperature").alias("max_temperature"),
         F.min("temperature").alias("min_temperature"),
         F.sum(floor_to_long(F.col("temperature"))).alias("total"))
-    by_location = readings.groupBy("location").agg(
+
+
+def location_totals(readings: DataFrame) -> DataFrame:
+    """Keyed readings and extremes of each location."""
+    return readings.groupBy("location").agg(
         F.count(F.when(F.col("station").isNotNull(), F.lit(1))).alias("n"),
         F.max("temperature").alias("max_temperature"),
         F.min("temperature").alias("min_temperature"))
+
+
+def published_outputs(readings: DataFrame, alerts: DataFrame) -> dict[str, DataFrame]:
+    """The thirteen outputs, from decoded frames with one row per record."""
+    by_station, by_location = station_totals(readings), location_totals(readings)
     coldest = station.coldest_red_alert(readings, alerts)
     return {
         "q01_readings_per_station": by_station.select("station", "n"),
@@ -78,12 +87,34 @@ def to_envelope(name: str, output: DataFrame) -> DataFrame:
                          window.alias("window_start"), encode_json(*rest).alias("value"))
 
 
+def _unfolded(rows: DataFrame, outputs: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Envelope rows of several outputs that share ``rows``: one per output, from a single scan."""
+    entries = [F.struct(F.lit(name).alias("query"), F.col(OUTPUT_KEYS[name]).cast("string").alias("key"),
+                        F.lit(None).cast("timestamp").alias("window_start"),
+                        encode_json(*columns).alias("value")) for name, columns in outputs.items()]
+    return rows.select(F.inline(F.array(*entries)))
+
+
 def results_envelope(readings: DataFrame, alerts: DataFrame) -> DataFrame:
-    """All thirteen outputs stacked in the results envelope."""
-    frames = [to_envelope(name, df) for name, df in published_outputs(readings, alerts).items()]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
+    """All thirteen outputs stacked in the results envelope; shared aggregates are computed once."""
+    by_station, by_location = station_totals(readings), location_totals(readings)
+    out = _unfolded(by_station.withColumn("average", F.col("total") / F.col("n")), {
+        "q01_readings_per_station": ("n",), "q03_max_per_station": ("max_temperature",),
+        "q03_min_per_station": ("min_temperature",), "q10_avg_per_station": ("n", "total", "average")})
+    located = _unfolded(by_location, {
+        "q02_readings_per_location": ("n",), "q04_max_per_location": ("max_temperature",),
+        "q04_min_per_location": ("min_temperature",)})
+    # A location without keyed readings has extremes but no count.
+    out = out.unionByName(located.where((F.col("query") != "q02_readings_per_location")
+                                        | (F.get_json_object("value", "$.n") != "0")))
+    out = out.unionByName(_unfolded(station.coldest_red_alert(readings, alerts), {
+        "q07_coldest_red_alert": ("station", "temperature"),
+        "q09_coldest_red_alert": ("station", "temperature")}))
+    for name, frame in (("q05_alerts_per_station", station.alerts_per_station(alerts)),
+                        ("q06_alerts_per_type", station.alerts_per_type(alerts)),
+                        ("q08_latest_alert_temperature", station.latest_alert_temperature(readings, alerts)),
+                        ("q11_red_alert_hourly_avg", station.red_alert_hourly_avg(readings, alerts))):
+        out = out.unionByName(to_envelope(name, frame))
     return out
 
 

@@ -26,17 +26,31 @@ def _a(spark: SparkSession, d: str) -> DataFrame:
     return tables.alerts(spark, d)
 
 
+def _stored(frame: DataFrame, path: str) -> DataFrame:
+    """Write a result and return the stored rows."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def decode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode.decode_readings(tables.reading_records(spark, tables_dir))
+    """Typed readings; rejected records go to the run's quarantine folder."""
+    raw = tables.reading_records(spark, tables_dir)
+    _stored(decode.rejected(decode.classify_readings(raw)), run_folder(spark, "quarantine/readings"))
+    return decode.decode_readings(raw)
 
 
 def decode_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode.decode_alerts(tables.alert_records(spark, tables_dir))
+    """Typed alerts; rejected records go to the run's quarantine folder."""
+    raw = tables.alert_records(spark, tables_dir)
+    _stored(decode.rejected(decode.classify_alerts(raw)), run_folder(spark, "quarantine/alerts"))
+    return decode.decode_alerts(raw)
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode.quarantine(tables.reading_records(spark, tables_dir),
-                             tables.alert_records(spark, tables_dir))
+    """Store all records of both topics that cannot be decoded; returns the stored rows."""
+    return _stored(decode.quarantine(tables.reading_records(spark, tables_dir),
+                                     tables.alert_records(spark, tables_dir)),
+                   run_folder(spark, "quarantine/all"))
 
 
 def q01_readings_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,8 +251,8 @@ def _staged(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def results_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The thirteen outputs in one envelope, computed from a staged decode of both topics."""
-    return envelope.results_envelope(*_staged(spark, tables_dir))
+    """Write the thirteen outputs to one results folder as an envelope; returns the stored rows."""
+    return _stored(envelope.results_envelope(*_staged(spark, tables_dir)), run_folder(spark, "results"))
 
 
 def result_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,6 +38,11 @@ def build_session(app_name: str = "stormline", master: str | None = None,
     return builder.getOrCreate()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether tasks run in the session's own process, so that any local folder is shared."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job output: ``spark.checkpoint.dir`` of the session.
 
@@ -47,7 +52,7 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and on_one_machine(spark):
         root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="stormline-"))
     if not root:
         raise RuntimeError(

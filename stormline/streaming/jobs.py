@@ -152,8 +152,11 @@ def stream_hourly_max_alert_location(spark: SparkSession, tables_dir: str,
     for name in (tables.READING_RECORDS, tables.ALERT_RECORDS):
         write_replay_files(read_records(spark, table_path(tables_dir, name)),
                            f"{root}/inbox/{name}", files)
-    pairs = bands.location_pairs(stream_records(spark, f"{root}/inbox/{tables.READING_RECORDS}", 1),
-                                 stream_records(spark, f"{root}/inbox/{tables.ALERT_RECORDS}", 1))
+    in_time = bands.arrived_in_time(stream_records(spark, f"{root}/inbox/{tables.READING_RECORDS}", 1))
+    run_until_caught_up(in_time.writeStream.outputMode("append").format("parquet")
+                        .option("path", f"{root}/in_time"), f"{root}/in_time_checkpoint")
+    pairs = bands.location_pairs(stream_records(spark, f"{root}/in_time"),
+                                 stream_records(spark, f"{root}/inbox/{tables.ALERT_RECORDS}"))
     hourly = bands.hourly_max_from_pairs(_stage_pairs(spark, pairs, root))
     run_until_caught_up(hourly.writeStream.outputMode("append").format("parquet")
                         .option("path", f"{root}/out"), f"{root}/checkpoint")
@@ -161,11 +164,11 @@ def stream_hourly_max_alert_location(spark: SparkSession, tables_dir: str,
 
 
 def stream_join_state_expiry(spark: SparkSession, tables_dir: str, files: int = 8) -> DataFrame:
-    """Station pairs from streams whose join state expires after the band, with zero grace.
+    """Station pairs from streams whose join state expires after twice the band.
 
     Both topics are replayed in arrival order; a record arriving after its
-    partners' state expired forms no pair, which bounds the state to the
-    band width.
+    partners' state expired forms no pair, which bounds the state. Records within
+    the band of each other always meet, whichever arrives first.
     """
     root = run_folder(spark, "stream_join_state_expiry")
     for name in (tables.READING_RECORDS, tables.ALERT_RECORDS):
@@ -173,7 +176,7 @@ def stream_join_state_expiry(spark: SparkSession, tables_dir: str, files: int =
                            f"{root}/inbox/{name}", files)
     pairs = bands.station_pairs(stream_records(spark, f"{root}/inbox/{tables.READING_RECORDS}", 1),
                                 stream_records(spark, f"{root}/inbox/{tables.ALERT_RECORDS}", 1),
-                                max_disorder=bands.timedelta(0))
+                                max_disorder=2 * bands.BAND)
     _stage_pairs(spark, pairs, root)
     return spark.read.schema(pairs.schema).parquet(f"{root}/pairs")
 

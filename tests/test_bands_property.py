@@ -56,3 +56,11 @@ def test_band_operators_match_brute_force(spark, values, probes):
         want = (len(inside), min(inside, default=None), max(inside, default=None),
                 sum(inside) if inside else None)
         assert got[j] == want
+
+
+def test_dense_hour_is_linear(spark):
+    """A made-up hour of one key with 100,000 rows and one partner at its start."""
+    rows = spark.range(100_000).selectExpr(
+        "'a' AS k", "timestamp_micros(1704067200000000 + id * 30000) AS ts", "id")
+    partner = spark.createDataFrame([("a", BASE)], "k string, ts timestamp")
+    assert band_exists(rows, partner, ["k"], band=dt.timedelta(minutes=10), width=dt.timedelta(hours=1)).count() == 20_001

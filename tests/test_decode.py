@@ -22,6 +22,11 @@ READING_CASES = [
     ('{"location": null, "temperature": 50.0}', None, None),
     ('{"location": "Lisboa", "temperature": "warm"}', None, None),
     ('{"location": "Lisboa", "temperature": true}', None, None),
+    ("{'location': 'Lisboa', 'temperature': 5}", None, None),
+    ('{"location": "Lisboa", "temperature": 5} {"x": 1}', None, None),
+    ('{"location": "Lisboa", "temperature": 5}, {"location": "Lisboa", "temperature": 6}', None, None),
+    ('{"location": "Lisboa", "temperature": 5} junk}', None, None),
+    ('{"location": "Lisboa", "temperature": 5}}', None, None),
     ('{oops', None, None),
     ('[]', None, None),
     ('null', None, None),

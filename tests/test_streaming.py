@@ -204,3 +204,36 @@ def test_snapshot_batch_replay_changes_nothing(spark, scratch):
                     "station", "last_temperature", "last_alert_type", "n_readings", "n_alerts")
     assert once == again == [("WS1", 86.0, "red", 4, 3), ("WS2", 104.0, "green", 1, 1),
                              ("WS3", 14.0, "red", 2, 1), ("WS4", 23.0, None, 1, 0)]
+
+
+def _arriving(spark, folder, times, first=0):
+    """Made-up readings of one station and location, one file each, in order of arrival."""
+    for number, (hour, minute) in enumerate(times, first):
+        _write(spark.createDataFrame(
+            [("wx.station-readings", "WS1", '{"location": "Lisboa", "temperature": %d}' % number,
+              at(hour, minute), 0, number)], decode_schema()), folder)
+
+
+def decode_schema():
+    from stormline.sources.records import ENVELOPE_SCHEMA as records_schema
+    return records_schema
+
+
+def test_late_reading_of_an_open_hour_counts(spark, scratch):
+    counts = None
+    for number, time in enumerate([(12, 30), (12, 40), (12, 45), (12, 10), (14, 5), (12, 20)]):
+        _arriving(spark, f"{scratch}/in", [time], number)
+        counts = bands.hourly_counts_zero_grace(stream_records(spark, f"{scratch}/in", 1))
+        run_until_caught_up(counts.writeStream.outputMode("update")
+                            .foreachBatch(batch_folders(f"{scratch}/out")), f"{scratch}/ckpt")
+    final = read_latest(spark, f"{scratch}/out", counts.schema, ["station", "window_start"])
+    assert [(w.hour, n) for w, n in _sorted(final, "window_start", "n")] == [(12, 4), (14, 1)]
+
+
+def test_lateness_is_decided_on_arrival(spark, scratch):
+    for number, time in enumerate([(10, 50), (10, 5), (17, 0), (10, 30), (17, 20), (17, 1)]):
+        _arriving(spark, f"{scratch}/in", [time], number)
+        kept = bands.arrived_in_time(stream_records(spark, f"{scratch}/in", 1))
+        run_until_caught_up(kept.writeStream.outputMode("append").format("parquet")
+                            .option("path", f"{scratch}/out"), f"{scratch}/ckpt")
+    assert _sorted(spark.read.parquet(f"{scratch}/out"), "offset") == [(0,), (1,), (2,), (4,), (5,)]
