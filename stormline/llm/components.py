@@ -17,18 +17,28 @@ def _least_neighbour(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
 
 
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def _all_stars(links: DataFrame) -> bool:
+    """Whether each node is either the smallest of its neighbourhood or has one neighbour, a smaller one."""
+    ends = _both_ways(links).groupBy("a").agg(F.min("b").alias("least"), F.max("b").alias("most"))
+    return ends.where("least < a and least <> most").isEmpty()
+
+
 def components(links: DataFrame, folder: str) -> DataFrame:
     """Label each linked node: columns ``node`` and ``component``, the smallest node it reaches.
 
-    ``links`` has long columns ``a`` and ``b`` in any direction; repeated links and
-    links to oneself change nothing. ``folder`` is a new one in shared storage.
+    ``links`` is a stored table with long columns ``a`` and ``b`` in any direction;
+    repeated links and links to oneself change nothing. ``folder`` is a new one in
+    shared storage.
     """
     spark = links.sparkSession
-    schema = "a long, b long"
-    current = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    seen, turn = None, 0
-    while True:
-        both = current.unionAll(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    current = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    turn = 0
+    while not _all_stars(current):
+        both = _both_ways(current)
         larger = both.join(_least_neighbour(both), "a").where("b > a").select(F.col("b").alias("a"),
                                                                              F.col("least").alias("b"))
         larger = larger.where("a <> b").distinct()
@@ -36,10 +46,7 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")) \
             .unionAll(least.select("a", F.col("least").alias("b"))).where("a <> b").distinct()
         smaller.write.parquet(f"{folder}/round-{turn}")
-        current = spark.read.schema(schema).parquet(f"{folder}/round-{turn}")
-        state = tuple(current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if state == seen:
-            break
-        seen, turn = state, turn + 1
+        current = spark.read.schema("a long, b long").parquet(f"{folder}/round-{turn}")
+        turn += 1
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")) \
-        .unionAll(current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        .unionAll(current.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()

@@ -34,6 +34,7 @@ BANDS, BAND_ROWS = 24, 6
 SIGNATURE = BANDS * BAND_ROWS
 PART = 512  # members of a bucket compared pairwise with as many others
 LOT = 4096  # rows of such parts that go to one call
+LOT_SHINGLES = 1 << 20  # shingles of such rows' texts that go to one call
 SLACK = 0.15  # a signature's agreement may fall short of the true similarity by this much (5 sigma)
 
 
@@ -139,14 +140,15 @@ def _suspects(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     found = np.zeros(len(rows), bool)
     for row, near in _near_pairs(rows, least):
         found[row] = found[near] = True
-    return rows.loc[found, ["key", "band", "i", "j", "id", "component"]]
+    return rows.loc[found, ["key", "band", "i", "j", "id", "component", "n_shingles"]]
 
 
 def _missing_links(rows: pd.DataFrame, size: int, percent: int) -> pd.DataFrame:
-    """Links between components, confirmed on full sets; one suffices for two components."""
+    """Pairs of components joined by a link that full sets confirm; one link suffices for two components."""
     rows = rows.sort_values(["key", "i", "j", "id"], ignore_index=True)
-    sets = shingle_sets(pa.array(rows["text"], pa.large_string()), size)
-    ids, labels = rows["id"].tolist(), rows["component"].tolist()
+    texts = pa.record_batch([pa.array(rows.pop("text"), pa.large_string())], ["text"])
+    sets = [found for part in text_chunks([texts], "text") for found in shingle_sets(part.column("text"), size)]
+    labels = rows["component"].tolist()
     joined: dict[int, int] = {}
 
     def top(label: int) -> int:
@@ -160,7 +162,7 @@ def _missing_links(rows: pd.DataFrame, size: int, percent: int) -> pd.DataFrame:
             one, two = top(labels[row]), top(labels[other])
             if one != two and similar(sets[row], sets[other], percent):
                 joined[max(one, two)] = min(one, two)
-                links.append((ids[row], ids[other]))
+                links.append((one, two))
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
@@ -218,15 +220,18 @@ def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 5, percen
         return rows.withColumn("lot", lot).repartition(lots, "lot").groupBy("lot")
 
     signs = filled.select("id", "n_shingles", "signs").dropDuplicates(["id"])
-    part = "key long, band int, i int, j int, id long, component long"
+    part = "key long, band int, i int, j int, id long, component long, n_shingles long"
     suspects = stored(in_lots(spread.join(signs, "id"), 1 + spread.count() // LOT)
                       .applyInPandas(lambda rows: _suspects(rows, percent / 100), part), "suspects")
-    missing = stored(in_lots(suspects.join(signs, "id").join(members, "id"), 1 + suspects.count() // LOT)
+    rows, shingles = suspects.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    missing = stored(in_lots(suspects.join(signs.drop("n_shingles"), "id").join(members, "id"),
+                             1 + max(rows // LOT, shingles // LOT_SHINGLES))
                      .applyInPandas(lambda rows: _missing_links(rows, shingle_words, percent), "a long, b long"),
                      "missing-links")
-    labels = components(links.unionAll(missing), f"{folder}/second")
+    merged = components(missing, f"{folder}/second").select(F.col("node").alias("part"), F.col("component").alias("top"))
 
     grouped = equal.join(labels, F.col("first") == F.col("node"), "left") \
-        .select("whole", "n_shingles", F.coalesce("component", "first").alias("component_id"))
+        .select("whole", "n_shingles", F.coalesce("component", "first").alias("part")).join(merged, "part", "left") \
+        .select("whole", "n_shingles", F.coalesce("top", "part").alias("component_id"))
     return signed.select("id", "whole", "n_shingles").join(grouped, ["whole", "n_shingles"], "left") \
         .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
