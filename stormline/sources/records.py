@@ -9,7 +9,9 @@ needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 # Default topic names of the two record streams.
 READINGS_TOPIC = "wx.station-readings"
@@ -84,6 +86,23 @@ def stream_records(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
+def arrival_disorder(spark: SparkSession, path: str) -> timedelta:
+    """The most by which a stored record can trail the newest one when its file is streamed.
+
+    File streams take files by modification time. Each record is held against the
+    newest timestamp of its own and all earlier files, so a watermark with this delay
+    drops none of them, however the files are grouped into batches. Only one row per
+    modification time is put in order.
+    """
+    files = spark.read.schema(ENVELOPE_SCHEMA).parquet(path) \
+        .groupBy(F.col("_metadata.file_modification_time").alias("written")) \
+        .agg(F.unix_micros(F.min("timestamp")).alias("oldest"),
+             F.unix_micros(F.max("timestamp")).alias("newest"))
+    trail = F.max("newest").over(Window.orderBy("written")) - F.col("oldest")
+    widest = files.select(trail.alias("trail")).agg(F.max("trail")).first()[0]
+    return timedelta(microseconds=widest or 0)
+
+
 def distinct_records(frame: DataFrame, *columns: str) -> DataFrame:
     """One row per record: keep ``columns`` plus the record's (partition, offset), once."""
     keep = list(dict.fromkeys([*columns, "partition", "offset"]))

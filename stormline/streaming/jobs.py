@@ -9,6 +9,7 @@ final rows as a batch DataFrame: per key, the latest published row.
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -17,11 +18,12 @@ from stormline.plans import tables
 from stormline.session import run_folder
 from stormline.sources.records import (
     STATION_EVENTS_SCHEMA,
+    arrival_disorder,
     read_records,
     stream_records,
     table_path,
 )
-from stormline.sources.replay import write_replay_files
+from stormline.sources.replay import arrival_slice, write_replay_files
 from stormline.streaming import aggregates, bands
 from stormline.streaming.incremental import (
     ENVELOPE_SCHEMA,
@@ -92,18 +94,24 @@ def restart_from_checkpoint(spark: SparkSession, tables_dir: str, files: int = 6
     from the same checkpoint and output folder.
     """
     root = run_folder(spark, "restart_from_checkpoint")
-    source = read_records(spark, table_path(tables_dir, tables.READING_RECORDS))
+    source = arrival_slice(read_records(spark, table_path(tables_dir, tables.READING_RECORDS)), files)
     inbox = f"{root}/inbox"
     counts_schema = None
-    for first, last in ((0, stop_after - 1), (stop_after, files - 1)):
-        write_replay_files(source, inbox, files, first, last)
-        counts = aggregates.readings_per_station(stream_records(spark, inbox, 1))
+    for arrived in (F.col("_file") < stop_after, F.col("_file") >= stop_after):
+        source.where(arrived).drop("_file").write.mode("append").parquet(inbox)
+        counts = aggregates.readings_per_station(stream_records(spark, inbox))
         counts_schema = counts.schema
         run_until_caught_up(counts.writeStream.outputMode("update")
                             .foreachBatch(batch_folders(f"{root}/out")), f"{root}/checkpoint")
     return read_latest(spark, f"{root}/out", counts_schema, ["station"])
 
 
+def _disorder(spark: SparkSession, tables_dir: str) -> timedelta:
+    """The delay that loses no record of either topic's stored table."""
+    return max(arrival_disorder(spark, table_path(tables_dir, name))
+               for name in (tables.READING_RECORDS, tables.ALERT_RECORDS))
+
+
 def _stage_pairs(spark: SparkSession, pairs: DataFrame, root: str) -> DataFrame:
     run_until_caught_up(pairs.writeStream.outputMode("append").format("parquet")
                         .option("path", f"{root}/pairs"), f"{root}/pairs_checkpoint")
@@ -114,7 +122,8 @@ def stream_interval_join_station(spark: SparkSession, tables_dir: str) -> DataFr
     """Pairs appended once each to a stage table; returns the stage."""
     root = run_folder(spark, "stream_interval_join_station")
     pairs = bands.station_pairs(table_stream(spark, tables_dir, tables.READING_RECORDS),
-                                table_stream(spark, tables_dir, tables.ALERT_RECORDS))
+                                table_stream(spark, tables_dir, tables.ALERT_RECORDS),
+                                max_disorder=_disorder(spark, tables_dir))
     _stage_pairs(spark, pairs, root)
     return spark.read.schema(pairs.schema).parquet(f"{root}/pairs")
 
@@ -122,7 +131,8 @@ def stream_interval_join_station(spark: SparkSession, tables_dir: str) -> DataFr
 def stream_coldest_red_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_coldest_red_alert")
     pairs = bands.station_pairs(table_stream(spark, tables_dir, tables.READING_RECORDS),
-                                table_stream(spark, tables_dir, tables.ALERT_RECORDS))
+                                table_stream(spark, tables_dir, tables.ALERT_RECORDS),
+                                max_disorder=_disorder(spark, tables_dir))
     staged = _stage_pairs(spark, pairs, root)
     coldest = bands.coldest_from_pairs(staged)
     run_until_caught_up(coldest.writeStream.outputMode("update")
@@ -133,7 +143,8 @@ def stream_coldest_red_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_latest_alert_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_latest_alert_temperature")
     pairs = bands.location_pairs(table_stream(spark, tables_dir, tables.READING_RECORDS),
-                                 table_stream(spark, tables_dir, tables.ALERT_RECORDS))
+                                 table_stream(spark, tables_dir, tables.ALERT_RECORDS),
+                                 max_disorder=_disorder(spark, tables_dir))
     latest = bands.latest_from_pairs(_stage_pairs(spark, pairs, root))
     run_until_caught_up(latest.writeStream.outputMode("update")
                         .foreachBatch(batch_folders(f"{root}/out")), f"{root}/checkpoint")
@@ -155,8 +166,11 @@ def stream_hourly_max_alert_location(spark: SparkSession, tables_dir: str,
     in_time = bands.arrived_in_time(stream_records(spark, f"{root}/inbox/{tables.READING_RECORDS}", 1))
     run_until_caught_up(in_time.writeStream.outputMode("append").format("parquet")
                         .option("path", f"{root}/in_time"), f"{root}/in_time_checkpoint")
+    disorder = max(arrival_disorder(spark, f"{root}/inbox/{name}")
+                   for name in (tables.READING_RECORDS, tables.ALERT_RECORDS))
     pairs = bands.location_pairs(stream_records(spark, f"{root}/in_time"),
-                                 stream_records(spark, f"{root}/inbox/{tables.ALERT_RECORDS}"))
+                                 stream_records(spark, f"{root}/inbox/{tables.ALERT_RECORDS}"),
+                                 max_disorder=disorder)
     hourly = bands.hourly_max_from_pairs(_stage_pairs(spark, pairs, root))
     run_until_caught_up(hourly.writeStream.outputMode("append").format("parquet")
                         .option("path", f"{root}/out"), f"{root}/checkpoint")

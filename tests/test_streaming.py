@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fixtures import at, frames, golden_rows
 from stormline.plans import station
 from stormline.operators import decode
-from stormline.sources.records import stream_records
+from stormline.sources.records import arrival_disorder, stream_records
 from stormline.streaming import aggregates, bands
 from stormline.streaming.incremental import (
     ENVELOPE_SCHEMA,
@@ -237,3 +237,23 @@ def test_lateness_is_decided_on_arrival(spark, scratch):
         run_until_caught_up(kept.writeStream.outputMode("append").format("parquet")
                             .option("path", f"{scratch}/out"), f"{scratch}/ckpt")
     assert _sorted(spark.read.parquet(f"{scratch}/out"), "offset") == [(0,), (1,), (2,), (4,), (5,)]
+
+
+def test_a_record_two_days_late_still_meets_its_partner(spark, scratch):
+    # Made-up readings and alerts: the alert's partner arrives after records two days newer.
+    _arriving(spark, f"{scratch}/r", [(10, 0), (58, 0), (10, 30), (58, 10)])
+    for number, hour in enumerate((10, 58, 59)):
+        _write(spark.createDataFrame(
+            [("wx.station-alerts", "WS1", '{"location": "Lisboa", "type": "red"}', at(hour, 15), 0, number)],
+            decode_schema()), f"{scratch}/a")
+    disorder = max(arrival_disorder(spark, f"{scratch}/{side}") for side in "ra")
+    assert disorder == dt.timedelta(hours=47, minutes=30)
+    for name, delay in (("all", None), ("measured", disorder)):
+        for join in (bands.station_pairs, bands.location_pairs):
+            pairs = join(stream_records(spark, f"{scratch}/r", 1), stream_records(spark, f"{scratch}/a", 1),
+                         max_disorder=delay)
+            out = f"{scratch}/{name}-{join.__name__}"
+            run_until_caught_up(pairs.writeStream.outputMode("append").format("parquet")
+                                .option("path", out), f"{out}-checkpoint")
+            assert _sorted(spark.read.parquet(out), "alert_offset", "reading_offset") == [
+                (0, 0), (0, 2), (1, 1), (1, 3)]
