@@ -118,6 +118,19 @@ def results_envelope(readings: DataFrame, alerts: DataFrame) -> DataFrame:
     return out
 
 
+def topic_records(envelope: DataFrame, topic: str) -> DataFrame:
+    """Envelope rows as records of one shared topic, keyed like their output.
+
+    Keys of different outputs meet in the topic, so each value also holds its output's name and,
+    for windowed outputs, the window's start in epoch milliseconds.
+    """
+    start = F.floor(F.unix_micros("window_start") / F.lit(1000)).alias("window_start")
+    head = encode_json("query", start)
+    joined = F.concat(F.substring(head, F.lit(1), F.length(head) - 1), F.lit(","), F.expr("substring(value, 2)"))
+    return envelope.select("query", "window_start", F.lit(topic).alias("topic"), "key",
+                           F.when(F.col("value") == "{}", head).otherwise(joined).alias("value"))
+
+
 def _field(name: str, type_: str = "string"):
     return F.get_json_object(F.col("value"), f"$.{name}")
 

@@ -9,13 +9,16 @@ write under the session's shared work folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stormline.operators import decode
-from stormline.plans import envelope, fold, gaps, records, station, tables
+from stormline.plans import curation, envelope, fold, gaps, incidents, records, station, tables
 from stormline.plans.staging import stage_decoded
 from stormline.session import run_folder
-from stormline.sources.sinks import append_text_log
+from stormline.sources.records import ALERTS_TOPIC, READINGS_TOPIC
+from stormline.sources.sinks import append_text_log, write_topic_folders
 
 
 def _r(spark: SparkSession, d: str) -> DataFrame:
@@ -255,6 +258,30 @@ def results_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored(envelope.results_envelope(*_staged(spark, tables_dir)), run_folder(spark, "results"))
 
 
+def publish_results_topic(spark: SparkSession, tables_dir: str, topic: str = "topicResults") -> DataFrame:
+    """Write the thirteen outputs as keyed records of one topic's folder; returns the stored records."""
+    path = run_folder(spark, "published_results")
+    published = envelope.topic_records(envelope.results_envelope(*_staged(spark, tables_dir)), topic)
+    write_topic_folders(published, path)
+    return spark.read.schema(published.schema).parquet(path).select(*published.columns)
+
+
+def events_to_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the producer's events, decode what was published and write the thirteen outputs.
+
+    Published records have no position yet; the event id takes the place of the offset. Events
+    without a location cannot be decoded and go to quarantine.
+    """
+    path = run_folder(spark, "events_to_results")
+    published = records.publish_station_events(tables.station_events(spark, tables_dir), f"{path}/topics") \
+        .withColumn("partition", F.lit(0)).withColumnRenamed("event_id", "offset")
+    sent_readings = published.where(F.col("topic") == READINGS_TOPIC)
+    sent_alerts = published.where(F.col("topic") == ALERTS_TOPIC)
+    _stored(decode.quarantine(sent_readings, sent_alerts), f"{path}/quarantine")
+    decoded = stage_decoded(sent_readings, sent_alerts, f"{path}/decoded")
+    return _stored(envelope.results_envelope(*decoded), f"{path}/results")
+
+
 def result_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one log line per published result, in folders by query; returns the lines."""
     lines = envelope.result_log_lines(envelope.results_envelope(*_staged(spark, tables_dir)))
@@ -279,3 +306,41 @@ def consumer_offset_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def consumer_commit_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps.consumer_commit_gaps(tables.consumer_offsets(spark, tables_dir))
+
+
+def consumer_delay_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.consumer_delay(tables.consumer_offsets(spark, tables_dir),
+                                  tables.reading_records(spark, tables_dir),
+                                  tables.alert_records(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- curation and incidents
+
+def curate_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write readings and alerts as one clean table; returns the stored rows."""
+    path = run_folder(spark, "clean_telemetry")
+    rows = _stored(curation.cleaned_rows(tables.reading_records(spark, tables_dir),
+                                         tables.alert_records(spark, tables_dir)), f"{path}/cleaned")
+    return _stored(curation.with_one_spelling(rows), f"{path}/table")
+
+
+def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return curation.payload_field_profile(tables.reading_records(spark, tables_dir),
+                                          tables.alert_records(spark, tables_dir))
+
+
+def red_zone_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.red_zone_episodes(_r(spark, tables_dir), _a(spark, tables_dir))
+
+
+def sensor_fault_readings(spark: SparkSession, tables_dir: str, k: float = 3.0) -> DataFrame:
+    return incidents.sensor_fault_readings(_r(spark, tables_dir), k)
+
+
+def hourly_series_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.hourly_series_filled(_r(spark, tables_dir))
+
+
+def rolling_hour_red_station_avg(spark: SparkSession, tables_dir: str, size: timedelta = timedelta(hours=1),
+                                 slide: timedelta = timedelta(minutes=10)) -> DataFrame:
+    return incidents.rolling_red_station_avg(_r(spark, tables_dir), _a(spark, tables_dir), size, slide)

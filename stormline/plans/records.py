@@ -8,6 +8,7 @@ sent again under a new offset are records of their own.
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -174,6 +175,41 @@ def records_after_commit(consumer_offsets: DataFrame, reading_records: DataFrame
         .select(*RECORD_COLUMNS).distinct()
 
 
+def consumer_delay(consumer_offsets: DataFrame, reading_records: DataFrame, alert_records: DataFrame,
+                   offset_bucket: int = 256) -> DataFrame:
+    """How long records waited until each consumer group committed past them, per topic partition.
+
+    A commit beyond all earlier ones processes the offsets between; later resets change nothing.
+    Records meet those offset ranges by small buckets of offsets, and one row per task and group
+    leaves the join.
+    """
+    part = ["topic", "partition"]
+    rows = both_topics(reading_records, alert_records).select(*part, "offset", "timestamp") \
+        .withColumn("_bucket", F.floor(F.col("offset") / F.lit(offset_bucket))) \
+        .repartition(*part, "_bucket").distinct()
+    logs = rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"), F.min("offset").alias("_low"),
+                                   F.max("offset").alias("_high"))
+    commits = consumer_offsets.select("group_id", *part, "committed_at", "committed_offset").distinct()
+    steps = running(commits, ["group_id", *part], "committed_at", ["committed_at", "committed_offset"],
+                    [Measure("_seen", "max", "committed_offset")], width=timedelta(days=1),
+                    include_current=False).join(logs, part) \
+        .select("group_id", *part, "committed_at", F.greatest("_seen", "_low").alias("_from"),
+                F.least("committed_offset", F.col("_high") + 1).alias("_to")) \
+        .where(F.col("_from") < F.col("_to"))
+    steps = steps.withColumn("_bucket", F.explode(F.sequence(
+        F.floor(F.col("_from") / F.lit(offset_bucket)), F.floor((F.col("_to") - 1) / F.lit(offset_bucket)))))
+    delay = (F.unix_micros("committed_at") - F.unix_micros("timestamp")) / F.lit(1e6)
+    processed = rows.join(steps, [*part, "_bucket"]) \
+        .where((F.col("offset") >= F.col("_from")) & (F.col("offset") < F.col("_to"))) \
+        .groupBy("group_id", *part).agg(F.count(F.lit(1)).alias("_done"), F.avg(delay).alias("avg_delay_s"),
+                                        F.max(delay).alias("max_delay_s"))
+    done = F.coalesce("_done", F.lit(0).cast("long"))
+    return commits.select("group_id", *part).distinct().join(processed, ["group_id", *part], "left") \
+        .join(logs, part, "left").select(
+            "group_id", *part, done.alias("n_processed"),
+            (F.coalesce("_n", F.lit(0).cast("long")) - done).alias("n_pending"), "avg_delay_s", "max_delay_s")
+
+
 def station_event_records(events: DataFrame, readings_topic: str = READINGS_TOPIC,
                           alerts_topic: str = ALERTS_TOPIC) -> DataFrame:
     """Producer events, each event once, as keyed JSON records routed to their topics."""

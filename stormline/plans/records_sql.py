@@ -117,3 +117,17 @@ select topic, "partition", count(*) as n_rows,
        count(distinct "offset") as n_records,
        count(*) - count(distinct "offset") as n_copies
 from rows group by topic, "partition" """
+
+CONSUMER_DELAY_SQL = _RECORDS + """
+, members as (select distinct group_id, topic, "partition" from consumer_offsets),
+waits as (
+  select m.group_id, m.topic, m."partition", r."offset",
+         (epoch_us(min(c.committed_at)) - epoch_us(r."timestamp")) / 1e6 as delay
+  from members m
+  join recs r on r.topic = m.topic and r."partition" = m."partition"
+  left join consumer_offsets c on c.group_id = m.group_id and c.topic = m.topic
+   and c."partition" = m."partition" and c.committed_offset > r."offset"
+  group by m.group_id, m.topic, m."partition", r."offset", r."timestamp")
+select group_id, topic, "partition", count(delay) as n_processed,
+       count("offset") - count(delay) as n_pending, avg(delay) as avg_delay_s, max(delay) as max_delay_s
+from members left join waits using (group_id, topic, "partition") group by all"""

@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import compare
-from stormline.plans import gaps_sql, jobs, records_sql, station_sql
+from stormline.plans import curation_sql, gaps_sql, incidents_sql, jobs, records_sql, station_sql
 from stormline.streaming import jobs as stream_jobs
 from stormline.streaming import streaming_sql
 
@@ -54,6 +54,13 @@ CASES = [
     (jobs.station_reporting_gaps, gaps_sql.STATION_REPORTING_GAPS_SQL),
     (jobs.consumer_offset_resets, gaps_sql.CONSUMER_OFFSET_RESETS_SQL),
     (jobs.consumer_commit_gaps, gaps_sql.CONSUMER_COMMIT_GAPS_SQL),
+    (jobs.consumer_delay_per_partition, records_sql.CONSUMER_DELAY_SQL),
+    (jobs.curate_telemetry, curation_sql.CLEAN_TELEMETRY_SQL),
+    (jobs.payload_field_profile, curation_sql.PAYLOAD_FIELD_PROFILE_SQL),
+    (jobs.red_zone_episodes, incidents_sql.RED_ZONE_EPISODES_SQL),
+    (jobs.sensor_fault_readings, incidents_sql.SENSOR_FAULT_READINGS_SQL),
+    (jobs.hourly_series_filled, incidents_sql.HOURLY_SERIES_FILLED_SQL),
+    (jobs.rolling_hour_red_station_avg, incidents_sql.ROLLING_RED_STATION_AVG_SQL),
     (stream_jobs.stream_readings_per_station, streaming_sql.STREAM_READINGS_PER_STATION_SQL),
     (stream_jobs.stream_extremes_per_location, streaming_sql.STREAM_EXTREMES_PER_LOCATION_SQL),
     (stream_jobs.stream_alerts_per_type, streaming_sql.STREAM_ALERTS_PER_STATION_AND_TYPE_SQL),
