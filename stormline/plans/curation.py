@@ -51,9 +51,9 @@ def with_one_spelling(rows: DataFrame) -> DataFrame:
         .withColumn("location", F.col("_best.text")).select(*rows.columns)
 
 
-def _json_type(value: Column) -> Column:
-    kind = F.schema_of_variant(value)
-    return F.when(value.isNull() | (kind == "VOID"), "null").when(kind == "STRING", "string") \
+def _json_type(kind: Column) -> Column:
+    """The JSON name of a variant's type."""
+    return F.when(kind.isNull() | (kind == "VOID"), "null").when(kind == "STRING", "string") \
         .when(kind == "BOOLEAN", "boolean").when(kind.startswith("OBJECT"), "object") \
         .when(kind.startswith("ARRAY"), "array").otherwise("number")
 
@@ -72,7 +72,8 @@ def payload_field_profile(reading_records: DataFrame, alert_records: DataFrame)
         .select("topic", "partition", "offset", F.map_entries(F.get("_values", F.lit(0))).alias("_fields"))
     names = F.transform("_fields", lambda f: f["key"])
     last = F.filter("_fields", lambda f, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), f["key"]))
-    typed = F.transform(last, lambda f: F.struct(f["key"].alias("field"), _json_type(f["value"]).alias("json_type")))
+    kinds = F.transform(last, lambda f: F.struct(f["key"].alias("field"), F.schema_of_variant(f["value"]).alias("kind")))
+    typed = F.transform(kinds, lambda f: F.struct(f["field"], _json_type(f["kind"]).alias("json_type")))
     objects = parsed.select("topic", "partition", "offset", typed.alias("_fields")).distinct()
     # An object without fields still counts as one: its row has no field.
     counts = objects.select("topic", F.inline(F.concat("_fields", F.array(F.struct(
