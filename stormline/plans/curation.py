@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from stormline.operators import decode
 from stormline.plans.records import both_topics
@@ -79,9 +79,14 @@ def payload_field_profile(reading_records: DataFrame, alert_records: DataFrame)
     counts = objects.select("topic", F.inline(F.concat("_fields", F.array(F.struct(
         F.lit(None).cast("string").alias("field"), F.lit("object").alias("json_type")))))) \
         .groupBy("topic", "field", "json_type").agg(F.count(F.lit(1)).alias("n"))
-    present = counts.where(F.col("field").isNotNull())
-    total = counts.where(F.col("field").isNull()).select("topic", F.col("n").alias("_total"))
-    missing = present.groupBy("topic", "field").agg(F.sum("n").alias("_present")).join(total, "topic") \
-        .where(F.col("_total") > F.col("_present")) \
-        .select("topic", "field", F.lit("missing").alias("json_type"), (F.col("_total") - F.col("_present")).alias("n"))
-    return present.unionByName(missing)
+    # Only counts are left here, so a topic's window holds one row per field and type.
+    by_topic, by_field = Window.partitionBy("topic"), Window.partitionBy("topic", "field")
+    counts = counts.select(
+        "*", F.max(F.when(F.col("field").isNull(), F.col("n"))).over(by_topic).alias("_total"),
+        F.sum("n").over(by_field).alias("_present"),
+        F.row_number().over(by_field.orderBy("json_type")).alias("_place")).where(F.col("field").isNotNull())
+    found = F.struct("json_type", "n")
+    missing = F.struct(F.lit("missing").alias("json_type"), (F.col("_total") - F.col("_present")).alias("n"))
+    incomplete = (F.col("_place") == 1) & (F.col("_total") > F.col("_present"))
+    return counts.select("topic", "field", F.inline(
+        F.when(incomplete, F.array(found, missing)).otherwise(F.array(found))))
