@@ -1,10 +1,12 @@
 """Find documents that hold benchmark passages, by latent semantic retrieval.
 
 Benchmark items are cut into passages. TF-IDF weights, with document frequencies
-from the whole corpus, turn each passage into a sparse row; a randomised SVD over
-the distributed rows gives a small space that keeps what tells them apart. Every
-stretch of every document is projected into that space; stretches near a passage
-by cosine are candidates. A candidate counts when the longest common subsequence
+from the whole corpus, turn each passage into a sparse row. Passages are taken in
+groups, and an SVD gives each group a small space with a direction for every passage,
+so none is lost however many there are. In one scan, every stretch of every document
+is projected into all the spaces; stretches near a passage by cosine are candidates,
+and so are those that hold half its weight, whatever stands around it. A candidate
+counts when the longest common subsequence
 of words covers nearly all of the passage, or, for a paraphrase, a good part of it
 together with most of the passage's closing words, where an item's answer stands.
 
@@ -18,6 +20,8 @@ each reported. Case and ASCII punctuation don't matter.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -30,10 +34,10 @@ ITEMS = 5000  # benchmark items searched for in one scan of the corpus
 PASSAGE = 64  # words of a passage, and of a stretch of a document
 STRIDE = 16
 MIN_WORDS = 8
-RANK = 128
+RANK = 128  # passages of one latent space, so that it has a direction for each
 NEAR = 0.4
+HELD = 0.49  # of two neighbouring stretches that a copy lies in, one has half its weight
 COPIED, PARAPHRASED, ANSWERED = 0.8, 0.5, 0.6
-_FEATURES = 1024  # features summed together in one row
 
 
 def common_subsequence(left: list[int], right: list[int]) -> int:
@@ -93,83 +97,85 @@ def word_rarity(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return rarity
 
 
-def latent_space(passages: DataFrame, rarity: np.ndarray, rank: int = RANK, rounds: int = 3) -> np.ndarray:
-    """Leading right singular space of the TF-IDF rows, features by ``rank``, orthonormal columns.
+def latent_spaces(passages: DataFrame, rarity: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Passage numbers, words and right singular vectors (words by rank) of each group's TF-IDF rows.
 
-    ``passages`` has one array column ``features``. Starting from random directions,
-    each round multiplies by the matrix and its transpose, partition by partition;
-    the partial products are added up in blocks of features.
+    ``passages`` has the columns ``group``, ``passage`` and the array ``features``. Rows have
+    length 1, so a long passage counts no more than a short one, and every direction is kept.
     """
-    rank = min(rank, len(rarity))
-    basis = np.linalg.qr(np.random.default_rng(3).normal(size=(len(rarity), rank)))[0]
-
-    def multiplier(basis: np.ndarray):
-        def multiply(batches):
-            product = np.zeros_like(basis)
-            for batch in batches:
-                for features in batch.column("features").to_pylist():
-                    weights = rarity[features][:, None]
-                    np.add.at(product, features, weights * (weights * basis[features]).sum(axis=0))
-            for block in range(0, len(product), _FEATURES):
-                yield pa.RecordBatch.from_pydict({"block": [block], "sums": [product[block:block + _FEATURES].tobytes()]})
-        return multiply
-
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        sums = np.sum([np.frombuffer(x) for x in rows["sums"]], axis=0)
-        return pd.DataFrame({"block": rows["block"].iloc[:1], "sums": [sums.tobytes()]})
-
-    for _ in range(rounds):
-        rows = passages.mapInArrow(multiplier(basis), "block long, sums binary").groupBy("block") \
-            .applyInPandas(add, "block long, sums binary").orderBy("block").collect()
-        product = np.concatenate([np.frombuffer(r["sums"]).reshape(-1, rank) for r in rows])
-        basis = np.linalg.qr(product)[0]
-    return basis
+    def decompose(rows: pd.DataFrame) -> pd.DataFrame:
+        words, places = np.unique(np.concatenate(rows["features"].tolist()), return_inverse=True)
+        matrix = np.zeros((len(rows), len(words)))
+        np.add.at(matrix, (np.repeat(np.arange(len(rows)), rows["features"].map(len)), places), rarity[words[places]])
+        matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
+        basis = np.linalg.svd(matrix, full_matrices=False)[2].T
+        return pd.DataFrame({"passages": [rows["passage"].tolist()], "words": [words.tolist()],
+                             "basis": [basis.astype(np.float32).tobytes()]})
+
+    spaces = passages.groupBy("group").applyInPandas(decompose, "passages array<int>, words array<int>, basis binary")
+    return [(np.array(r["passages"]), np.array(r["words"]), np.frombuffer(r["basis"], np.float32).reshape(len(r["words"]), -1))
+            for r in spaces.collect()]
+
+
+def _stretch_sums(values: np.ndarray, block: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Sum of the words' values over each stretch; ``block`` has each word's block, ``owner`` each block's text."""
+    sums = np.zeros((len(owner), *values.shape[1:]), np.float32)
+    if len(block):
+        edge = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
+        sums[block[edge]] = np.add.reduceat(values, edge, axis=0)
+    total = sums.copy()
+    for shift in range(1, min(PASSAGE // STRIDE, len(owner))):
+        same = np.flatnonzero(owner[shift:] == owner[:-shift])
+        total[same] += sums[same + shift]
+    return total
 
 
 class PassageIndex:
-    """Passages in the latent space, ready to search documents for."""
+    """Passages in their latent spaces, ready to search documents for."""
 
     def __init__(self, owners: list[int], passages: list[np.ndarray], vocabulary: np.ndarray,
-                 rarity: np.ndarray, basis: np.ndarray):
+                 rarity: np.ndarray, spaces: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
         self.owners, self.passages, self.vocabulary = owners, [p.tolist() for p in passages], vocabulary
-        self.rows = (rarity[:, None] * basis).astype(np.float32)
+        self.counts = [Counter(p) for p in self.passages]
         self.weights = (rarity ** 2).astype(np.float32)
-        latent = np.stack([self.rows[np.searchsorted(vocabulary, p)].sum(axis=0) for p in passages])
-        self.latent = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        self.groups = []
+        for numbers, words, basis in spaces:
+            rows = rarity[words].astype(np.float32)[:, None] * basis
+            latent = np.stack([rows[np.searchsorted(words, np.searchsorted(vocabulary, passages[n]))].sum(axis=0)
+                               for n in numbers])
+            length = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
+            self.groups.append((numbers, words, rows, latent / length[:, None], length))
 
     def candidates(self, hashes: np.ndarray, first: np.ndarray):
-        """(start word, text, passage, cosine) of all stretches near a passage."""
+        """(start word, text, passage) of all stretches near a passage or holding much of it."""
         blocks = -(-np.diff(first) // STRIDE)
         owner = np.repeat(np.arange(len(blocks)), blocks)
         offset = np.cumsum(blocks) - blocks
         found, features = _known(hashes, self.vocabulary)
         text = np.searchsorted(first, found, side="right") - 1
         block = offset[text] + (found - first[text]) // STRIDE
-        sums, weights = np.zeros((len(owner), self.rows.shape[1]), np.float32), np.zeros(len(owner), np.float32)
-        if len(found):
-            edge = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
-            sums[block[edge]] = np.add.reduceat(self.rows[features], edge, axis=0)
-            weights[block[edge]] = np.add.reduceat(self.weights[features], edge)
-        stretch, weight = sums.copy(), weights.copy()
-        for shift in range(1, PASSAGE // STRIDE):
-            if shift < len(owner):
-                same = owner[shift:] == owner[:-shift]
-                stretch[:-shift] += sums[shift:] * same[:, None]
-                weight[:-shift] += weights[shift:] * same
-        stretch /= np.sqrt(np.maximum(weight, 1e-9))[:, None]
-        for tile in range(0, len(self.latent), 1024):
-            near = stretch @ self.latent[tile:tile + 1024].T
-            for place, passage in zip(*np.nonzero(near >= NEAR)):
+        near = NEAR * np.sqrt(_stretch_sums(self.weights[features], block, owner))
+        for numbers, words, rows, latent, length in self.groups:
+            places = np.full(len(self.vocabulary), -1)
+            places[words] = np.arange(len(words))
+            places = places[features]
+            shared = places >= 0
+            along = _stretch_sums(rows[places[shared]], block[shared], owner) @ latent.T
+            for place, column in np.argwhere((along > 0) & (along >= np.minimum(near[:, None], HELD * length))).tolist():
                 start = first[owner[place]] + (place - offset[owner[place]]) * STRIDE
-                yield int(start), int(owner[place]), tile + int(passage), float(near[place, passage])
+                yield int(start), int(owner[place]), int(numbers[column])
 
     def matches(self, hashes: np.ndarray, first: np.ndarray) -> dict[tuple[int, int], tuple[float, int]]:
         """For each (text, item) that holds a passage: the share of it in common, and the stretch's first word."""
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for start, text, number, _ in self.candidates(hashes, first):
+        for start, text, number in self.candidates(hashes, first):
             words, key = self.passages[number], (text, self.owners[number])
             low, high = max(first[text], start - STRIDE), min(first[text + 1], start + PASSAGE + STRIDE)
             seen = hashes[low:high].tolist()
+            # Words that the stretch lacks can't be in common, in whatever order the others stand.
+            counts = self.counts[number]
+            if len(words) - sum(map(counts.__getitem__, counts.keys() - seen)) < PARAPHRASED * len(words):
+                continue
             share = common_subsequence(words, seen) / len(words)
             closing = words[-max(3, len(words) // 4):]
             answered = common_subsequence(closing, seen) >= ANSWERED * len(closing)
@@ -195,9 +201,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
             continue
         vocabulary = np.unique(np.concatenate(passages))
         rarity = word_rarity(texts, vocabulary)
-        features = spark.createDataFrame([(np.searchsorted(vocabulary, p).tolist(),) for p in passages],
-                                         "features array<int>")
-        index = PassageIndex(owners, passages, vocabulary, rarity, latent_space(features, rarity))
+        groups = -(-len(passages) // RANK)
+        features = spark.createDataFrame([(n % groups, n, np.searchsorted(vocabulary, p).tolist())
+                                          for n, p in enumerate(passages)], "group int, passage int, features array<int>")
+        index = PassageIndex(owners, passages, vocabulary, rarity, latent_spaces(features, rarity))
         found = found.unionAll(texts.mapInArrow(_searcher(index, id_column, item_column), result))
     return found
 

@@ -134,6 +134,22 @@ def test_leaks_copied_and_paraphrased(spark):
     assert common_subsequence([1, 2, 3, 4, 2], [2, 9, 4, 3, 2]) == 3
 
 
+def test_every_copy_of_many_items_is_found(spark):
+    draw = random.Random(5)
+    words = [f"t{i}" for i in range(4000)]
+    often = [1 / (i + 10) for i in range(4000)]
+    items = [(i, " ".join(draw.choices(words, often, k=15 + i % 46))) for i in range(300)]
+    items += [(i, " ".join(draw.choices(words, k=8))) for i in range(300, 320)]
+    texts = []
+    for i, item in items:  # made-up documents, one copy in each
+        body = draw.choices(words, k=200)
+        body.insert(draw.randint(0, 200), item)
+        texts.append((i, " ".join(body)))
+    found = find_leaks(spark.createDataFrame(texts, "doc_id long, text string").repartition(4),
+                       spark.createDataFrame(items, "item_id long, text string"))
+    assert {(i, i) for i, _ in items} <= {(r["doc_id"], r["item_id"]) for r in found.where("overlap = 1").collect()}
+
+
 def test_site_lines(spark, scratch):
     rows = [(i, "h", f"menu\nbody {i}\nbody {i}\n \nshared" if i < 3 else f"menu\nown {i}") for i in range(10)]
     rows += [(20, "small", "menu"), (21, None, None), (22, "other", "")]
