@@ -6,8 +6,10 @@ probability r - floor(r). The cube method makes those draws: it moves the
 fractional probabilities of three documents at a time along the direction that
 changes neither the number of documents nor the number of words taken, until one
 of them is 0 or 1. Sources are cut into blocks of bounded size; each block leaves
-at most two open documents, which form the blocks of the next level. The last two
-of a source are rounded to whichever outcome comes nearest to its target.
+at most two open documents, which form the blocks of the next level together with a
+few settled ones of every size. Where a source has one block, its last two open
+documents are rounded to whichever outcome comes nearest to its target; the settled
+ones may change for that.
 
 Defined cases: null sources form one source, last in order. Null texts have size
 0; they are drawn like others and add nothing. Repeated rows are drawn each. An
@@ -26,8 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 4096
+HANDED_ON = 66  # rows at most that a block leaves to the next level: two open ones, and 32 sizes taken and not
 WORD = "[^\\x20\\x09-\\x0D]+"
 _DRAWN = "id long, source_no int, size long, source_size long, target double, whole long, chance double"
+_SETTLED = f"{_DRAWN}, later boolean"
 
 
 def source_targets(sizes: Sequence[int], weights: Sequence[float], share: float = 1.5,
@@ -75,7 +79,8 @@ def land(sizes: list[int], chances: list[float], steps: int = 5) -> list[float]:
     """Round the open chances to the outcome nearest to the expected size.
 
     Two documents alone can miss it by half their size. A few settled ones, taken and
-    not, of half that size, a quarter and so on may change too to land nearer.
+    not, of half that size, a quarter and so on may change too to land nearer. What is
+    still missing or too much is made up by others, the longest that fit first.
     """
     left = [i for i, chance in enumerate(chances) if 0 < chance < 1]
     if not left:
@@ -95,17 +100,31 @@ def land(sizes: list[int], chances: list[float], steps: int = 5) -> list[float]:
     settled = list(chances)
     for i, taken in zip(left, min(product((0, 1), repeat=len(left)), key=miss)):
         settled[i] = float(taken)
+    gap = wanted - sum(sizes[i] * settled[i] for i in left)
+    for i in sorted(set(range(len(sizes))) - set(left), key=lambda i: (-sizes[i], i)):
+        if 0 < sizes[i] <= abs(gap) and settled[i] == (gap < 0):
+            settled[i] = 1 - settled[i]
+            gap -= math.copysign(sizes[i], gap)
     return settled
 
 
-def _settler(depth: int, last: bool):
-    """Function that settles the chances of one block, all of them on the last level."""
+def handed_on(sizes: list[int], chances: list[float]) -> list[bool]:
+    """Which documents go on to the next level: open ones, and a taken and an untaken one of each power of two in size."""
+    spare = {(chance, size.bit_length()): i for i, (size, chance) in enumerate(zip(sizes, chances)) if chance in (0, 1)}
+    kept = set(spare.values())
+    return [0 < chance < 1 or i in kept for i, chance in enumerate(chances)]
+
+
+def _settler(depth: int):
+    """Function that settles the chances of one block, all of them if it is its source's only one."""
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["id", "size"], kind="stable")
         sizes, chances = rows["size"].tolist(), rows["chance"].tolist()
         chances = fly(sizes, chances, f"{depth}/{rows['source_no'].iloc[0]}/{rows['block'].iloc[0]}")
+        last = rows["blocks"].iloc[0] == 1
         rows["chance"] = land(sizes, chances) if last else chances
-        return rows.drop(columns=["block"])
+        rows["later"] = False if last else handed_on(sizes, chances)
+        return rows.drop(columns=["blocks", "block"])
 
     return settle
 
@@ -139,20 +158,19 @@ def draw_copies(docs: DataFrame, folder: str, weights: Sequence[float] = (3, 1,
     done, depth = [], 0
     counts = {i: r["rows"] for i, r in enumerate(sources)}
     while True:
-        # Blocks of a source grow with its rows; every level leaves two of a block's at most.
+        # Blocks of a source grow with its rows; a source with one block is settled on this level.
         blocks = {i: -(-rows // BLOCK) for i, rows in counts.items()}
-        last = max(blocks.values(), default=1) <= 1
         per_source = spark.createDataFrame(list(blocks.items()) or [(0, 1)], "no int, blocks int")
         cut = level.join(per_source, F.col("source_no") == F.col("no")) \
             .withColumn("block", F.pmod(F.xxhash64("id", F.lit(depth)), F.col("blocks")))
-        cut.drop("no", "blocks").groupBy("source_no", "block").applyInPandas(_settler(depth, last), _DRAWN) \
+        cut.drop("no").groupBy("source_no", "block").applyInPandas(_settler(depth), _SETTLED) \
             .write.parquet(f"{folder}/level-{depth}")
-        settled = spark.read.schema(_DRAWN).parquet(f"{folder}/level-{depth}")
-        done.append(settled.where("chance = 0 or chance = 1"))
-        if last:
+        settled = spark.read.schema(_SETTLED).parquet(f"{folder}/level-{depth}")
+        done.append(settled.where("not later"))
+        counts = {i: HANDED_ON * n for i, n in blocks.items() if n > 1}
+        if not counts:
             break
-        level, depth = settled.where("chance > 0 and chance < 1"), depth + 1
-        counts = {i: 2 * n for i, n in blocks.items()}
+        level, depth = settled.where("later").drop("later"), depth + 1
     drawn = done[0]
     for more in done[1:]:
         drawn = drawn.unionAll(more)

@@ -191,6 +191,17 @@ def test_mix_meets_targets_and_repeats(spark, scratch):
     assert draw_copies(docs.limit(0), f"{scratch}/4").count() == 0
 
 
+def test_long_documents_do_not_move_a_source_off_its_target(spark, scratch):
+    draw = random.Random(4)
+    sizes = [("large", min(20000, int(20 * draw.paretovariate(1)))) for _ in range(6000)]
+    sizes += [("small", draw.randint(1, 60)) for _ in range(300)] + [("small", 5000)]
+    docs = spark.createDataFrame([(i, "w " * size, source) for i, (source, size) in enumerate(sizes)],
+                                 "doc_id long, text string, source string")
+    missed = draw_copies(docs, f"{scratch}/run", weights=(75, 1)).groupBy("source_size") \
+        .agg(F.abs(F.sum(F.col("size") * F.col("copies")) - F.first("target")).alias("words")).collect()
+    assert len(missed) == 2 and max(r["words"] for r in missed) < 60, missed
+
+
 def test_language_of_held_out_texts(spark):
     docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
