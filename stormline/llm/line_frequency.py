@@ -8,8 +8,8 @@ That array is small for any number of pages: at most (mean lines per page) / rat
 lines can exceed the ratio.
 
 Defined cases: a page without a host forms the host null with its like. Null or
-empty pages have no lines. A line repeated within a page counts once. Hosts with
-fewer than ``min_pages`` pages keep all lines, as a share says little there.
+empty pages have no lines. A line repeated within a page counts once. A line that
+only one page of its host holds stays, whatever its share, so single pages keep all.
 """
 
 from __future__ import annotations
@@ -35,9 +35,8 @@ def page_host(url: Column) -> Column:
     return F.lower(F.try_parse_url(url, F.lit("HOST")))
 
 
-def drop_site_boilerplate(pages: DataFrame, folder: str, ratio: float = 0.3, min_pages: int = 5,
-                          id_column: str = "page_id", host_column: str = "host",
-                          text_column: str = "text") -> DataFrame:
+def drop_site_boilerplate(pages: DataFrame, folder: str, ratio: float = 0.3, id_column: str = "page_id",
+                          host_column: str = "host", text_column: str = "text") -> DataFrame:
     """Each page's id, host, remaining ``text``, ``n_lines`` and ``n_dropped``.
 
     ``folder`` is a new one in shared storage; the pages' lines are kept there, so
@@ -48,7 +47,7 @@ def drop_site_boilerplate(pages: DataFrame, folder: str, ratio: float = 0.3, min
     pages.select(F.col(id_column).alias("id"), F.col(host_column).alias("host"),
                  F.filter(trimmed, lambda line: line != "").alias("lines")).write.parquet(f"{folder}/lines")
     lines = pages.sparkSession.read.parquet(f"{folder}/lines")
-    per_host = lines.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    per_host = lines.groupBy("host").agg(F.count("*").alias("pages")).where("pages > 1")
     counts = lines.select("host", F.explode(F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))).alias("line")) \
         .groupBy("host", "line").agg(F.count("*").alias("holding")).where("holding > 1")
     common = counts.join(per_host.withColumnRenamed("host", "site"), F.col("host").eqNullSafe(F.col("site"))) \

@@ -153,11 +153,13 @@ def test_every_copy_of_many_items_is_found(spark):
 def test_site_lines(spark, scratch):
     rows = [(i, "h", f"menu\nbody {i}\nbody {i}\n \nshared" if i < 3 else f"menu\nown {i}") for i in range(10)]
     rows += [(20, "small", "menu"), (21, None, None), (22, "other", "")]
+    rows += [(30 + i, "pair", f"menu\nown {i}") for i in range(2)] + [(40 + i, "four", f"own {i}\nfooter") for i in range(4)]
     pages = spark.createDataFrame(rows, "page_id long, host string, text string")
     found = {r["page_id"]: (r["text"], r["n_dropped"]) for r in
              line_frequency.drop_site_boilerplate(pages, scratch, ratio=0.3).collect()}
     assert found[0] == ("body 0\nbody 0\nshared", 1) and found[5] == ("own 5", 1)
-    assert found[20] == ("menu", 0) and found[21] == ("", 0) and found[22] == ("", 0) and len(found) == 13
+    assert found[20] == ("menu", 0) and found[21] == ("", 0) and found[22] == ("", 0) and len(found) == 19
+    assert found[30] == ("own 0", 1) and found[43] == ("own 3", 1)
 
 
 def test_shards_are_even_and_gapless(spark, docs, rows, scratch):
