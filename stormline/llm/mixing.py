@@ -12,8 +12,8 @@ documents are rounded to whichever outcome comes nearest to its target; the sett
 ones may change for that.
 
 Defined cases: null sources form one source, last in order. Null texts have size
-0; they are drawn like others and add nothing. Repeated rows are drawn each. An
-empty table gives an empty result. The same input gives the same draws.
+0; they are drawn like others and add nothing. Repeated rows are drawn each, and so
+are rows without an id and different texts under one id. An empty table gives an empty result. The same input gives the same draws.
 """
 
 from __future__ import annotations
@@ -23,14 +23,14 @@ import random
 from collections.abc import Sequence
 from itertools import product
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 4096
 HANDED_ON = 66  # rows at most that a block leaves to the next level: two open ones, and 32 sizes taken and not
 WORD = "[^\\x20\\x09-\\x0D]+"
-_DRAWN = "id long, source_no int, size long, source_size long, target double, whole long, chance double"
+_DRAWN = "id long, digest long, source_no int, size long, source_size long, target double, whole long, chance double"
 _SETTLED = f"{_DRAWN}, later boolean"
 
 
@@ -117,32 +117,45 @@ def handed_on(sizes: list[int], chances: list[float]) -> list[bool]:
 
 def _settler(depth: int):
     """Function that settles the chances of one block, all of them if it is its source's only one."""
-    def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["id", "size"], kind="stable")
-        sizes, chances = rows["size"].tolist(), rows["chance"].tolist()
-        chances = fly(sizes, chances, f"{depth}/{rows['source_no'].iloc[0]}/{rows['block'].iloc[0]}")
-        last = rows["blocks"].iloc[0] == 1
-        rows["chance"] = land(sizes, chances) if last else chances
-        rows["later"] = False if last else handed_on(sizes, chances)
-        return rows.drop(columns=["blocks", "block"])
+    def settle(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("id", "ascending"), ("digest", "ascending"), ("size", "ascending")])
+        sizes, chances = rows["size"].to_pylist(), rows["chance"].to_pylist()
+        chances = fly(sizes, chances, f"{depth}/{rows['source_no'][0]}/{rows['block'][0]}")
+        last = rows["blocks"][0].as_py() == 1
+        later = [False] * len(sizes) if last else handed_on(sizes, chances)
+        settled = pa.array(land(sizes, chances) if last else chances, pa.float64())
+        return rows.drop_columns(["blocks", "block", "chance"]).append_column("chance", settled) \
+            .append_column("later", pa.array(later, pa.bool_()))
 
     return settle
 
 
-def draw_copies(docs: DataFrame, folder: str, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
-                most: float = 2.0, id_column: str = "doc_id", text_column: str = "text",
-                source_column: str = "source") -> DataFrame:
+def _digest(id_column: str, text_column: str, source_column: str) -> Column:
+    """Hash that tells rows of one id, or of none, apart by text and source; never null."""
+    return F.xxhash64(F.col(id_column).isNull(), F.col(source_column).isNull(),
+                      F.col(source_column).cast("string"), F.col(text_column).cast("string"))
+
+
+def draw_copies(docs: DataFrame, folder: str, id_column: str = "doc_id", **options) -> DataFrame:
     """How often the mix takes each row: ``id_column``, size, source_size, target, copies.
 
     ``weights`` repeat over the sources in code point order. ``folder`` is a new
     one in shared storage for the narrow tables between levels. Only one row per
     source reaches the driver.
     """
+    return _draws(docs, folder, id_column=id_column, **options) \
+        .select(F.col("id").alias(id_column), "size", "source_size", "target", "copies")
+
+
+def _draws(docs: DataFrame, folder: str, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
+           most: float = 2.0, id_column: str = "doc_id", text_column: str = "text",
+           source_column: str = "source") -> DataFrame:
     spark = docs.sparkSession
-    docs.select(F.col(id_column).cast("long").alias("id"), F.col(source_column).cast("string").alias("source"),
+    docs.select(F.col(id_column).cast("long").alias("id"),
+                _digest(id_column, text_column, source_column).alias("digest"), F.col(source_column).cast("string").alias("source"),
                 F.coalesce(F.regexp_count(F.col(text_column).cast("string"), F.lit(WORD)), F.lit(0))
                 .cast("long").alias("size")).write.parquet(f"{folder}/sizes")
-    sized = spark.read.schema("id long, source string, size long").parquet(f"{folder}/sizes")
+    sized = spark.read.schema("id long, digest long, source string, size long").parquet(f"{folder}/sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
     sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     targets = source_targets([r["size"] for r in sources],
@@ -154,7 +167,7 @@ def draw_copies(docs: DataFrame, folder: str, weights: Sequence[float] = (3, 1,
     known = spark.createDataFrame(plan, "name string, source_no int, source_size long, target double, "
                                         "whole long, chance double")
     level = sized.join(known, F.col("source").eqNullSafe(F.col("name"))) \
-        .select("id", "source_no", "size", "source_size", "target", "whole", "chance")
+        .select("id", "digest", "source_no", "size", "source_size", "target", "whole", "chance")
     done, depth = [], 0
     counts = {i: r["rows"] for i, r in enumerate(sources)}
     while True:
@@ -162,8 +175,8 @@ def draw_copies(docs: DataFrame, folder: str, weights: Sequence[float] = (3, 1,
         blocks = {i: -(-rows // BLOCK) for i, rows in counts.items()}
         per_source = spark.createDataFrame(list(blocks.items()) or [(0, 1)], "no int, blocks int")
         cut = level.join(per_source, F.col("source_no") == F.col("no")) \
-            .withColumn("block", F.pmod(F.xxhash64("id", F.lit(depth)), F.col("blocks")))
-        cut.drop("no").groupBy("source_no", "block").applyInPandas(_settler(depth), _SETTLED) \
+            .withColumn("block", F.pmod(F.xxhash64("id", "digest", F.lit(depth)), F.col("blocks")))
+        cut.drop("no").groupBy("source_no", "block").applyInArrow(_settler(depth), _SETTLED) \
             .write.parquet(f"{folder}/level-{depth}")
         settled = spark.read.schema(_SETTLED).parquet(f"{folder}/level-{depth}")
         done.append(settled.where("not later"))
@@ -174,14 +187,18 @@ def draw_copies(docs: DataFrame, folder: str, weights: Sequence[float] = (3, 1,
     drawn = done[0]
     for more in done[1:]:
         drawn = drawn.unionAll(more)
-    return drawn.select(F.col("id").alias(id_column), "size", "source_size", "target",
+    return drawn.select("id", "digest", "size", "source_size", "target",
                         (F.col("whole") + F.col("chance").cast("long")).alias("copies"))
 
 
-def mix_documents(docs: DataFrame, folder: str, id_column: str = "doc_id", **options) -> DataFrame:
-    """The documents as often as the mix takes them; rows of one id count as one document."""
-    copies = draw_copies(docs, folder, id_column=id_column, **options).groupBy(id_column) \
+def mix_documents(docs: DataFrame, folder: str, id_column: str = "doc_id", text_column: str = "text",
+                  source_column: str = "source", **options) -> DataFrame:
+    """The documents as often as the mix takes them; rows of one id, text and source count as one document."""
+    columns = {"id_column": id_column, "text_column": text_column, "source_column": source_column}
+    copies = _draws(docs, folder, **columns, **options) \
+        .groupBy(F.coalesce("id", F.lit(0)).alias("_id"), F.col("digest").alias("_digest")) \
         .agg(F.sum("copies").cast("int").alias("_copies")).where("_copies > 0")
-    return docs.dropDuplicates([id_column]).join(copies, id_column) \
+    return docs.withColumn("_id", F.coalesce(F.col(id_column).cast("long"), F.lit(0))) \
+        .withColumn("_digest", _digest(**columns)).dropDuplicates(["_id", "_digest"]).join(copies, ["_id", "_digest"]) \
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))) \
         .select(*[F.col(f"`{c}`") for c in docs.columns])

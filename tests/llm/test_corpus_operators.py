@@ -204,6 +204,13 @@ def test_long_documents_do_not_move_a_source_off_its_target(spark, scratch):
     assert len(missed) == 2 and max(r["words"] for r in missed) < 60, missed
 
 
+def test_mix_keeps_rows_without_an_id_and_all_texts_of_one(spark, scratch):
+    rows = [(None, "a b", "s"), (None, "c", "s"), (None, None, "s"), (2**60 + 1, "d e", "s"), (2**60 + 1, "f", "s"),
+            (0, "a b", "s"), (7, "g", "s"), (7, "g", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert Counter(map(tuple, mix_documents(docs, f"{scratch}/run", share=1.0).collect())) == Counter(rows)
+
+
 def test_language_of_held_out_texts(spark):
     docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
