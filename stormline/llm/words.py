@@ -99,6 +99,20 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet = WORD
     return _segment_hashes(data, starts, alphabet), np.searchsorted(starts, offsets)
 
 
+def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts as Arrow binaries, and the index of each text's first word (texts + 1 values)."""
+    black = ~IS_WHITE[data]
+    begins = black.copy()
+    begins[1:] &= ~black[:-1]
+    edges = offsets[:-1][offsets[:-1] < len(data)]
+    begins[edges] = black[edges]
+    starts = np.flatnonzero(begins)
+    bounds = np.append(np.cumsum(black)[starts] - 1, black.sum()).astype(np.int64)
+    words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [
+        None, pa.py_buffer(bounds), pa.py_buffer(data[black])])
+    return words, np.searchsorted(starts, offsets)
+
+
 def piece_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Hashes of the byte runs that begin at ``starts`` and together cover ``data``."""
     return _segment_hashes(data, starts, _ALL)
