@@ -6,8 +6,8 @@ coordinate k reads the second permutation shifted by k places, so two permutatio
 make all coordinates. Documents that agree on one band of coordinates are
 candidates, and every link is confirmed on the full sets.
 
-Candidates of large groups stay linear in the group: documents with equal sets are
-first folded into one; each bucket is then compared with its hub, the member that
+Candidates of large groups stay linear in the group: documents with equal sets, told by
+a cryptographic digest of the whole set, are first folded into one; each bucket is then compared with its hub, the member that
 shares most buckets with others; only buckets that still hold several components
 go through a pairwise look at signatures, in parts of bounded size. Likely links are
 confirmed there too, and one leaves for each two components it joins.
@@ -19,6 +19,7 @@ than a shingle count as one shingle. Rows of one id count as one document.
 from __future__ import annotations
 
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -79,9 +80,9 @@ def _sign(batches, size: int):
         keys = np.zeros((len(sets), BANDS), np.uint64)
         for place in range(BAND_ROWS):
             keys = mix(keys + signs[:, place::BAND_ROWS] + np.arange(BANDS, dtype=np.uint64))
-        whole = np.array([mix(mix(s).sum(keepdims=True))[0] for s in sets], np.uint64)
+        whole = [blake2b(shingles.tobytes(), digest_size=16).digest() for shingles in sets]
         yield pa.RecordBatch.from_arrays(
-            [part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole.view(np.int64)),
+            [part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole, pa.binary()),
              pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * BANDS),
                                       pa.array(keys.ravel().view(np.int64))),
              pa.array([row.tobytes() for row in signs], pa.binary())],
@@ -181,7 +182,7 @@ def near_duplicates(docs: DataFrame, folder: str, shingle_words: int = 5, percen
         return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
     signed = stored(texts.mapInArrow(lambda batches: _sign(batches, shingle_words),
-                                     "id long, n_shingles long, whole long, bands array<long>, signs binary"),
+                                     "id long, n_shingles long, whole binary, bands array<long>, signs binary"),
                     "signatures")
     filled = signed.where("n_shingles > 0")
     equal = stored(filled.groupBy("whole", "n_shingles").agg(F.min("id").alias("first")), "sets")

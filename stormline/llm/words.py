@@ -1,8 +1,9 @@
 """Word hashes of whole Arrow text columns, computed in numpy without Python strings.
 
 A word is a run of bytes other than space and tab to carriage return
-(``[^\\x20\\x09-\\x0D]+``). Its 64-bit hash is a polynomial over its bytes, so one
-pass over the column's own buffer hashes every word of every text. Null texts
+(``[^\\x20\\x09-\\x0D]+``). Its 64-bit hash scrambles each byte together with its place
+in the word and adds the results up, so one pass over the column's own buffer hashes
+every word of every text. Null texts
 have no words. Texts are taken whole; callers bound memory by cutting batches
 between rows with :func:`text_chunks`.
 """
@@ -17,10 +18,8 @@ import pyarrow as pa
 WHITE = np.array([0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 CHUNK_BYTES = 1 << 19
 
-_STEP = 0x9E3779B97F4A7C15
-_STEP_BACK = pow(_STEP, -1, 1 << 64)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 _JOIN = np.uint64(0xD6E8FEB86659FD93)
-_powers = {1: np.ones(1, np.uint64), -1: np.ones(1, np.uint64)}
 
 
 class Alphabet:
@@ -43,15 +42,6 @@ _ALL = Alphabet(np.zeros(0, np.int64))
 IS_WHITE = WORDS.parts
 
 
-def _power(direction: int, size: int) -> np.ndarray:
-    """Powers 0 .. size - 1 of the polynomial's step, or of its inverse, modulo 2**64."""
-    if len(_powers[direction]) < size:
-        steps = np.full(size, _STEP if direction > 0 else _STEP_BACK, np.uint64)
-        steps[0] = 1
-        _powers[direction] = np.cumprod(steps)
-    return _powers[direction][:size]
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that all their bits depend on all input bits."""
     values = (values ^ (values >> np.uint64(32))) * _JOIN
@@ -84,8 +74,12 @@ def text_chunks(batches, column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.R
 def _segment_hashes(data, starts, alphabet: Alphabet) -> np.ndarray:
     if not len(starts):
         return np.zeros(0, np.uint64)
-    sums = np.add.reduceat(alphabet.values[data] * _power(1, len(data)), starts)
-    return mix(sums * _power(-1, len(data))[starts])
+    data = data[starts[0]:]
+    starts = starts - starts[0]
+    place = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
+    scrambled = mix(alphabet.values[data] + place.astype(np.uint64) * _STEP)
+    scrambled[alphabet.parts[data]] = 0
+    return mix(np.add.reduceat(scrambled, starts))
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet = WORDS):

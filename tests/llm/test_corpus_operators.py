@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stormline.llm import language_id, line_frequency
-from stormline.llm.backoff_lm import BACKOFF, MIN_COUNT, backoff_scores
+from stormline.llm import backoff_lm, language_id, line_frequency
+from stormline.llm.backoff_lm import BACKOFF, backoff_scores
 from stormline.llm.decontaminate import common_subsequence, find_leaks
 from stormline.llm.mixing import draw_copies, mix_documents, source_targets
 from stormline.llm.pieces import default_tokenizer
@@ -63,6 +63,17 @@ def test_tokens_equal_the_library(spark, docs, rows, tmp_path_factory):
             assert file.ids(int(file.starts[number + 1]) - 1, int(file.starts[number + 1])).tolist() == [2]
 
 
+def test_long_words_of_one_letter_are_told_apart(spark, tmp_path_factory):
+    library = Tokenizer.from_file(default_tokenizer())
+    texts = [letter * size for size in (64, 1024, 4096) for letter in "abcdefghijkl"]  # made up
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    ids = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [r["n_tokens"] for r in count_tokens(docs).orderBy("doc_id").collect()] == list(map(len, ids))
+    manifest = write_tokens(docs, f"file://{tmp_path_factory.mktemp('letters')}/run", end_id=2)
+    checks = [zlib.crc32(b"".join(n.to_bytes(4, "little") for n in [*x, 2])) for x in ids]
+    assert [r["ids_crc32"] for r in stored_documents(manifest).orderBy("doc_id").collect()] == checks
+
+
 def _longest_repeats(words):
     best = [0] * len(words)
     for i in range(len(words)):
@@ -92,23 +103,25 @@ def test_quality_rules_equal_plain_counts(docs, rows):
         assert row["base_failed"] == (len(words) < 20 or 100 * covered(8) > 30 * len(words))
 
 
-def test_backoff_scores_equal_plain_counts(docs, rows, scratch):
+@pytest.mark.parametrize("order, least", [(3, 2), (4, 3), (1, 2), (2, 1)])
+def test_backoff_scores_equal_plain_counts(docs, rows, scratch, monkeypatch, order, least):
+    monkeypatch.setattr(backoff_lm, "BLOCK_BYTES", 4000)
     texts = [WORD.findall("".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in r[1] or "")) for r in rows]
-    counts = Counter(tuple(t[i:i + n]) for t in texts for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    counts = Counter(tuple(t[i:i + n]) for t in texts for n in range(1, order + 1) for i in range(len(t) - n + 1))
     total = sum(map(len, texts))
 
     def score(words, size):
         if size == 1:
             return math.log10(counts[words[-1:]] / total)
-        if counts[words[-size:]] >= MIN_COUNT:
+        if counts[words[-size:]] >= least:
             return math.log10(counts[words[-size:]] / counts[words[-size:-1]])
         return math.log10(BACKOFF) + score(words, size - 1)
 
-    for row in backoff_scores(docs, scratch).collect():
+    for row in backoff_scores(docs, scratch, order, least).collect():
         words = texts[row["doc_id"]]
         assert row["n_words"] == len(words)
         if words:
-            mean = sum(score(tuple(words[:i + 1]), min(i + 1, 3)) for i in range(len(words))) / len(words)
+            mean = sum(score(tuple(words[:i + 1]), min(i + 1, order)) for i in range(len(words))) / len(words)
             assert row["score"] == pytest.approx(mean, abs=1e-9)
         else:
             assert row["score"] is None
