@@ -33,18 +33,21 @@ from stormline.llm.words import FOLDED_WORDS, text_buffer, text_chunks, windows,
 ORDER = 3
 BACKOFF = 0.4
 LEAST = 2
-BLOCK_BYTES = 4 << 20
-BUCKETS_PER_BLOCK = 2
+BLOCK_BYTES = 6 << 20
+BUCKETS_PER_BLOCK = 3
 ANSWERS = pa.schema([("block", pa.int64()), ("size", pa.int64()), ("bucket", pa.int64()), ("totals", pa.binary())])
 
 
 def pack_numbers(values: np.ndarray) -> bytes:
-    """Unsigned numbers as byte planes, so that common high bytes compress away."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Unsigned numbers as compressed byte planes; common high bytes take next to no room."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(planes, asbytes=True)
 
 
 def unpack_numbers(raw: bytes) -> np.ndarray:
-    return np.frombuffer(raw, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    size = int.from_bytes(raw[:8], "little")
+    planes = pa.Codec("zstd").decompress(raw[8:], 8 * size, asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(8, size).T.copy().view("<u8").ravel()
 
 
 class Block:
@@ -163,8 +166,9 @@ def backoff_scores(docs: DataFrame, folder: str, order: int = ORDER, least: int
     bits = max(1, (blocks * BUCKETS_PER_BLOCK - 1).bit_length())
     parted = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks))).repartition("block").groupBy("block")
     request = "block long, size long, bucket long, grams binary, counts binary"
+    # Answers are dealt by block once and serve both the next request and the scores.
     count = lambda asked: asked.groupBy("size", "bucket").applyInArrow(
-        _count, "block long, size long, bucket long, totals binary")
+        _count, "block long, size long, bucket long, totals binary").repartition("block")
     answers = count(parted.applyInArrow(_asker(range(1, min(order, 2) + 1), bits, least), request))
     for longer in range(3, order + 1):
         answers = answers.unionAll(count(parted.cogroup(answers.groupBy("block")).applyInArrow(
