@@ -16,6 +16,7 @@ from stormline.functions.payload import (
     alert_payload,
     is_single_object,
     json_number,
+    number_as_sent,
     only_value,
     reading_payload,
 )
@@ -72,7 +73,7 @@ def classify_readings(records: DataFrame) -> DataFrame:
         [(F.col("_p.location").isNull(), NO_LOCATION),
          (F.col("_p.temperature").isNull(), NO_TEMPERATURE),
          (F.col("_num").isNull(), BAD_TEMPERATURE)],
-        {"location": F.col("_p.location"), "temperature": F.col("_num")}, number="temperature")
+        {"location": number_as_sent("value", "location", F.col("_p.location")), "temperature": F.col("_num")}, number="temperature")
 
 
 def classify_alerts(records: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def classify_alerts(records: DataFrame) -> DataFrame:
         records, alert_payload("value"),
         [(F.col("_p.location").isNull(), NO_LOCATION),
          (F.col("_p.type").isNull(), NO_TYPE)],
-        {"location": F.col("_p.location"), "type": F.col("_p.type")})
+        {name: number_as_sent("value", name, F.col(f"_p.{name}")) for name in ("location", "type")})
 
 
 def readings(records: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
+from stormline.functions.payload import PARSE_OPTIONS, is_closed_early
 from stormline.operators import decode
 from stormline.plans.records import both_topics
 
@@ -64,11 +65,11 @@ def payload_field_profile(reading_records: DataFrame, alert_records: DataFrame)
     Objects without a field that others of their topic have count as ``missing``. Values that
     are not a single JSON object are left out. The last value of a repeated name counts.
     """
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    values = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), "array<map<string,variant>>", options)
+    values = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), "array<map<string,variant>>", PARSE_OPTIONS)
     parsed = both_topics(reading_records, alert_records) \
         .select("topic", "partition", "offset", "value", F.explode(F.array(values)).alias("_values")) \
-        .where((F.size("_values") == 1) & F.trim("value", F.lit("\t\n\r ")).startswith("{")) \
+        .where((F.size("_values") == 1) & F.trim("value", F.lit("\t\n\r ")).startswith("{")
+               & ~is_closed_early("value")) \
         .select("topic", "partition", "offset", F.map_entries(F.get("_values", F.lit(0))).alias("_fields"))
     names = F.transform("_fields", lambda f: f["key"])
     last = F.filter("_fields", lambda f, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), f["key"]))

@@ -17,7 +17,7 @@ from stormline.operators import decode
 from stormline.plans import curation, envelope, fold, gaps, incidents, records, station, tables
 from stormline.plans.staging import stage_decoded
 from stormline.session import run_folder
-from stormline.sources.records import ALERTS_TOPIC, READINGS_TOPIC
+from stormline.sources.records import ALERTS_TOPIC, READINGS_TOPIC, distinct_records
 from stormline.sources.sinks import append_text_log, write_topic_folders
 
 
@@ -35,18 +35,27 @@ def _stored(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _decoded(classified: DataFrame, columns: tuple[str, ...], path: str) -> DataFrame:
+    """Parse every payload once: store the typed rows, and the rejected records as they came."""
+    rejected = F.col("reason").isNotNull()
+    # Parts of the record that its typed columns repeat are only kept for the quarantine.
+    rows = _stored(classified.select(
+        "topic", "partition", "offset", "key", "timestamp", F.when(rejected, F.col("value")).alias("value"), "reason",
+        *(column for column in columns if column not in ("partition", "offset"))), f"{path}/classified")
+    _stored(decode.rejected(rows), f"{path}/quarantine")
+    return distinct_records(rows.where(~rejected), *columns).select(*columns)
+
+
 def decode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed readings; rejected records go to the run's quarantine folder."""
-    raw = tables.reading_records(spark, tables_dir)
-    _stored(decode.rejected(decode.classify_readings(raw)), run_folder(spark, "quarantine/readings"))
-    return decode.decode_readings(raw)
+    return _decoded(decode.classify_readings(tables.reading_records(spark, tables_dir)), decode.READING_COLUMNS,
+                    run_folder(spark, "decoded_readings"))
 
 
 def decode_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed alerts; rejected records go to the run's quarantine folder."""
-    raw = tables.alert_records(spark, tables_dir)
-    _stored(decode.rejected(decode.classify_alerts(raw)), run_folder(spark, "quarantine/alerts"))
-    return decode.decode_alerts(raw)
+    return _decoded(decode.classify_alerts(tables.alert_records(spark, tables_dir)), decode.ALERT_COLUMNS,
+                    run_folder(spark, "decoded_alerts"))
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,14 @@ READING_CASES = [
     ('{"location": "Lisboa", "temperature": 5}, {"location": "Lisboa", "temperature": 6}', None, None),
     ('{"location": "Lisboa", "temperature": 5} junk}', None, None),
     ('{"location": "Lisboa", "temperature": 5}}', None, None),
+    ('{"location": "Lisboa", "temperature": 5}] {"x": 1}', None, None),
+    ('{"location": "Lisboa", "temperature": 5}] junk }', None, None),
+    ('{"location": "Lisboa", "temperature": 5}, null] junk }', None, None),
+    ('{"location": "a ] b", "temperature": 5, "note": [1, {"x": []}]}', 5.0, "a ] b"),
+    ('{"location": 1.50, "temperature": 1e1}', 10.0, "1.50"),
+    ('{"note": "\\"location\\": 3, }", "x": {"location": 4}, "temperature": 5, "location" : -1e2}', 5.0, "-1e2"),
+    ('{"location": "1.50", "temperature": "1.50"}', 1.5, "1.50"),
+    ('{"location": 123456789012345678901234567890, "temperature": 5}', 5.0, "123456789012345678901234567890"),
     ('{oops', None, None),
     ('[]', None, None),
     ('null', None, None),
