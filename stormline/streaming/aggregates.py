@@ -1,10 +1,11 @@
 """Continuously maintained aggregates of one topic, published in update mode.
 
 Each takes a stream of envelope records. Replayed copies of a record are
-dropped with a de-duplication state keyed by (partition, offset), so a
-record is counted once wherever its copies fall; no watermark is set, so no
-record is ever dropped as late. Every aggregate here is order-independent,
-so the final rows equal the batch queries over the same records.
+dropped by its offset, so a record is counted once wherever its copies fall,
+also across a restart; offsets are remembered as ranges, so that state does
+not grow with every record. No watermark is set, so no record is ever dropped
+as late. Every aggregate here is order-independent, so the final rows equal
+the batch queries over the same records.
 """
 
 from __future__ import annotations
@@ -13,14 +14,21 @@ from pyspark.sql import DataFrame, functions as F
 
 from stormline.functions.arithmetic import floor_to_long
 from stormline.operators import decode
+from stormline.streaming.state import each_once
+
+
+def _decoded_once(classified: DataFrame, *columns: str) -> DataFrame:
+    """The decoded records, each once. Rejected ones are told apart only afterwards: they fill their ranges too."""
+    rows = classified.select(*columns, "partition", "offset", F.col("reason").isNull().alias("decoded"))
+    return each_once(rows).where("decoded")
 
 
 def _unique_readings(records: DataFrame) -> DataFrame:
-    return decode.readings(records).dropDuplicates(["partition", "offset"])
+    return _decoded_once(decode.classify_readings(records), "station", "temperature")
 
 
 def _unique_alerts(records: DataFrame) -> DataFrame:
-    return decode.alerts(records).dropDuplicates(["partition", "offset"])
+    return _decoded_once(decode.classify_alerts(records), "station", "type")
 
 
 def readings_per_station(records: DataFrame) -> DataFrame:

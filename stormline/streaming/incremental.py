@@ -40,6 +40,7 @@ from stormline.operators.bands import BAND
 from stormline.plans import envelope, station
 from stormline.sources.records import ALERTS_TOPIC, READINGS_TOPIC, distinct_records
 from stormline.sources.sinks import kafka_source
+from stormline.streaming.state import each_once
 from stormline.streaming.sinks import read_batches, write_batch
 from stormline.streaming.upsert import merge_batch, read_version
 
@@ -376,8 +377,7 @@ def start_weather_job(reading_records: DataFrame, alert_records: DataFrame, fold
     ``{"processingTime": "1 minute"}``, or ``{"availableNow": True}`` to
     process what is there and stop).
     """
-    records = reading_records.unionByName(alert_records) \
-        .dropDuplicates(["topic", "partition", "offset"])
+    records = each_once(reading_records.unionByName(alert_records), by=("topic", "partition"))
     return (records.writeStream.foreachBatch(weather_batch(folders, readings_topic, alerts_topic))
             .option("checkpointLocation", folders.checkpoint)
             .trigger(**(trigger or {"availableNow": True}))

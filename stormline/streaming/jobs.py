@@ -33,6 +33,7 @@ from stormline.streaming.incremental import (
     snapshot_columns,
     start_weather_job,
 )
+from stormline.streaming.state import each_once
 from stormline.streaming.sinks import batch_folders, read_latest, run_until_caught_up
 from stormline.streaming.upsert import read_version
 
@@ -129,26 +130,17 @@ def stream_interval_join_station(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def stream_coldest_red_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = run_folder(spark, "stream_coldest_red_alert")
-    pairs = bands.station_pairs(table_stream(spark, tables_dir, tables.READING_RECORDS),
-                                table_stream(spark, tables_dir, tables.ALERT_RECORDS),
-                                max_disorder=_disorder(spark, tables_dir))
-    staged = _stage_pairs(spark, pairs, root)
-    coldest = bands.coldest_from_pairs(staged)
-    run_until_caught_up(coldest.writeStream.outputMode("update")
-                        .foreachBatch(batch_folders(f"{root}/out")), f"{root}/checkpoint")
-    return read_latest(spark, f"{root}/out", coldest.schema, ["key"])
+    coldest = bands.coldest_near_red_alert(table_stream(spark, tables_dir, tables.READING_RECORDS),
+                                           table_stream(spark, tables_dir, tables.ALERT_RECORDS),
+                                           max_disorder=_disorder(spark, tables_dir))
+    return _updates_job(spark, coldest, "stream_coldest_red_alert", ["key"])
 
 
 def stream_latest_alert_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = run_folder(spark, "stream_latest_alert_temperature")
-    pairs = bands.location_pairs(table_stream(spark, tables_dir, tables.READING_RECORDS),
-                                 table_stream(spark, tables_dir, tables.ALERT_RECORDS),
-                                 max_disorder=_disorder(spark, tables_dir))
-    latest = bands.latest_from_pairs(_stage_pairs(spark, pairs, root))
-    run_until_caught_up(latest.writeStream.outputMode("update")
-                        .foreachBatch(batch_folders(f"{root}/out")), f"{root}/checkpoint")
-    return read_latest(spark, f"{root}/out", latest.schema, ["location"])
+    latest = bands.latest_near_alert(table_stream(spark, tables_dir, tables.READING_RECORDS),
+                                     table_stream(spark, tables_dir, tables.ALERT_RECORDS),
+                                     max_disorder=_disorder(spark, tables_dir))
+    return _updates_job(spark, latest, "stream_latest_alert_temperature", ["location"])
 
 
 def stream_hourly_max_alert_location(spark: SparkSession, tables_dir: str,
@@ -215,7 +207,7 @@ def stream_publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         events = reader.option("pathGlobFilter", os.path.basename(events_path)).parquet(tables_dir)
     else:
         events = reader.parquet(events_path)
-    routed = record_plans.route_station_events(events.dropDuplicates(["event_id"]))
+    routed = record_plans.route_station_events(each_once(events, "event_id", by=()))
     run_until_caught_up(routed.writeStream.outputMode("append").format("parquet")
                         .partitionBy("topic").option("path", f"{root}/topics"),
                         f"{root}/checkpoint")
@@ -256,8 +248,7 @@ def stream_red_alert_hourly_avg(spark: SparkSession, tables_dir: str) -> DataFra
 def station_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "station_snapshot_upsert")
     records = table_stream(spark, tables_dir, tables.READING_RECORDS).unionByName(
-        table_stream(spark, tables_dir, tables.ALERT_RECORDS)) \
-        .dropDuplicates(["topic", "partition", "offset"])
-    run_until_caught_up(records.writeStream.foreachBatch(snapshot_batch(f"{root}/snapshot")),
+        table_stream(spark, tables_dir, tables.ALERT_RECORDS))
+    run_until_caught_up(each_once(records, by=("topic", "partition")).writeStream.foreachBatch(snapshot_batch(f"{root}/snapshot")),
                         f"{root}/checkpoint")
     return snapshot_columns(read_version(spark, f"{root}/snapshot", SNAPSHOT_SCHEMA))
