@@ -53,15 +53,10 @@ def kafka_source(spark: SparkSession, bootstrap_servers: str, topics: Sequence[s
                       "offset")
 
 
-def kafka_records(envelope: DataFrame, topic: str) -> DataFrame:
-    """Results envelope rows shaped for the Kafka sink: one topic, keyed by query and key.
+def write_to_kafka(records: DataFrame, bootstrap_servers: str) -> None:
+    """Send the ``topic``, ``key`` and ``value`` of each row to Kafka.
 
-    The record key joins the query name, the output key and the window start
-    (epoch microseconds, independent of time zone), so rows of different
-    outputs never collide; the value is the JSON value.
+    Needs the Kafka connector on the classpath. A repeated batch is sent again.
     """
-    window = F.coalesce(F.unix_micros("window_start").cast("string"), F.lit(""))
-    return envelope.select(
-        F.lit(topic).alias("topic"),
-        F.concat_ws("|", "query", F.coalesce("key", F.lit("")), window).alias("key"),
-        F.col("value"))
+    records.select("topic", "key", "value").write.format("kafka") \
+        .options(**kafka_sink_options(bootstrap_servers)).save()

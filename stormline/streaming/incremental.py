@@ -26,6 +26,7 @@ duplicates nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -39,7 +40,7 @@ from stormline.operators.aggregates import coldest
 from stormline.operators.bands import BAND
 from stormline.plans import envelope, station
 from stormline.sources.records import ALERTS_TOPIC, READINGS_TOPIC, distinct_records
-from stormline.sources.sinks import kafka_source
+from stormline.sources.sinks import kafka_source, write_to_kafka
 from stormline.streaming.state import each_once
 from stormline.streaming.sinks import read_batches, write_batch
 from stormline.streaming.upsert import merge_batch, read_version
@@ -338,8 +339,11 @@ def output_updates(spark: SparkSession, new_r: DataFrame, new_a: DataFrame,
 
 
 def weather_batch(folders: JobFolders, readings_topic: str = READINGS_TOPIC,
-                  alerts_topic: str = ALERTS_TOPIC):
-    """The ``foreachBatch`` function of the continuous job."""
+                  alerts_topic: str = ALERTS_TOPIC, publish: Callable[[DataFrame], None] | None = None):
+    """The ``foreachBatch`` function of the continuous job.
+
+    ``publish`` is given each batch's updates, in the results envelope, once they are stored.
+    """
     def process(records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
         records = records.persist()
@@ -363,6 +367,8 @@ def weather_batch(folders: JobFolders, readings_topic: str = READINGS_TOPIC,
                 .text(f"{folders.result_log}/batch_id={batch_id}")
             merge_batch(spark, folders.results_table, published, batch_id,
                         ["query", "key", "window_start"])
+            if publish:
+                publish(published)
         finally:
             records.unpersist()
     return process
@@ -370,31 +376,34 @@ def weather_batch(folders: JobFolders, readings_topic: str = READINGS_TOPIC,
 
 def start_weather_job(reading_records: DataFrame, alert_records: DataFrame, folders: JobFolders,
                       readings_topic: str = READINGS_TOPIC, alerts_topic: str = ALERTS_TOPIC,
-                      trigger: dict | None = None):
+                      trigger: dict | None = None, publish: Callable[[DataFrame], None] | None = None):
     """Start the continuous job over two record streams; returns the streaming query.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"processingTime": "1 minute"}``, or ``{"availableNow": True}`` to
-    process what is there and stop).
+    process what is there and stop). ``publish`` also sends each batch's updates elsewhere.
     """
     records = each_once(reading_records.unionByName(alert_records), by=("topic", "partition"))
-    return (records.writeStream.foreachBatch(weather_batch(folders, readings_topic, alerts_topic))
+    return (records.writeStream.foreachBatch(weather_batch(folders, readings_topic, alerts_topic, publish))
             .option("checkpointLocation", folders.checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start())
 
 
 def start_weather_job_on_kafka(spark: SparkSession, bootstrap_servers: str, readings_topic: str,
-                               alerts_topic: str, folders: JobFolders,
+                               alerts_topic: str, results_topic: str, folders: JobFolders,
                                trigger: dict | None = None):
-    """Start the continuous job on the two Kafka topics, each read from its earliest offset.
+    """Start the continuous job from two Kafka topics, read from the start, to a third one.
 
-    Needs the Kafka connector on the classpath.
+    All thirteen outputs share the results topic, as keyed records. A batch that is repeated
+    after a stop sends its records again. Needs the Kafka connector on the classpath.
     """
     records = kafka_source(spark, bootstrap_servers, [readings_topic, alerts_topic])
     return start_weather_job(records.where(F.col("topic") == readings_topic),
                              records.where(F.col("topic") == alerts_topic), folders,
-                             readings_topic, alerts_topic, trigger)
+                             readings_topic, alerts_topic, trigger,
+                             lambda updates: write_to_kafka(envelope.topic_records(updates, results_topic),
+                                                            bootstrap_servers))
 
 
 # ---------------------------------------------------------------- station snapshot

@@ -17,6 +17,8 @@ from stormline.plans import records as record_plans
 from stormline.plans import tables
 from stormline.session import run_folder
 from stormline.sources.records import (
+    ALERTS_TOPIC,
+    READINGS_TOPIC,
     STATION_EVENTS_SCHEMA,
     arrival_disorder,
     read_records,
@@ -215,17 +217,20 @@ def stream_publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("event_id", "topic", "key", "value", "timestamp")
 
 
-def _weather_job(spark: SparkSession, tables_dir: str) -> JobFolders:
+def _weather_job(spark: SparkSession, tables_dir: str, readings_topic: str = READINGS_TOPIC,
+                 alerts_topic: str = ALERTS_TOPIC) -> JobFolders:
     folders = JobFolders(run_folder(spark, "weather_stream_job"))
     query = start_weather_job(table_stream(spark, tables_dir, tables.READING_RECORDS),
-                              table_stream(spark, tables_dir, tables.ALERT_RECORDS), folders)
+                              table_stream(spark, tables_dir, tables.ALERT_RECORDS), folders,
+                              readings_topic, alerts_topic)
     query.awaitTermination()
     return folders
 
 
-def weather_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole continuous job; returns the last published row per (query, key, window)."""
-    folders = _weather_job(spark, tables_dir)
+def weather_stream_job(spark: SparkSession, tables_dir: str, readings_topic: str = READINGS_TOPIC,
+                       alerts_topic: str = ALERTS_TOPIC) -> DataFrame:
+    """The whole continuous job over two topics; returns the last published row per (query, key, window)."""
+    folders = _weather_job(spark, tables_dir, readings_topic, alerts_topic)
     return read_latest(spark, folders.results, ENVELOPE_SCHEMA, ["query", "key", "window_start"])
 
 

@@ -160,15 +160,3 @@ def test_exact_fold_on_odd_tables(spark, data_dir, scratch):
     got = {r["station"]: (r["n"], r["total"]) for r in
            fold.exact_fold_avg(readings, f"{scratch}/fold").collect()}
     assert got == _brute_fold(rows)
-
-
-def test_results_shaped_for_kafka(spark):
-    from stormline.sources.sinks import kafka_records
-    rows = spark.createDataFrame(
-        [("q01_readings_per_station", "WS1", None, '{"n":4}'),
-         ("q11_red_alert_hourly_avg", "WS1", at(10, 0), '{"average":1.5,"type":"red"}')],
-        "query string, key string, window_start timestamp, value string")
-    got = sorted(tuple(r) for r in kafka_records(rows, "wx.results").collect())
-    assert got == [("wx.results", "q01_readings_per_station|WS1|", '{"n":4}'),
-                   ("wx.results", "q11_red_alert_hourly_avg|WS1|1704103200000000",
-                    '{"average":1.5,"type":"red"}')]

@@ -108,8 +108,13 @@ def test_continuous_job_equals_batch_despite_late_records(spark, scratch):
         if new_a is not None:
             _write(new_a, f"{scratch}/a")
         start_weather_job(stream_records(spark, f"{scratch}/r", 1),
-                          stream_records(spark, f"{scratch}/a", 1), folders).awaitTermination()
+                          stream_records(spark, f"{scratch}/a", 1), folders,
+                          publish=lambda updates: envelope.topic_records(updates, "wx.results")
+                          .write.mode("append").parquet(f"{scratch}/topic")).awaitTermination()
     final = read_latest(spark, folders.results, ENVELOPE_SCHEMA, ["query", "key", "window_start"])
+    sent = spark.read.parquet(f"{scratch}/topic")
+    assert _sorted(envelope.topic_records(final, "wx.results").exceptAll(sent), "key") == []
+    assert sent.count() == spark.read.parquet(folders.results).count()
     expected = envelope.results_envelope(decode.decode_readings(r), decode.decode_alerts(a))
     assert _sorted(final, "query", "key", "window_start", "value") == \
         _sorted(expected, "query", "key", "window_start", "value")
