@@ -6,7 +6,10 @@ as ``total = trunc(total + temperature)`` (toward zero). Written as
 floor(t)`` is negative, the fold equals the sum of floors except where the
 running total dips below zero.
 
-The sequential fold is split by hour so no task holds a station's history:
+So each reading turns an entry total into an exit total, and so does any stretch of
+readings: it adds a constant, plus one for each of its *steps* that lies above the
+entry total. Such functions combine in any grouping, which splits the sequential fold by
+hour, so that no task holds a station's readings:
 
 1. Per (station, hour): the sum of floors ``ks``, the number of fractional
    readings ``m``, and two thresholds on the total entering the hour. At or
@@ -14,37 +17,26 @@ The sequential fold is split by hour so no task holds a station's history:
    below ``lo`` every fractional one is (it adds ``ks + m``).
 2. Only hours whose entry total can fall between the thresholds, given the
    bounds ``[floors so far, floors so far + fractional readings so far]``,
-   keep their rows, in a staged table.
-3. Rounds: per station, a pass over its hourly summaries (one row per hour)
-   from a known entry total stops at the first hour between the thresholds;
-   that hour's staged rows are folded from the exact entry total; the next
-   round resumes after it. Each round's state is written to the work folder.
+   have steps; these are found from their readings, all hours at once.
+3. Per station, one pass over its hours, a short row each.
 """
 
 from __future__ import annotations
 
-import math
 import sys
+from bisect import bisect_right, insort
 from datetime import timedelta
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F
 
 from stormline.functions.timecols import HOUR, bucket_of
 from stormline.sources.records import distinct_records
 
-SUMMARY = T.StructType([
-    T.StructField("station", T.StringType()), T.StructField("chunk", T.LongType()),
-    T.StructField("ks", T.LongType()), T.StructField("m", T.LongType()),
-    T.StructField("lo", T.LongType()), T.StructField("hi", T.LongType()),
-    T.StructField("start", T.LongType()), T.StructField("total", T.LongType())])
-STATE = "station string, chunk long, total long, done boolean"
-
 # The per-group pandas steps below travel to Python workers by value, so the
 # workers need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-EXIT = "station string, chunk long, total long"
 
 
 def _summaries(rows: DataFrame) -> DataFrame:
@@ -62,93 +54,80 @@ def _summaries(rows: DataFrame) -> DataFrame:
         F.max(F.when(F.col("frac"), -F.col("_f"))).alias("hi"))
 
 
-def _advance(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One station: from a known entry total, apply hourly summaries until one is ambiguous."""
-    pdf = pdf.sort_values("chunk")
-    station = pdf["station"].iloc[0]
-    total = int(pdf["start"].iloc[0])
-    for chunk, ks, m, lo, hi in zip(pdf["chunk"], pdf["ks"], pdf["m"], pdf["lo"], pdf["hi"]):
-        if pd.isna(hi) or total >= hi:
-            total += int(ks)
-        elif total < lo:
-            total += int(ks) + int(m)
-        else:
-            return pd.DataFrame([{"station": station, "chunk": int(chunk), "total": total,
-                                  "done": False}])
-    return pd.DataFrame([{"station": station, "chunk": None, "total": total, "done": True}])
-
-
-def _fold_hour(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One station-hour from its exact entry total, reading by reading in record order."""
-    pdf = pdf.sort_values(["ts", "partition", "offset"])
-    total = int(pdf["total"].iloc[0])
-    for t in pdf["temperature"]:
-        total = math.trunc(total + t)
-    return pd.DataFrame([{"station": pdf["station"].iloc[0], "chunk": int(pdf["chunk"].iloc[0]),
-                          "total": total}])
+def exit_total(entry: int, add: int, steps: list[int]) -> int:
+    """The total after a stretch of readings; ``steps`` ascend."""
+    return entry + add + len(steps) - bisect_right(steps, entry)
+
+
+def find_steps(readings: list[tuple[int, bool]], low: int, high: int) -> tuple[int, list[int]]:
+    """Constant and steps of a stretch for entry totals from ``low`` to ``high``.
+
+    A reading is its floor and whether it has a fraction.
+    """
+    add, steps = 0, []
+    for floor, fraction in readings:
+        if fraction:
+            # The least entry total from which this reading no longer meets a negative sum.
+            least, most = low, high + 1
+            while least < most:
+                middle = (least + most) // 2
+                if exit_total(middle, add, steps) + floor >= 0:
+                    most = middle
+                else:
+                    least = middle + 1
+            if least > high:
+                add += 1
+            elif least > low:
+                insort(steps, least)
+        add += floor
+    return add, steps
+
+
+def _fold_hour(rows: pd.DataFrame) -> pd.DataFrame:
+    """Constant and steps of one station-hour within the bounds of its entry total."""
+    rows = rows.sort_values(["ts", "partition", "offset"])
+    first = rows.iloc[0]
+    add, steps = find_steps(list(zip(rows["k"].tolist(), rows["frac"].tolist())), int(first["low"]), int(first["high"]))
+    return pd.DataFrame({"station": [first["station"]], "chunk": [first["chunk"]], "add": [add], "steps": [steps]})
+
+
+def _fold_station(hours: pd.DataFrame) -> pd.DataFrame:
+    """A station's final total from its hours."""
+    total, hours = 0, hours.sort_values("chunk")
+    for add, steps in zip(hours["add"].tolist(), hours["steps"]):
+        total = exit_total(total, add, list(steps))
+    return pd.DataFrame({"station": hours["station"].iloc[:1], "total": [total]})
 
 
 def exact_fold_avg(readings: DataFrame, work_folder: str, width: timedelta = HOUR) -> DataFrame:
     """Per station: n, the truncating fold's final total, and total / n."""
     spark = readings.sparkSession
-    rows = distinct_records(readings.where(F.col("station").isNotNull()),
-                            "station", "temperature", "ts") \
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.mode("overwrite").parquet(f"{work_folder}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{work_folder}/{name}")
+
+    rows = distinct_records(readings.where(F.col("station").isNotNull()), "station", "temperature", "ts") \
         .withColumn("chunk", bucket_of("ts", width)) \
         .withColumn("k", F.floor("temperature").cast("long")) \
         .withColumn("frac", F.col("temperature") != F.floor("temperature"))
-    # Stage the narrow rows and the hourly bounds once; every later step reads them.
-    rows.write.mode("overwrite").parquet(f"{work_folder}/rows")
-    rows = spark.read.parquet(f"{work_folder}/rows")
-    summaries = _summaries(rows)
-    hours = Window.partitionBy("station").orderBy("chunk") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    bounded = summaries.select(
-        "*", F.coalesce(F.sum("ks").over(hours), F.lit(0)).alias("_p"),
-        F.coalesce(F.sum("m").over(hours), F.lit(0)).alias("_pm"))
-    bounded.write.mode("overwrite").parquet(f"{work_folder}/bounded")
-    bounded = spark.read.parquet(f"{work_folder}/bounded")
-    ambiguous = F.col("hi").isNotNull() & (F.col("_p") < F.col("hi")) \
-        & (F.col("_p") + F.col("_pm") >= F.col("lo"))
-    # The entry total of an hour is at least the floors before it; an hour whose
-    # threshold lies at or below that bound is never corrected.
-    simple = F.col("hi").isNull() | (F.col("_p") >= F.col("hi"))
-    per_station = bounded.groupBy("station").agg(
-        F.sum("ks").alias("_floors"), F.min(simple.cast("int")).alias("_simple"))
-    per_station.write.mode("overwrite").parquet(f"{work_folder}/stations")
-    per_station = spark.read.parquet(f"{work_folder}/stations")
-    involved = per_station.where(F.col("_simple") == 0).select("station")
-    bounded.join(involved, "station", "left_semi").select("station", "chunk", "ks", "m", "lo", "hi") \
-        .write.mode("overwrite").parquet(f"{work_folder}/summaries")
-    rows.join(bounded.where(ambiguous).select("station", "chunk"), ["station", "chunk"],
-              "left_semi") \
-        .select("station", "chunk", "ts", "partition", "offset", "temperature") \
-        .write.mode("overwrite").parquet(f"{work_folder}/ambiguous_rows")
-    summaries = spark.read.parquet(f"{work_folder}/summaries")
-    staged = spark.read.parquet(f"{work_folder}/ambiguous_rows")
-
-    finished = [per_station.where(F.col("_simple") == 1)
-                .select("station", F.col("_floors").alias("total"))]
-    state = involved.select("station", F.lit(None).cast("long").alias("after"),
-                            F.lit(0).cast("long").alias("start"))
-    round_no = 0
-    while not state.isEmpty():
-        pending = summaries.join(state, "station") \
-            .where(F.col("after").isNull() | (F.col("chunk") > F.col("after"))) \
-            .select("station", "chunk", "ks", "m", "lo", "hi", "start")
-        stepped = pending.groupBy("station").applyInPandas(_advance, STATE)
-        stepped.write.mode("overwrite").parquet(f"{work_folder}/round={round_no}/stepped")
-        stepped = spark.read.parquet(f"{work_folder}/round={round_no}/stepped")
-        finished.append(stepped.where(F.col("done")).select("station", "total"))
-        stops = stepped.where(~F.col("done")).select("station", "chunk", "total")
-        exits = staged.join(stops, ["station", "chunk"]) \
-            .groupBy("station", "chunk").applyInPandas(_fold_hour, EXIT)
-        exits.write.mode("overwrite").parquet(f"{work_folder}/round={round_no}/exits")
-        state = spark.read.parquet(f"{work_folder}/round={round_no}/exits").select(
-            "station", F.col("chunk").alias("after"), F.col("total").alias("start"))
-        round_no += 1
-    totals = finished[0]
-    for frame in finished[1:]:
-        totals = totals.unionByName(frame)
+    rows = stored(rows, "rows")  # narrow; every later step reads them
+    earlier = Window.partitionBy("station").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    low = F.coalesce(F.sum("ks").over(earlier), F.lit(0))
+    bounded = stored(_summaries(rows).select(
+        "*", low.alias("low"), (low + F.coalesce(F.sum("m").over(earlier), F.lit(0))).alias("high")), "hours")
+    stepped = F.col("hi").isNotNull() & (F.col("low") < F.col("hi")) & (F.col("high") >= F.col("lo"))
+    # Without steps, either no reading of the hour is corrected or every fractional one.
+    add = F.col("ks") + F.when(F.col("high") < F.col("lo"), F.col("m")).otherwise(0)
+    plain = bounded.where(~stepped).select("station", "chunk", add.alias("add"),
+                                           F.array().cast("array<long>").alias("steps"))
+    folded = rows.join(bounded.where(stepped).select("station", "chunk", "low", "high"), ["station", "chunk"]) \
+        .groupBy("station", "chunk").applyInPandas(_fold_hour, "station string, chunk long, add long, steps array<long>")
+    hours = stored(plain.unionByName(folded), "functions")
+    sums = hours.groupBy("station").agg(F.sum("add").alias("total"), F.max(F.size("steps")).alias("_steps"))
+    followed = hours.join(sums.where("_steps > 0").select("station"), "station", "left_semi") \
+        .groupBy("station").applyInPandas(_fold_station, "station string, total long")
+    totals = sums.where("_steps = 0").select("station", "total").unionByName(followed)
     counts = rows.groupBy("station").agg(F.count(F.lit(1)).alias("n"))
     return counts.join(totals, "station").select(
         "station", "n", "total", (F.col("total") / F.col("n")).alias("average"))
