@@ -24,17 +24,29 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return keep_good(docs)
 
 
+def with_rows_numbered(docs: DataFrame, folder: str) -> DataFrame:
+    """The documents with a number of their own, ``_row``; ids may be missing or repeated.
+
+    They are stored with it, so that each later read sees the same numbers.
+    """
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one of the smallest id, of each group of near-duplicates."""
-    groups = near_duplicates(docs, run_folder(spark, "near-duplicates"))
-    extra = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates."""
+    folder = run_folder(spark, "near-duplicates")
+    rows = with_rows_numbered(docs, f"{folder}/documents")
+    groups = near_duplicates(rows, f"{folder}/groups", id_column="_row")
+    extra = groups.where(F.col("_row") != F.col("component_id")).select("_row")
+    return rows.join(extra, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = with_rows_numbered(docs, run_folder(spark, "decontamination"))
+    leaks = find_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="_row")
+    return rows.join(leaks.select("_row"), "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
