@@ -21,6 +21,7 @@ each reported. Case and ASCII punctuation don't matter.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,7 @@ from stormline.llm.words import BARE_WORDS, text_buffer, text_chunks, word_hashe
 ITEMS = 5000  # benchmark items searched for in one scan of the corpus
 PASSAGE = 64  # words of a passage, and of a stretch of a document
 STRIDE = 16
+SEARCH_BYTES = 1 << 18  # of text searched at once
 MIN_WORDS = 8
 RANK = 128  # passages of one latent space, so that it has a direction for each
 NEAR = 0.4
@@ -184,13 +186,9 @@ class PassageIndex:
         return best
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-               item_column: str = "item_id") -> DataFrame:
-    """One row per document and benchmark item it holds: ids, ``overlap`` (0 to 1) and ``word`` where it begins."""
-    spark = docs.sparkSession
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    result = f"`{id_column}` long, `{item_column}` long, overlap double, word long"
-    found = spark.createDataFrame([], result)
+def passage_indexes(texts: DataFrame, benchmark: DataFrame, item_column: str = "item_id") -> Iterator[PassageIndex]:
+    """An index for each block of benchmark items; ``texts`` has the corpus in the column ``text``."""
+    spark = texts.sparkSession
     items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col("text").cast("string").alias("text")) \
         .where("text is not null")
     blocks = -(-items.count() // ITEMS)
@@ -204,14 +202,39 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         groups = -(-len(passages) // RANK)
         features = spark.createDataFrame([(n % groups, n, np.searchsorted(vocabulary, p).tolist())
                                           for n, p in enumerate(passages)], "group int, passage int, features array<int>")
-        index = PassageIndex(owners, passages, vocabulary, rarity, latent_spaces(features, rarity))
+        yield PassageIndex(owners, passages, vocabulary, rarity, latent_spaces(features, rarity))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+               item_column: str = "item_id") -> DataFrame:
+    """One row per document and benchmark item it holds: ids, ``overlap`` (0 to 1) and ``word`` where it begins."""
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    result = f"`{id_column}` long, `{item_column}` long, overlap double, word long"
+    found = docs.sparkSession.createDataFrame([], result)
+    for index in passage_indexes(texts, benchmark, item_column):
         found = found.unionAll(texts.mapInArrow(_searcher(index, id_column, item_column), result))
     return found
 
 
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id") -> DataFrame:
+    """The rows whose text holds no benchmark item, with all their columns."""
+    def without(index: PassageIndex):
+        def clean(batches):
+            for part in text_chunks(batches, text_column, SEARCH_BYTES):
+                keep = np.ones(len(part), bool)
+                keep[[text for text, _ in index.matches(*word_hashes(*text_buffer(part.column(text_column)), BARE_WORDS))]] = False
+                yield part.filter(pa.array(keep))
+        return clean
+
+    kept = docs
+    for index in passage_indexes(docs.select(F.col(text_column).cast("string").alias("text")), benchmark, item_column):
+        kept = kept.mapInArrow(without(index), docs.schema)
+    return kept
+
+
 def _searcher(index: PassageIndex, id_column: str, item_column: str):
     def search(batches):
-        for part in text_chunks(batches, "text", 1 << 18):
+        for part in text_chunks(batches, "text", SEARCH_BYTES):
             best = index.matches(*word_hashes(*text_buffer(part.column("text")), BARE_WORDS))
             ids = part.column("id").to_pylist()
             rows = [(ids[text], item, share, word) for (text, item), (share, word) in sorted(best.items())]
