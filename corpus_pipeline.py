@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormline.llm.decontaminate import find_leaks
+from stormline.llm.decontaminate import drop_leaks
 from stormline.llm.jobs import NEW_SHARDS, OLD_SHARDS, text_shard
 from stormline.llm.minhash import near_duplicates
 from stormline.llm.mixing import mix_documents
@@ -44,9 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    rows = with_rows_numbered(docs, run_folder(spark, "decontamination"))
-    leaks = find_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column="_row")
-    return rows.join(leaks.select("_row"), "_row", "left_anti").select(*docs.columns)
+    return drop_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
