@@ -1,12 +1,13 @@
 """Find documents that hold benchmark passages, by latent semantic retrieval.
 
 Benchmark items are cut into passages. TF-IDF weights, with document frequencies
-from the whole corpus, turn each passage into a sparse row. Passages are taken in
-groups, and an SVD gives each group a small space with a direction for every passage,
-so none is lost however many there are. In one scan, every stretch of every document
-is projected into all the spaces; stretches near a passage by cosine are candidates,
-and so are those that hold half its weight, whatever stands around it. A candidate
-counts when the longest common subsequence
+from the whole corpus, turn each passage into a sparse row. A randomised SVD,
+distributed over the passages, finds a latent space with far fewer directions than
+passages, in which words that keep the same company lie together. In one scan, every
+stretch of every document is projected into it; stretches near a passage by cosine
+are candidates, though they may share none of its rare words. So that no copy is
+lost to the small space, stretches that share enough weight with a passage word for
+word are candidates too. A candidate counts when the longest common subsequence
 of words covers nearly all of the passage, or, for a paraphrase, a good part of it
 together with most of the passage's closing words, where an item's answer stands.
 
@@ -31,12 +32,16 @@ from pyspark.sql import functions as F
 
 from stormline.llm.words import BARE_WORDS, text_buffer, text_chunks, word_hashes
 
-ITEMS = 5000  # benchmark items searched for in one scan of the corpus
+PASSAGES = 5000  # searched for in one scan of the corpus
 PASSAGE = 64  # words of a passage, and of a stretch of a document
 STRIDE = 16
 SEARCH_BYTES = 1 << 18  # of text searched at once
 MIN_WORDS = 8
-RANK = 128  # passages of one latent space, so that it has a direction for each
+GROUP = 128  # passages multiplied at once
+RANK = 64  # directions of the latent space, at most a quarter of the passages
+SPARE = 8  # further directions while the space is sought
+ROUNDS = 3
+LATENT_NEAR = 0.8
 NEAR = 0.4
 HELD = 0.49  # of two neighbouring stretches that a copy lies in, one has half its weight
 COPIED, PARAPHRASED, ANSWERED = 0.8, 0.5, 0.6
@@ -99,24 +104,36 @@ def word_rarity(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return rarity
 
 
-def latent_spaces(passages: DataFrame, rarity: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Passage numbers, words and right singular vectors (words by rank) of each group's TF-IDF rows.
+def latent_basis(passages: DataFrame, rarity: np.ndarray, rank: int) -> np.ndarray:
+    """Leading right singular vectors (words by rank) of the passages' TF-IDF rows, by a randomised SVD.
 
-    ``passages`` has the columns ``group``, ``passage`` and the array ``features``. Rows have
-    length 1, so a long passage counts no more than a short one, and every direction is kept.
+    ``passages`` has the columns ``group`` and the array ``features``. Rows have length 1, so a
+    long passage counts no more than a short one. Each round multiplies random directions by the
+    rows and back, group by group, and adds the products up by word.
     """
-    def decompose(rows: pd.DataFrame) -> pd.DataFrame:
-        words, places = np.unique(np.concatenate(rows["features"].tolist()), return_inverse=True)
-        matrix = np.zeros((len(rows), len(words)))
-        np.add.at(matrix, (np.repeat(np.arange(len(rows)), rows["features"].map(len)), places), rarity[words[places]])
-        matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
-        basis = np.linalg.svd(matrix, full_matrices=False)[2].T
-        return pd.DataFrame({"passages": [rows["passage"].tolist()], "words": [words.tolist()],
-                             "basis": [basis.astype(np.float32).tobytes()]})
-
-    spaces = passages.groupBy("group").applyInPandas(decompose, "passages array<int>, words array<int>, basis binary")
-    return [(np.array(r["passages"]), np.array(r["words"]), np.frombuffer(r["basis"], np.float32).reshape(len(r["words"]), -1))
-            for r in spaces.collect()]
+    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(rarity), rank + SPARE)))[0]
+    names = [f"along_{i}" for i in range(basis.shape[1])]
+    schema = "feature int, " + ", ".join(f"{name} double" for name in names)
+
+    def through(directions: np.ndarray):
+        def multiply(rows: pd.DataFrame) -> pd.DataFrame:
+            words, places = np.unique(np.concatenate(rows["features"].tolist()), return_inverse=True)
+            matrix = np.zeros((len(rows), len(words)))
+            np.add.at(matrix, (np.repeat(np.arange(len(rows)), rows["features"].map(len)), places), rarity[words[places]])
+            matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
+            product = pd.DataFrame(matrix.T @ (matrix @ directions[words]), columns=names)
+            product.insert(0, "feature", words)
+            return product
+        return multiply
+
+    for _ in range(ROUNDS):
+        sums = passages.groupBy("group").applyInPandas(through(basis), schema) \
+            .groupBy("feature").agg(*[F.sum(name).alias(name) for name in names]).toPandas()
+        product = np.zeros_like(basis)
+        product[sums["feature"]] = sums[names]
+        strength, turn = np.linalg.eigh(basis.T @ product)
+        found, basis = basis @ turn[:, ::-1][:, :rank], np.linalg.qr(product)[0]
+    return found[:, strength[::-1][:rank] > 1e-9 * strength[-1]]
 
 
 def _stretch_sums(values: np.ndarray, block: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -133,20 +150,24 @@ def _stretch_sums(values: np.ndarray, block: np.ndarray, owner: np.ndarray) -> n
 
 
 class PassageIndex:
-    """Passages in their latent spaces, ready to search documents for."""
+    """Passages in their latent space and word by word, ready to search documents for."""
 
     def __init__(self, owners: list[int], passages: list[np.ndarray], vocabulary: np.ndarray,
-                 rarity: np.ndarray, spaces: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
+                 rarity: np.ndarray, basis: np.ndarray):
         self.owners, self.passages, self.vocabulary = owners, [p.tolist() for p in passages], vocabulary
         self.counts = [Counter(p) for p in self.passages]
         self.weights = (rarity ** 2).astype(np.float32)
+        self.basis = (rarity[:, None] * basis).astype(np.float32)
         self.groups = []
-        for numbers, words, basis in spaces:
-            rows = rarity[words].astype(np.float32)[:, None] * basis
-            latent = np.stack([rows[np.searchsorted(words, np.searchsorted(vocabulary, passages[n]))].sum(axis=0)
-                               for n in numbers])
-            length = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
-            self.groups.append((numbers, words, rows, latent / length[:, None], length))
+        for start in range(0, len(passages), GROUP):
+            features = [np.searchsorted(vocabulary, p) for p in passages[start:start + GROUP]]
+            words, places = np.unique(np.concatenate(features), return_inverse=True)
+            rows = np.zeros((len(words), len(features)), np.float32)
+            np.add.at(rows, (places, np.repeat(np.arange(len(features)), [len(f) for f in features])), 1)
+            length = np.maximum(np.sqrt(self.weights[words] @ rows ** 2), 1e-9)
+            latent = np.stack([self.basis[f].sum(axis=0) for f in features])
+            latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+            self.groups.append((start, words, self.weights[words, None] * rows / length, length, latent))
 
     def candidates(self, hashes: np.ndarray, first: np.ndarray):
         """(start word, text, passage) of all stretches near a passage or holding much of it."""
@@ -157,15 +178,18 @@ class PassageIndex:
         text = np.searchsorted(first, found, side="right") - 1
         block = offset[text] + (found - first[text]) // STRIDE
         near = NEAR * np.sqrt(_stretch_sums(self.weights[features], block, owner))
-        for numbers, words, rows, latent, length in self.groups:
+        meaning = _stretch_sums(self.basis[features], block, owner)
+        meaning /= np.maximum(np.linalg.norm(meaning, axis=1, keepdims=True), 1e-9)
+        for start, words, rows, length, latent in self.groups:
             places = np.full(len(self.vocabulary), -1)
             places[words] = np.arange(len(words))
             places = places[features]
             shared = places >= 0
-            along = _stretch_sums(rows[places[shared]], block[shared], owner) @ latent.T
-            for place, column in np.argwhere((along > 0) & (along >= np.minimum(near[:, None], HELD * length))).tolist():
-                start = first[owner[place]] + (place - offset[owner[place]]) * STRIDE
-                yield int(start), int(owner[place]), int(numbers[column])
+            along = _stretch_sums(rows[places[shared]], block[shared], owner)
+            held = (along > 0) & (along >= np.minimum(near[:, None], HELD * length))
+            for place, column in np.argwhere(held | (meaning @ latent.T >= LATENT_NEAR)).tolist():
+                word = first[owner[place]] + (place - offset[owner[place]]) * STRIDE
+                yield int(word), int(owner[place]), start + column
 
     def matches(self, hashes: np.ndarray, first: np.ndarray) -> dict[tuple[int, int], tuple[float, int]]:
         """For each (text, item) that holds a passage: the share of it in common, and the stretch's first word."""
@@ -191,18 +215,20 @@ def passage_indexes(texts: DataFrame, benchmark: DataFrame, item_column: str = "
     spark = texts.sparkSession
     items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col("text").cast("string").alias("text")) \
         .where("text is not null")
-    blocks = -(-items.count() // ITEMS)
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    size = items.agg(F.sum(F.ceil(words / PASSAGE))).first()[0] or 0
+    blocks = -(-size // PASSAGES)
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).orderBy("item", "text")
+        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text")
         owners, passages = cut_passages([(r["item"], r["text"]) for r in part.collect()])
         if not passages:
             continue
         vocabulary = np.unique(np.concatenate(passages))
         rarity = word_rarity(texts, vocabulary)
-        groups = -(-len(passages) // RANK)
-        features = spark.createDataFrame([(n % groups, n, np.searchsorted(vocabulary, p).tolist())
-                                          for n, p in enumerate(passages)], "group int, passage int, features array<int>")
-        yield PassageIndex(owners, passages, vocabulary, rarity, latent_spaces(features, rarity))
+        features = spark.createDataFrame([(n // GROUP, np.searchsorted(vocabulary, p).tolist())
+                                          for n, p in enumerate(passages)], "group int, features array<int>")
+        basis = latent_basis(features, rarity, min(RANK, -(-len(passages) // 4)))
+        yield PassageIndex(owners, passages, vocabulary, rarity, basis)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",

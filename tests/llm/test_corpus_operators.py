@@ -7,11 +7,12 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stormline.llm import backoff_lm, language_id, line_frequency
+from stormline.llm import backoff_lm, decontaminate, language_id, line_frequency
 from stormline.llm.backoff_lm import BACKOFF, backoff_scores
 from stormline.llm.decontaminate import common_subsequence, find_leaks
 from stormline.llm.mixing import draw_copies, mix_documents, source_targets
@@ -20,6 +21,7 @@ from stormline.llm.repetition import quality_rules
 from stormline.llm.reshard import cheapest_flow, reshard
 from stormline.llm.token_counts import count_tokens
 from stormline.llm.token_store import open_tokens, stored_documents, write_tokens
+from stormline.llm.words import BARE_WORDS, text_buffer, word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, id int, size string"
@@ -127,6 +129,32 @@ def test_backoff_scores_equal_plain_counts(docs, rows, scratch, monkeypatch, ord
             assert row["score"] is None
 
 
+def test_paraphrase_without_a_rare_word_in_common(spark, monkeypatch):
+    # Made-up words: 20 topics of 16 rare words, of which an item uses 8, among common words.
+    rng = random.Random(3)
+    common = [f"common{i}" for i in range(60)]
+    plain = {(topic, turn): rng.sample(common, 12) for topic in range(20) for turn in range(4)}
+
+    def item(topic, turn, rare):
+        frame = plain[topic, turn]
+        return " ".join([w for i, place in enumerate(rare) for w in (f"t{topic}w{place % 16}", frame[i])] + frame[8:])
+
+    items = [(4 * topic + turn, item(topic, turn, range(4 * turn, 4 * turn + 8))) for topic, turn in plain]
+    docs = [(i, " ".join(rng.sample(common, 60))) for i in range(40)]
+    docs.append((100, item(5, 0, range(15, 7, -1))))
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert (100, 20) in {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, benchmark).collect()}
+
+    index = next(decontaminate.passage_indexes(docs, benchmark))
+    assert index.basis.shape[1] == 20
+    words = word_hashes(*text_buffer(pa.array([item(5, 0, range(15, 7, -1))], pa.large_string())), BARE_WORDS)
+    owner = {number for number, item_id in enumerate(index.owners) if item_id == 20}
+    assert owner <= {number for _, _, number in index.candidates(*words)}
+    monkeypatch.setattr(decontaminate, "LATENT_NEAR", 2)
+    assert not owner & {number for _, _, number in index.candidates(*words)}
+
+
 def test_leaks_copied_and_paraphrased(spark):
     draw = random.Random(8)
     words = [f"t{i}" for i in range(3000)]
