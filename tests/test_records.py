@@ -1,6 +1,7 @@
 """Record-level jobs: round trips, idempotent writes, approximations within their bounds."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,29 @@ def test_upsert_replay_changes_nothing(spark, scratch):
         ("a", "2"), ("b", "1"), ("c", "1")]
 
 
+def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+    path = f"{scratch}/buckets"
+    want = {}
+
+    def merge(batch, rows):
+        merge_batch(spark, path, spark.createDataFrame(rows, "key long, value string"), batch, ["key"])
+        want.update(rows)
+        files = {str(f): f.stat().st_mtime_ns for f in Path(path).rglob("*.parquet")}
+        assert _sorted(read_version(spark, path, schema), "key", "value") == sorted(want.items())
+        return files
+
+    schema = spark.createDataFrame([], "key long, value string").schema
+    assert read_version(spark, path, schema).count() == 0
+    first = merge(0, [(key, "old") for key in range(300)])
+    second = merge(1, [(7, "new")])
+    assert first.items() <= second.items() and len(second) == len(first) + 1
+    third = merge(2, [(7, "newer")])
+    assert len(third) == len(second) and len(third.items() - second.items()) == 1
+    merge_batch(spark, path, spark.createDataFrame([], schema), 3, ["key"])
+    assert _sorted(read_version(spark, path, schema), "key", "value") == sorted(want.items())
+    assert dict(_sorted(read_version(spark, path, schema, before=2), "key", "value"))[7] == "new"
+
+
 def test_approximations_within_bounds(spark, data_dir):
     readings = tables.readings(spark, f"{data_dir}/sf0.01")
     est = {r["location"]: r["stations_estimate"] for r in
