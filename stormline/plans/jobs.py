@@ -9,12 +9,13 @@ write under the session's shared work folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stormline.operators import decode
-from stormline.plans import curation, envelope, fold, gaps, incidents, records, station, tables
+from stormline.plans import curation, envelope, feed_health, fold, gaps, incidents, records, station, tables
 from stormline.plans.staging import stage_decoded
 from stormline.session import run_folder
 from stormline.sources.records import ALERTS_TOPIC, READINGS_TOPIC, distinct_records
@@ -323,6 +324,17 @@ def consumer_delay_per_partition(spark: SparkSession, tables_dir: str) -> DataFr
                                   tables.alert_records(spark, tables_dir))
 
 
+def topic_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_health.topic_health_report(tables.reading_records(spark, tables_dir),
+                                           tables.alert_records(spark, tables_dir))
+
+
+def grace_period_losses(spark: SparkSession, tables_dir: str,
+                        graces: Sequence[timedelta] = feed_health.GRACES) -> DataFrame:
+    return feed_health.grace_period_losses(tables.reading_records(spark, tables_dir),
+                                           tables.alert_records(spark, tables_dir), graces)
+
+
 # ---------------------------------------------------------------- curation and incidents
 
 def curate_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def both_topics(reading_records: DataFrame, alert_records: DataFrame) -> DataFra
         alert_records.select(*RECORD_COLUMNS))
 
 
-def _utc_day(ts: str):
+def utc_day(ts: str):
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
@@ -60,7 +60,7 @@ def land_records(reading_records: DataFrame, alert_records: DataFrame, path: str
     """
     rows = both_topics(reading_records, alert_records)
     slices = slices_per_day or slices_for(rows, rows_per_file)
-    rows = rows.withColumn("day", _utc_day("timestamp")) \
+    rows = rows.withColumn("day", utc_day("timestamp")) \
         .withColumn("_slice", F.pmod(F.col("offset"), F.lit(slices)))
     unique = rows.repartition("topic", "day", "_slice").distinct().drop("_slice")
     write_partitioned(unique, path, ["topic", "day"])
@@ -84,18 +84,21 @@ def audit_input_log(reading_records: DataFrame, alert_records: DataFrame, path:
     return lines
 
 
-def resent_records(reading_records: DataFrame, alert_records: DataFrame) -> DataFrame:
-    """Records equal in key, value and timestamp to an earlier record of their topic."""
+def sent_again(rows: DataFrame) -> DataFrame:
+    """Records equal in key, value and timestamp to an earlier one of their topic, with ``original``, the first."""
     # Copies of a row fall in the same window group and do not change its
     # earliest record, so only the (small) result needs de-duplication.
-    rows = both_topics(reading_records, alert_records)
     same = Window.partitionBy("topic", "key", "value", "timestamp")
     first = F.min(F.struct("partition", "offset")).over(same)
-    return rows.select("topic", "partition", "offset", first.alias("_orig")) \
-        .where(F.struct("partition", "offset") != F.col("_orig")) \
-        .select("topic", "partition", "offset",
-                F.col("_orig.partition").alias("original_partition"),
-                F.col("_orig.offset").alias("original_offset")).distinct()
+    return rows.select("topic", "partition", "offset", "timestamp", first.alias("original")) \
+        .where(F.struct("partition", "offset") != F.col("original")).distinct()
+
+
+def resent_records(reading_records: DataFrame, alert_records: DataFrame) -> DataFrame:
+    """Records equal in key, value and timestamp to an earlier record of their topic."""
+    return sent_again(both_topics(reading_records, alert_records)).select(
+        "topic", "partition", "offset", F.col("original.partition").alias("original_partition"),
+        F.col("original.offset").alias("original_offset"))
 
 
 def replayed_rows_per_partition(reading_records: DataFrame,

@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import compare
-from stormline.plans import curation_sql, gaps_sql, incidents_sql, jobs, records_sql, station_sql
+from stormline.plans import curation_sql, feed_health_sql, gaps_sql, incidents_sql, jobs, records_sql, station_sql
 from stormline.streaming import jobs as stream_jobs
 from stormline.streaming import streaming_sql
 
@@ -55,6 +55,8 @@ CASES = [
     (jobs.consumer_offset_resets, gaps_sql.CONSUMER_OFFSET_RESETS_SQL),
     (jobs.consumer_commit_gaps, gaps_sql.CONSUMER_COMMIT_GAPS_SQL),
     (jobs.consumer_delay_per_partition, records_sql.CONSUMER_DELAY_SQL),
+    (jobs.topic_health_report, feed_health_sql.TOPIC_HEALTH_REPORT_SQL),
+    (jobs.grace_period_losses, feed_health_sql.GRACE_PERIOD_LOSSES_SQL),
     (jobs.curate_telemetry, curation_sql.CLEAN_TELEMETRY_SQL),
     (jobs.payload_field_profile, curation_sql.PAYLOAD_FIELD_PROFILE_SQL),
     (jobs.red_zone_episodes, incidents_sql.RED_ZONE_EPISODES_SQL),
