@@ -86,7 +86,7 @@ def stream_records(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def arrival_disorder(spark: SparkSession, path: str) -> timedelta:
+def arrival_disorder(spark: SparkSession, path: str, ts: str = "timestamp") -> timedelta:
     """The most by which a stored record can trail the newest one when its file is streamed.
 
     File streams take files by modification time. Each record is held against the
@@ -94,10 +94,10 @@ def arrival_disorder(spark: SparkSession, path: str) -> timedelta:
     drops none of them, however the files are grouped into batches. Only one row per
     modification time is put in order.
     """
-    files = spark.read.schema(ENVELOPE_SCHEMA).parquet(path) \
+    files = spark.read.schema(T.StructType([T.StructField(ts, T.TimestampType())])).parquet(path) \
         .groupBy(F.col("_metadata.file_modification_time").alias("written")) \
-        .agg(F.unix_micros(F.min("timestamp")).alias("oldest"),
-             F.unix_micros(F.max("timestamp")).alias("newest"))
+        .agg(F.unix_micros(F.min(ts)).alias("oldest"),
+             F.unix_micros(F.max(ts)).alias("newest"))
     trail = F.max("newest").over(Window.orderBy("written")) - F.col("oldest")
     widest = files.select(trail.alias("trail")).agg(F.max("trail")).first()[0]
     return timedelta(microseconds=widest or 0)

@@ -9,10 +9,13 @@ final rows as a batch DataFrame: per key, the latest published row.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
+from stormline.functions.timecols import HOUR, window_start
+from stormline.operators import decode
 from stormline.plans import records as record_plans
 from stormline.plans import tables
 from stormline.session import run_folder
@@ -25,7 +28,7 @@ from stormline.sources.records import (
     stream_records,
     table_path,
 )
-from stormline.sources.replay import arrival_slice, write_replay_files
+from stormline.sources.replay import replay
 from stormline.streaming import aggregates, bands
 from stormline.streaming.incremental import (
     ENVELOPE_SCHEMA,
@@ -35,6 +38,15 @@ from stormline.streaming.incremental import (
     snapshot_columns,
     start_weather_job,
 )
+from stormline.streaming.lateness import (
+    HOUR_COUNTS_SCHEMA,
+    after,
+    count_hours,
+    hour_end,
+    in_time,
+    merge_by_key,
+    slowest_clock,
+)
 from stormline.streaming.state import each_once
 from stormline.streaming.sinks import batch_folders, read_latest, run_until_caught_up
 from stormline.streaming.upsert import read_version
@@ -97,11 +109,11 @@ def restart_from_checkpoint(spark: SparkSession, tables_dir: str, files: int = 6
     from the same checkpoint and output folder.
     """
     root = run_folder(spark, "restart_from_checkpoint")
-    source = arrival_slice(read_records(spark, table_path(tables_dir, tables.READING_RECORDS)), files)
     inbox = f"{root}/inbox"
     counts_schema = None
-    for arrived in (F.col("_file") < stop_after, F.col("_file") >= stop_after):
-        source.where(arrived).drop("_file").write.mode("append").parquet(inbox)
+    for arrived in replay(read_records(spark, table_path(tables_dir, tables.READING_RECORDS)), inbox, files):
+        if arrived + 1 not in (stop_after, files):
+            continue
         counts = aggregates.readings_per_station(stream_records(spark, inbox))
         counts_schema = counts.schema
         run_until_caught_up(counts.writeStream.outputMode("update")
@@ -115,10 +127,9 @@ def _disorder(spark: SparkSession, tables_dir: str) -> timedelta:
                for name in (tables.READING_RECORDS, tables.ALERT_RECORDS))
 
 
-def _stage_pairs(spark: SparkSession, pairs: DataFrame, root: str) -> DataFrame:
+def _stage_pairs(pairs: DataFrame, root: str) -> None:
     run_until_caught_up(pairs.writeStream.outputMode("append").format("parquet")
                         .option("path", f"{root}/pairs"), f"{root}/pairs_checkpoint")
-    return spark.readStream.schema(pairs.schema).parquet(f"{root}/pairs")
 
 
 def stream_interval_join_station(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +138,7 @@ def stream_interval_join_station(spark: SparkSession, tables_dir: str) -> DataFr
     pairs = bands.station_pairs(table_stream(spark, tables_dir, tables.READING_RECORDS),
                                 table_stream(spark, tables_dir, tables.ALERT_RECORDS),
                                 max_disorder=_disorder(spark, tables_dir))
-    _stage_pairs(spark, pairs, root)
+    _stage_pairs(pairs, root)
     return spark.read.schema(pairs.schema).parquet(f"{root}/pairs")
 
 
@@ -145,59 +156,66 @@ def stream_latest_alert_temperature(spark: SparkSession, tables_dir: str) -> Dat
     return _updates_job(spark, latest, "stream_latest_alert_temperature", ["location"])
 
 
-def stream_hourly_max_alert_location(spark: SparkSession, tables_dir: str,
-                                     files: int = 8) -> DataFrame:
-    """Hourly near-alert maxima per location, each emitted once its hour has closed.
+def _replay_in_time(spark: SparkSession, tables_dir: str, name: str, decoder: Callable[[DataFrame], DataFrame],
+                    closes: Column, root: str, files: int,
+                    then: Callable[[DataFrame, int], None] | None = None) -> DataFrame | None:
+    """Replay a topic, and stage its decoded rows that arrive before they close, or hand them to ``then``."""
+    staged = f"{root}/{name}"
+    for _ in replay(read_records(spark, table_path(tables_dir, name)), f"{staged}/inbox", files):
+        rows = each_once(decoder(stream_records(spark, f"{staged}/inbox")))
+        run_until_caught_up(rows.writeStream.foreachBatch(
+            in_time(f"{staged}/clocks", closes, then or batch_folders(f"{staged}/rows"))), f"{staged}/checkpoint")
+    return None if then else spark.readStream.schema(rows.schema).parquet(f"{staged}/rows")
+
+
+def _staged_disorder(spark: SparkSession, root: str) -> timedelta:
+    return max(arrival_disorder(spark, f"{root}/{name}/rows", "ts")
+               for name in (tables.READING_RECORDS, tables.ALERT_RECORDS))
 
-    Both topics are replayed in arrival order; readings whose hour had closed
-    when they arrived are dropped, and hours still open at the end of the
-    input are not emitted.
+
+def stream_hourly_max_alert_location(spark: SparkSession, tables_dir: str, files: int = 2) -> DataFrame:
+    """Hourly near-alert maxima per location, of the hours that have closed for good.
+
+    Readings and alerts that arrive after their hour has closed are dropped. An hour's maximum
+    is final, and returned, once every partition of both topics is a band past its end.
     """
     root = run_folder(spark, "stream_hourly_max_alert_location")
-    for name in (tables.READING_RECORDS, tables.ALERT_RECORDS):
-        write_replay_files(read_records(spark, table_path(tables_dir, name)),
-                           f"{root}/inbox/{name}", files)
-    in_time = bands.arrived_in_time(stream_records(spark, f"{root}/inbox/{tables.READING_RECORDS}", 1))
-    run_until_caught_up(in_time.writeStream.outputMode("append").format("parquet")
-                        .option("path", f"{root}/in_time"), f"{root}/in_time_checkpoint")
-    disorder = max(arrival_disorder(spark, f"{root}/inbox/{name}")
-                   for name in (tables.READING_RECORDS, tables.ALERT_RECORDS))
-    pairs = bands.location_pairs(stream_records(spark, f"{root}/in_time"),
-                                 stream_records(spark, f"{root}/inbox/{tables.ALERT_RECORDS}"),
-                                 max_disorder=disorder)
-    hourly = bands.hourly_max_from_pairs(_stage_pairs(spark, pairs, root))
-    run_until_caught_up(hourly.writeStream.outputMode("append").format("parquet")
-                        .option("path", f"{root}/out"), f"{root}/checkpoint")
-    return spark.read.schema(hourly.schema).parquet(f"{root}/out")
-
-
-def stream_join_state_expiry(spark: SparkSession, tables_dir: str, files: int = 8) -> DataFrame:
-    """Station pairs from streams whose join state expires after twice the band.
-
-    Both topics are replayed in arrival order; a record arriving after its
-    partners' state expired forms no pair, which bounds the state. Records within
-    the band of each other always meet, whichever arrives first.
+    readings = _replay_in_time(spark, tables_dir, tables.READING_RECORDS, decode.readings, hour_end(), root, files)
+    alerts = _replay_in_time(spark, tables_dir, tables.ALERT_RECORDS, decode.alerts, hour_end(), root, files)
+    hourly = bands.decoded_location_pairs(readings, alerts, max_disorder=_staged_disorder(spark, root)) \
+        .select("location", window_start("reading_ts").alias("window_start"),
+                F.col("temperature").alias("max_temperature"))
+    keys = ["location", "window_start"]
+    fold = merge_by_key(f"{root}/maxima", keys, "max_temperature", F.max)
+    run_until_caught_up(hourly.writeStream.foreachBatch(
+        lambda pairs, batch_id: fold(pairs.groupBy(*keys).agg(F.max("max_temperature").alias("max_temperature")),
+                                     batch_id)), f"{root}/checkpoint")
+    reached = slowest_clock(spark, *(f"{root}/{name}/clocks" for name in (tables.READING_RECORDS, tables.ALERT_RECORDS)))
+    closed = after("window_start", HOUR + bands.BAND) <= F.lit(reached.first()["reached"])
+    return read_version(spark, f"{root}/maxima", hourly.schema).where(closed)
+
+
+def stream_join_state_expiry(spark: SparkSession, tables_dir: str, files: int = 2) -> DataFrame:
+    """Station pairs without the records that arrive more than the band late.
+
+    Such a record's partners have left the join state of a stream without a grace period, so
+    it forms no pair; that bounds the state. All other records within the band meet.
     """
     root = run_folder(spark, "stream_join_state_expiry")
-    for name in (tables.READING_RECORDS, tables.ALERT_RECORDS):
-        write_replay_files(read_records(spark, table_path(tables_dir, name)),
-                           f"{root}/inbox/{name}", files)
-    pairs = bands.station_pairs(stream_records(spark, f"{root}/inbox/{tables.READING_RECORDS}", 1),
-                                stream_records(spark, f"{root}/inbox/{tables.ALERT_RECORDS}", 1),
-                                max_disorder=2 * bands.BAND)
-    _stage_pairs(spark, pairs, root)
+    expires = after("ts", bands.BAND + timedelta(microseconds=1))
+    readings = _replay_in_time(spark, tables_dir, tables.READING_RECORDS, decode.readings, expires, root, files)
+    alerts = _replay_in_time(spark, tables_dir, tables.ALERT_RECORDS, decode.alerts, expires, root, files)
+    pairs = bands.decoded_station_pairs(readings, alerts, max_disorder=_staged_disorder(spark, root))
+    _stage_pairs(pairs, root)
     return spark.read.schema(pairs.schema).parquet(f"{root}/pairs")
 
 
-def hourly_count_late_drop(spark: SparkSession, tables_dir: str, files: int = 8) -> DataFrame:
-    """Hourly counts per station from an arrival-order replay, zero grace for late readings."""
+def hourly_count_late_drop(spark: SparkSession, tables_dir: str, files: int = 2) -> DataFrame:
+    """Readings per station and hour, without those whose hour had closed when they arrived."""
     root = run_folder(spark, "hourly_count_late_drop")
-    write_replay_files(read_records(spark, table_path(tables_dir, tables.READING_RECORDS)),
-                       f"{root}/inbox", files)
-    counts = bands.hourly_counts_zero_grace(stream_records(spark, f"{root}/inbox", 1))
-    run_until_caught_up(counts.writeStream.outputMode("update")
-                        .foreachBatch(batch_folders(f"{root}/out")), f"{root}/checkpoint")
-    return read_latest(spark, f"{root}/out", counts.schema, ["station", "window_start"])
+    _replay_in_time(spark, tables_dir, tables.READING_RECORDS, decode.readings, hour_end(), root, files,
+                    count_hours(f"{root}/counts"))
+    return read_version(spark, f"{root}/counts", HOUR_COUNTS_SCHEMA)
 
 
 def stream_publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ so most of these restate a batch query; the stacked and joined forms are
 written out here.
 """
 
-from stormline.plans.reference_sql import DECODED_CTES
+from stormline.plans.reference_sql import DECODED_CTES, HOUR_OF_TS
 from stormline.plans.station_sql import (
     COLDEST_RED_ALERT_SQL,
     INTERVAL_JOIN_STATION_SQL,
@@ -46,3 +46,39 @@ select coalesce(lr.station, la.station) as station, lr.l.ts as last_reading_ts,
        la.l.ts as last_alert_ts, la.l.type as last_alert_type,
        coalesce(n_readings, 0) as n_readings, coalesce(n_alerts, 0) as n_alerts
 from lr full join la on lr.station = la.station"""
+
+# Each row with the newest time that its partition had carried when the row arrived.
+_CLOCKED = DECODED_CTES + """
+, clocked_readings as (
+  select *, max(ts) over (partition by "partition" order by "offset") as clock from readings),
+clocked_alerts as (
+  select *, max(ts) over (partition by "partition" order by "offset") as clock from alerts)"""
+
+_HOUR_OPEN = "epoch_us(clock) < (epoch_us(ts) // 3600000000 + 1) * 3600000000"
+
+HOURLY_COUNT_LATE_DROP_SQL = _CLOCKED + f"""
+select station, {HOUR_OF_TS} as window_start, count(*) as n
+from clocked_readings where station is not null and {_HOUR_OPEN} group by all"""
+
+STREAM_HOURLY_MAX_ALERT_LOCATION_SQL = _CLOCKED + f"""
+, r as (select * from clocked_readings where {_HOUR_OPEN}),
+a as (select * from clocked_alerts where {_HOUR_OPEN}),
+reached as (
+  select min(clock) as reached from (
+    select max(ts) as clock from readings group by "partition"
+    union all select max(ts) from alerts group by "partition")),
+near as (
+  select * from r where exists (
+    select 1 from a where a.location = r.location
+      and r.ts between a.ts - interval 60 minute and a.ts + interval 60 minute))
+select location, {HOUR_OF_TS} as window_start, max(temperature) as max_temperature
+from near cross join reached
+where (epoch_us(ts) // 3600000000 + 2) * 3600000000 <= epoch_us(reached) group by all"""
+
+STREAM_JOIN_STATE_EXPIRY_SQL = _CLOCKED + """
+select a."partition" as alert_partition, a."offset" as alert_offset,
+       r."partition" as reading_partition, r."offset" as reading_offset,
+       r.station, r.temperature, a.ts as alert_ts, r.ts as reading_ts, greatest(a.ts, r.ts) as pair_ts
+from clocked_alerts a join clocked_readings r
+  on a.station = r.station and r.ts between a.ts - interval 60 minute and a.ts + interval 60 minute
+where a.type = 'red' and a.clock <= a.ts + interval 60 minute and r.clock <= r.ts + interval 60 minute"""

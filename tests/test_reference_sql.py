@@ -73,6 +73,9 @@ CASES = [
     (stream_jobs.stream_latest_alert_temperature,
      streaming_sql.STREAM_LATEST_ALERT_TEMPERATURE_SQL),
     (stream_jobs.stream_red_alert_hourly_avg, streaming_sql.STREAM_RED_ALERT_HOURLY_AVG_SQL),
+    (stream_jobs.hourly_count_late_drop, streaming_sql.HOURLY_COUNT_LATE_DROP_SQL),
+    (stream_jobs.stream_hourly_max_alert_location, streaming_sql.STREAM_HOURLY_MAX_ALERT_LOCATION_SQL),
+    (stream_jobs.stream_join_state_expiry, streaming_sql.STREAM_JOIN_STATE_EXPIRY_SQL),
     (stream_jobs.station_snapshot_upsert, streaming_sql.STATION_SNAPSHOT_SQL),
 ]
 

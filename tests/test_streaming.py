@@ -8,12 +8,16 @@ from fixtures import at, frames, golden_rows
 from stormline.plans import station
 from stormline.operators import decode
 from stormline.sources.records import arrival_disorder, stream_records
+from stormline.sources.replay import replay
 from stormline.streaming import aggregates, bands
 from stormline.streaming.incremental import (
     ENVELOPE_SCHEMA,
     JobFolders,
     start_weather_job,
 )
+from stormline.streaming.lateness import HOUR_COUNTS_SCHEMA, count_hours, hour_end, in_time
+from stormline.streaming.state import each_once
+from stormline.streaming.upsert import read_version
 from stormline.streaming.sinks import batch_folders, read_batches, read_latest, run_until_caught_up
 from stormline.plans import envelope
 
@@ -82,15 +86,12 @@ def test_zero_grace_drops_late_readings(spark, scratch):
     readings, _ = golden_rows()
     r, _ = frames(spark, readings, [])
     inbox = f"{scratch}/in"
-    counts = None
     # Arrival order: (13), then (11), then (1, 2). Once 14:00 has been seen, the
     # 11:00 and 10:00 hours are closed, so the later arrivals are dropped.
     for seqs in ((13,), (11,), (1, 2)):
         _write(r.where(F.col("offset").isin(*seqs)), inbox)
-        counts = bands.hourly_counts_zero_grace(stream_records(spark, inbox, 1))
-        run_until_caught_up(counts.writeStream.outputMode("update")
-                            .foreachBatch(batch_folders(f"{scratch}/out")), f"{scratch}/ckpt")
-    final = read_latest(spark, f"{scratch}/out", counts.schema, ["station", "window_start"])
+        _count_in_time(spark, scratch)
+    final = read_version(spark, f"{scratch}/counts", HOUR_COUNTS_SCHEMA)
     got = _sorted(final, "station", "window_start", "n")
     assert [(s, w.hour, n) for s, w, n in got] == [("WS1", 14, 1)]
 
@@ -136,13 +137,12 @@ def test_late_reading_updates_earlier_alert(spark):
 def test_continuous_job_over_odd_replay_equals_batch(spark, data_dir, scratch):
     import json
     from stormline.plans import tables
-    from stormline.sources.replay import write_replay_files
 
     folder = f"{data_dir}/odd"
     readings = tables.reading_records(spark, folder)
     alerts = tables.alert_records(spark, folder)
-    write_replay_files(readings, f"{scratch}/r", files=4)
-    write_replay_files(alerts, f"{scratch}/a", files=4)
+    list(replay(readings.coalesce(1), f"{scratch}/r", files=4))
+    list(replay(alerts.coalesce(1), f"{scratch}/a", files=4))
     folders = JobFolders(f"{scratch}/job")
     start_weather_job(stream_records(spark, f"{scratch}/r", 1),
                       stream_records(spark, f"{scratch}/a", 1), folders).awaitTermination()
@@ -160,16 +160,14 @@ def test_continuous_job_over_odd_replay_equals_batch(spark, data_dir, scratch):
 def test_continuous_job_resumes_after_stop(spark, data_dir, scratch):
     import json
     from stormline.plans import tables
-    from stormline.sources.replay import write_replay_files
-    from stormline.streaming.upsert import read_version
 
     folder = f"{data_dir}/sf0.001"
     readings = tables.reading_records(spark, folder)
     alerts = tables.alert_records(spark, folder)
     folders = JobFolders(f"{scratch}/job")
     for first, last in ((0, 1), (2, 3)):
-        write_replay_files(readings, f"{scratch}/r", 4, first, last)
-        write_replay_files(alerts, f"{scratch}/a", 4, first, last)
+        list(replay(readings.coalesce(1), f"{scratch}/r", 4, first, last))
+        list(replay(alerts.coalesce(1), f"{scratch}/a", 4, first, last))
         start_weather_job(stream_records(spark, f"{scratch}/r", 1),
                           stream_records(spark, f"{scratch}/a", 1), folders).awaitTermination()
     expected = envelope.results_envelope(decode.decode_readings(readings),
@@ -193,7 +191,6 @@ def test_continuous_job_resumes_after_stop(spark, data_dir, scratch):
 
 def test_snapshot_batch_replay_changes_nothing(spark, scratch):
     from stormline.streaming.incremental import SNAPSHOT_SCHEMA, snapshot_batch, snapshot_columns
-    from stormline.streaming.upsert import read_version
 
     readings, alerts = golden_rows()
     r, a = frames(spark, readings, alerts)
@@ -211,6 +208,16 @@ def test_snapshot_batch_replay_changes_nothing(spark, scratch):
                              ("WS3", 14.0, "red", 2, 1), ("WS4", 23.0, None, 1, 0)]
 
 
+def _in_time(spark, folder, then):
+    """Judge what is new in ``<folder>/in``, in one batch."""
+    rows = each_once(decode.readings(stream_records(spark, f"{folder}/in")))
+    run_until_caught_up(rows.writeStream.foreachBatch(in_time(f"{folder}/clocks", hour_end(), then)), f"{folder}/ckpt")
+
+
+def _count_in_time(spark, folder):
+    _in_time(spark, folder, count_hours(f"{folder}/counts"))
+
+
 def _arriving(spark, folder, times, first=0):
     """Made-up readings of one station and location, one file each, in order of arrival."""
     for number, (hour, minute) in enumerate(times, first):
@@ -225,25 +232,41 @@ def decode_schema():
 
 
 def test_late_reading_of_an_open_hour_counts(spark, scratch):
-    counts = None
     for number, time in enumerate([(12, 30), (12, 40), (12, 45), (12, 10), (14, 5), (12, 20)]):
         _arriving(spark, f"{scratch}/in", [time], number)
-        counts = bands.hourly_counts_zero_grace(stream_records(spark, f"{scratch}/in", 1))
-        run_until_caught_up(counts.writeStream.outputMode("update")
-                            .foreachBatch(batch_folders(f"{scratch}/out")), f"{scratch}/ckpt")
-    final = read_latest(spark, f"{scratch}/out", counts.schema, ["station", "window_start"])
+        _count_in_time(spark, scratch)
+    final = read_version(spark, f"{scratch}/counts", HOUR_COUNTS_SCHEMA)
     assert [(w.hour, n) for w, n in _sorted(final, "window_start", "n")] == [(12, 4), (14, 1)]
 
 
 def test_lateness_is_decided_on_arrival(spark, scratch):
     for number, time in enumerate([(10, 50), (10, 5), (17, 0), (10, 30), (17, 20), (17, 1)]):
         _arriving(spark, f"{scratch}/in", [time], number)
-        kept = bands.arrived_in_time(stream_records(spark, f"{scratch}/in", 1))
-        run_until_caught_up(kept.writeStream.outputMode("append").format("parquet")
-                            .option("path", f"{scratch}/out"), f"{scratch}/ckpt")
+        _in_time(spark, scratch, batch_folders(f"{scratch}/out"))
     assert _sorted(spark.read.parquet(f"{scratch}/out"), "offset") == [(0,), (1,), (2,), (4,), (5,)]
 
 
+def test_lateness_does_not_depend_on_batches(spark, scratch):
+    _arriving(spark, f"{scratch}/in", [(10, 50), (10, 5), (17, 0), (10, 30), (17, 20), (17, 1)])
+    readings = spark.read.schema(decode_schema()).parquet(f"{scratch}/in")
+    for files in (1, 2, 6):
+        case = f"{scratch}/{files}"
+        for _ in replay(readings, f"{case}/in", files):
+            _in_time(spark, case, batch_folders(f"{case}/out"))
+        assert _sorted(spark.read.parquet(f"{case}/out"), "offset") == [(0,), (1,), (2,), (4,), (5,)]
+
+
+def test_a_repeated_batch_is_judged_and_counted_as_before(spark, scratch):
+    readings = decode.readings(frames(spark, *golden_rows())[0])
+    judge = in_time(f"{scratch}/clocks", hour_end(), count_hours(f"{scratch}/counts"))
+    judge(readings.where(F.col("offset") <= 5), 0)
+    for _ in range(2):
+        judge(readings.where(F.col("offset") > 5), 1)
+        counts = read_version(spark, f"{scratch}/counts", HOUR_COUNTS_SCHEMA)
+        assert [(s, w.hour, n) for s, w, n in _sorted(counts, "station", "window_start", "n")] == [
+            ("WS1", 10, 3), ("WS1", 14, 1), ("WS2", 10, 1), ("WS3", 11, 2), ("WS4", 11, 1)]
+
+
 def test_a_record_two_days_late_still_meets_its_partner(spark, scratch):
     # Made-up readings and alerts: the alert's partner arrives after records two days newer.
     _arriving(spark, f"{scratch}/r", [(10, 0), (58, 0), (10, 30), (58, 10)])
