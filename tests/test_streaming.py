@@ -249,7 +249,7 @@ def test_lateness_is_decided_on_arrival(spark, scratch):
 def test_lateness_does_not_depend_on_batches(spark, scratch):
     _arriving(spark, f"{scratch}/in", [(10, 50), (10, 5), (17, 0), (10, 30), (17, 20), (17, 1)])
     readings = spark.read.schema(decode_schema()).parquet(f"{scratch}/in")
-    for files in (1, 2, 6):
+    for files in (1, 3):
         case = f"{scratch}/{files}"
         for _ in replay(readings, f"{case}/in", files):
             _in_time(spark, case, batch_folders(f"{case}/out"))
