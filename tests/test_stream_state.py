@@ -11,7 +11,7 @@ from stormline.plans import station
 from stormline.sources.records import ALERTS_TOPIC, ENVELOPE_SCHEMA, READINGS_TOPIC, stream_records
 from stormline.streaming import aggregates, bands
 from stormline.streaming.sinks import batch_folders, read_latest, run_until_caught_up
-from stormline.streaming.state import add_offsets
+from stormline.streaming.state import add_offsets, each_once
 
 
 def test_ranges_hold_what_was_seen():
@@ -70,3 +70,16 @@ def test_copies_count_once_across_a_restart_and_leave_one_range(spark, scratch):
     state = spark.read.format("statestore").option("operatorId", 1).option("stateVarName", "ranges") \
         .load(f"{scratch}/checkpoint")
     assert [r[0] for r in state.select(F.col("value.bounds")).collect()] == [[0, 300]]
+
+
+def test_stateful_steps_run_in_a_session_with_the_default_state_store(spark, scratch):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        _records(spark, random.Random(5), 20, READINGS_TOPIC, 0).coalesce(1).write.parquet(f"{scratch}/in")
+        rows = each_once(stream_records(spark, f"{scratch}/in"))
+        run_until_caught_up(rows.writeStream.foreachBatch(batch_folders(f"{scratch}/out")), f"{scratch}/checkpoint")
+        assert sorted(r["offset"] for r in spark.read.parquet(f"{scratch}/out").collect()) == list(range(20))
+    finally:
+        spark.conf.set(provider, before)
