@@ -293,9 +293,13 @@ def events_to_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def result_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write one log line per published result, in folders by query; returns the lines."""
-    lines = envelope.result_log_lines(envelope.results_envelope(*_staged(spark, tables_dir)))
-    append_text_log(lines, run_folder(spark, "result_log"), partition_by=["query"])
+    """Write one log line per published result, in folders by query; returns the lines.
+
+    The results are computed once and stored; the log and the returned lines both come from there.
+    """
+    path = run_folder(spark, "result_log")
+    lines = envelope.result_log_lines(_stored(envelope.results_envelope(*_staged(spark, tables_dir)), f"{path}/results"))
+    append_text_log(lines, f"{path}/log", partition_by=["query"])
     return lines
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from fixtures import at, frames, golden_rows
 from stormline.operators import decode
-from stormline.plans import envelope, records, station, tables
-from stormline.sources.records import STATION_EVENTS_SCHEMA
+from stormline.plans import envelope, jobs, records, station, tables
+from stormline.sources.records import ALERTS_TOPIC, ENVELOPE_SCHEMA, READINGS_TOPIC, STATION_EVENTS_SCHEMA
 from stormline.streaming.upsert import merge_batch, read_version
 
 
@@ -184,3 +184,19 @@ def test_exact_fold_on_odd_tables(spark, data_dir, scratch):
     got = {r["station"]: (r["n"], r["total"]) for r in
            fold.exact_fold_avg(readings, f"{scratch}/fold").collect()}
     assert got == _brute_fold(rows)
+
+
+def _tables(spark, scratch):
+    """Made-up records of one station as stored tables."""
+    for name, topic, field in (("reading_records", READINGS_TOPIC, '"temperature": 5'), ("alert_records", ALERTS_TOPIC, '"type": "red"')):
+        rows = [(topic, "A", f'{{"location": "L", {field}}}', at(1, minute), 0, minute) for minute in range(3)]
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+@pytest.mark.parametrize("job, folder", [(jobs.result_log_lines, "result_log")])
+def test_logged_lines_are_made_once(spark, scratch, job, folder):
+    lines = job(spark, _tables(spark, scratch))
+    assert lines.count() > 0
+    # What is returned is read from what was stored, not worked out from the records again.
+    assert all(f"/{folder}/" in file for file in lines.inputFiles())
