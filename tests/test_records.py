@@ -194,7 +194,7 @@ def _tables(spark, scratch):
     return scratch
 
 
-@pytest.mark.parametrize("job, folder", [(jobs.result_log_lines, "result_log")])
+@pytest.mark.parametrize("job, folder", [(jobs.result_log_lines, "result_log"), (jobs.audit_input_log, "audit_log")])
 def test_logged_lines_are_made_once(spark, scratch, job, folder):
     lines = job(spark, _tables(spark, scratch))
     assert lines.count() > 0
