@@ -23,7 +23,7 @@ from stormline.sources.sinks import append_text_log, write_partitioned, write_to
 RECORD_COLUMNS = ("topic", "partition", "offset", "key", "value", "timestamp")
 
 # Offsets per bucket when scanning a topic partition in offset order.
-OFFSET_BUCKET = 1 << 20
+OFFSET_BUCKET = 1 << 16
 
 
 def both_topics(reading_records: DataFrame, alert_records: DataFrame) -> DataFrame:
