@@ -52,6 +52,25 @@ def use_state_store(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+# What a shuffled task reads at most, before its rows are unpacked, and the tasks a scanned split may feed.
+TASK_BYTES = 8 << 20
+TASKS_PER_SPLIT = 16
+
+
+def bound_shuffled_tasks(spark: SparkSession, splits: int) -> None:
+    """Cut shuffles so that a task's rows, and the memory they take, do not grow with the input.
+
+    Records shrink so much in a shuffle that tasks of Spark's default size hold millions of
+    them. Adaptive execution joins small pieces again; finer settings of the session stay.
+    """
+    size, pieces = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if spark.conf.get(size, None) in (None, "64MB", f"{64 << 20}b"):
+        spark.conf.set(size, f"{TASK_BYTES}b")
+    wanted = splits * TASKS_PER_SPLIT
+    if wanted > int(spark.conf.get(pieces, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(pieces, str(wanted))
+
+
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether tasks run in the session's own process, so that any local folder is shared."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -13,6 +13,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
+from stormline.session import bound_shuffled_tasks
+
 # Default topic names of the two record streams.
 READINGS_TOPIC = "wx.station-readings"
 ALERTS_TOPIC = "wx.station-alerts"
@@ -66,7 +68,9 @@ def read_records(spark: SparkSession, path: str, min_partitions: int | None = No
     """
     records = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
     wanted = min_partitions or 2 * spark.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < wanted:
+    splits = records.rdd.getNumPartitions()
+    bound_shuffled_tasks(spark, splits)
+    if splits < wanted:
         records = records.repartition(wanted)
     return records
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fixtures import at, frames, golden_rows
 from stormline.operators import decode
 from stormline.plans import envelope, jobs, records, station, tables
+from stormline.session import bound_shuffled_tasks
 from stormline.sources.records import ALERTS_TOPIC, ENVELOPE_SCHEMA, READINGS_TOPIC, STATION_EVENTS_SCHEMA
 from stormline.streaming.upsert import merge_batch, read_version
 
@@ -200,3 +201,15 @@ def test_logged_lines_are_made_once(spark, scratch, job, folder):
     assert lines.count() > 0
     # What is returned is read from what was stored, not worked out from the records again.
     assert all(f"/{folder}/" in file for file in lines.inputFiles())
+
+
+def test_shuffles_are_cut_finer_for_larger_tables(spark):
+    pieces = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(pieces, None)
+    try:
+        bound_shuffled_tasks(spark, 500)
+        assert int(spark.conf.get(pieces)) >= 5000
+        bound_shuffled_tasks(spark, 1)
+        assert int(spark.conf.get(pieces)) >= 5000
+    finally:
+        spark.conf.unset(pieces) if before is None else spark.conf.set(pieces, before)
