@@ -31,18 +31,32 @@ def _with_stream_time(rows: DataFrame, ts: str, offset_bucket: int) -> DataFrame
     return running(once, ["topic", "partition"], ts, ["offset"], [Measure("_seen", "max", ts)], bucket="_bucket")
 
 
-def topic_health_report(reading_records: DataFrame, alert_records: DataFrame, k: float = 3.0,
-                        readings_topic: str = READINGS_TOPIC, offset_bucket: int = OFFSET_BUCKET) -> DataFrame:
-    """Per topic and UTC day, from its first record to its last: records, and those with each problem."""
-    classified = decode.classify_readings(reading_records).unionByName(
-        decode.classify_alerts(alert_records), allowMissingColumns=True)
+def _checked_records(reading_records: DataFrame, alert_records: DataFrame, path: str) -> DataFrame:
+    """Parse every payload once: store what each record holds and which checks it fails."""
+    classified = decode.classify_readings(reading_records).withColumn("is_reading", F.lit(True)).unionByName(
+        decode.classify_alerts(alert_records).withColumn("is_reading", F.lit(False)), allowMissingColumns=True)
     rejected = F.col("reason").isNotNull()
-    records = _with_stream_time(classified.select(
-        "topic", "partition", "offset", "timestamp", rejected.alias("n_quarantined"),
-        (~rejected & ~F.coalesce(F.col("key") == F.col("payload_station"), F.lit(False))).alias("n_key_mismatch")),
+    checked = classified.select(
+        "is_reading", "topic", "partition", "offset", "timestamp", "station", "location", "temperature",
+        rejected.alias("n_quarantined"),
+        (~rejected & ~F.coalesce(F.col("key") == F.col("payload_station"), F.lit(False))).alias("n_key_mismatch"))
+    checked.write.parquet(path)
+    return checked.sparkSession.read.schema(checked.schema).parquet(path)
+
+
+def topic_health_report(reading_records: DataFrame, alert_records: DataFrame, path: str, k: float = 3.0,
+                        readings_topic: str = READINGS_TOPIC, offset_bucket: int = OFFSET_BUCKET) -> DataFrame:
+    """Per topic and UTC day, from its first record to its last: records, and those with each problem.
+
+    The decoded records are stored under ``path``; all checks but the one for resent records read them there.
+    """
+    checked = _checked_records(reading_records, alert_records, path)
+    records = _with_stream_time(
+        checked.select("topic", "partition", "offset", "timestamp", "n_quarantined", "n_key_mismatch"),
         "timestamp", offset_bucket).withColumn("n_late", F.col("timestamp") < F.col("_seen"))
     resent = sent_again(both_topics(reading_records, alert_records))
-    faults = sensor_fault_readings(decode.readings(reading_records), k) \
+    readings = checked.where(F.col("is_reading") & ~F.col("n_quarantined")).withColumnRenamed("timestamp", "ts")
+    faults = sensor_fault_readings(readings, k) \
         .select(F.lit(readings_topic).alias("topic"), F.col("ts").alias("timestamp"))
 
     def per_day(rows: DataFrame, *counted: str) -> DataFrame:

@@ -330,7 +330,8 @@ def consumer_delay_per_partition(spark: SparkSession, tables_dir: str) -> DataFr
 
 def topic_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_health.topic_health_report(tables.reading_records(spark, tables_dir),
-                                           tables.alert_records(spark, tables_dir))
+                                           tables.alert_records(spark, tables_dir),
+                                           f"{run_folder(spark, 'topic_health')}/checked")
 
 
 def grace_period_losses(spark: SparkSession, tables_dir: str,

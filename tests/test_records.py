@@ -213,3 +213,14 @@ def test_shuffles_are_cut_finer_for_larger_tables(spark):
         assert int(spark.conf.get(pieces)) >= 5000
     finally:
         spark.conf.unset(pieces) if before is None else spark.conf.set(pieces, before)
+
+
+
+
+
+def test_health_report_parses_payloads_once(spark, scratch, capsys):
+    report = jobs.topic_health_report(spark, _tables(spark, scratch))
+    report.explain()
+    assert "from_json" not in capsys.readouterr().out
+    # The records name no station, so their keys match none.
+    assert _sorted(report, "topic", "n_records", "n_key_mismatch", "n_resent") == [(ALERTS_TOPIC, 3, 3, 0), (READINGS_TOPIC, 3, 3, 0)]
