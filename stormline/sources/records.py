@@ -62,16 +62,17 @@ def read_records(spark: SparkSession, path: str, min_partitions: int | None = No
 
     Decoding JSON is the costliest step of most jobs. When the stored table is
     so small that its scan yields fewer tasks than ``min_partitions`` (by
-    default twice the session's parallelism), for example one file with one
+    default the session's parallelism), for example one file with one
     row group, the rows are spread round-robin first so every core decodes. A
-    large table scans into many splits and is left as it is.
+    larger table scans into a split for every core and is left as it is: spreading it
+    would send all its payloads through a shuffle.
     """
     records = spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
-    wanted = min_partitions or 2 * spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     splits = records.rdd.getNumPartitions()
     bound_shuffled_tasks(spark, splits)
-    if splits < wanted:
-        records = records.repartition(wanted)
+    if splits < (min_partitions or cores):
+        records = records.repartition(min_partitions or 2 * cores)
     return records
 
 

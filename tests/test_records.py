@@ -10,7 +10,7 @@ from fixtures import at, frames, golden_rows
 from stormline.operators import decode
 from stormline.plans import envelope, jobs, records, station, tables
 from stormline.session import bound_shuffled_tasks
-from stormline.sources.records import ALERTS_TOPIC, ENVELOPE_SCHEMA, READINGS_TOPIC, STATION_EVENTS_SCHEMA
+from stormline.sources.records import ALERTS_TOPIC, ENVELOPE_SCHEMA, READINGS_TOPIC, STATION_EVENTS_SCHEMA, read_records
 from stormline.streaming.upsert import merge_batch, read_version
 
 
@@ -215,6 +215,14 @@ def test_shuffles_are_cut_finer_for_larger_tables(spark):
         spark.conf.unset(pieces) if before is None else spark.conf.set(pieces, before)
 
 
+def test_a_table_with_a_split_for_every_core_is_not_spread(spark, scratch):
+    cores = spark.sparkContext.defaultParallelism
+    _tables(spark, scratch)
+    records_ = spark.read.parquet(f"{scratch}/reading_records.parquet")
+    for _ in range(cores):
+        records_.coalesce(1).write.mode("append").parquet(f"{scratch}/many")
+    assert read_records(spark, f"{scratch}/many").rdd.getNumPartitions() == cores
+
 
 
 
