@@ -39,12 +39,15 @@ def _stored(frame: DataFrame, path: str) -> DataFrame:
 def _decoded(classified: DataFrame, columns: tuple[str, ...], path: str) -> DataFrame:
     """Parse every payload once: store the typed rows, and the rejected records as they came."""
     rejected = F.col("reason").isNotNull()
-    # Parts of the record that its typed columns repeat are only kept for the quarantine.
+    # Each part of a record is stored once: its key is the station, its timestamp the time, and
+    # the payload, which the typed columns repeat, is only kept for the quarantine.
+    same = {"partition": "partition", "offset": "offset", "station": "key", "ts": "timestamp"}
     rows = _stored(classified.select(
         "topic", "partition", "offset", "key", "timestamp", F.when(rejected, F.col("value")).alias("value"), "reason",
-        *(column for column in columns if column not in ("partition", "offset"))), f"{path}/classified")
+        *(column for column in columns if column not in same)), f"{path}/classified")
     _stored(decode.rejected(rows), f"{path}/quarantine")
-    return distinct_records(rows.where(~rejected), *columns).select(*columns)
+    return distinct_records(rows.where(~rejected).select(
+        *(F.col(same.get(column, column)).alias(column) for column in columns)), *columns).select(*columns)
 
 
 def decode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

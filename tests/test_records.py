@@ -224,6 +224,13 @@ def test_a_table_with_a_split_for_every_core_is_not_spread(spark, scratch):
     assert read_records(spark, f"{scratch}/many").rdd.getNumPartitions() == cores
 
 
+def test_decoded_records_are_stored_without_repeats(spark, scratch):
+    readings = jobs.decode_readings(spark, _tables(spark, scratch))
+    stored = spark.read.parquet(readings.inputFiles()[0].rsplit("/", 1)[0])
+    assert not {"station", "ts"} & set(stored.columns)
+    assert _sorted(readings, "station", "ts", "offset") == _sorted(
+        stored.select(F.col("key").alias("station"), F.col("timestamp").alias("ts"), "offset"), "station", "ts", "offset")
+
 
 
 def test_health_report_parses_payloads_once(spark, scratch, capsys):
