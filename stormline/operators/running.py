@@ -74,13 +74,19 @@ def running(frame: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str]
     inner = Window.partitionBy(*part).orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
     whole = Window.partitionBy(*part)
-    # Bucket totals come from the same partitioned pass as the running values,
-    # so the inputs are read and shuffled once.
     within = staged.select(
-        "*", *[_AGG[m.kind](m.column).over(inner).alias(f"_in_{m.name}") for m in measures],
-        *[_AGG[m.kind](m.column).over(whole).alias(f"_all_{m.name}") for m in measures])
-    totals = within.groupBy(*part).agg(
-        *[F.max(f"_all_{m.name}").alias(f"_bt_{m.name}") for m in measures])
+        "*", *[_AGG[m.kind](m.column).over(inner).alias(f"_in_{m.name}") for m in measures])
+    if existing:
+        # The rows lie together by bucket already: totals need neither a shuffle nor the windows.
+        totals = staged.groupBy(*part).agg(
+            *[_AGG[m.kind](m.column).alias(f"_bt_{m.name}") for m in measures])
+    else:
+        # Bucket totals come from the same partitioned pass as the running values,
+        # so the inputs are read and shuffled once.
+        within = within.select(
+            "*", *[_AGG[m.kind](m.column).over(whole).alias(f"_all_{m.name}") for m in measures])
+        totals = within.groupBy(*part).agg(
+            *[F.max(f"_all_{m.name}").alias(f"_bt_{m.name}") for m in measures])
     earlier = Window.partitionBy(*keys).orderBy("_bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(

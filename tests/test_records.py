@@ -232,6 +232,13 @@ def test_decoded_records_are_stored_without_repeats(spark, scratch):
         stored.select(F.col("key").alias("station"), F.col("timestamp").alias("ts"), "offset"), "station", "ts", "offset")
 
 
+def test_running_counts_order_the_rows_once(spark, scratch, capsys):
+    log = jobs.changelog_avg_per_station(spark, _tables(spark, scratch))
+    log.explain()
+    # One window over the readings, one over the totals of their hours.
+    assert capsys.readouterr().out.count("- Window [") == 2
+    assert _sorted(log, "offset", "n", "total") == [(0, 1, 5), (1, 2, 10), (2, 3, 15)]
+
 
 def test_health_report_parses_payloads_once(spark, scratch, capsys):
     report = jobs.topic_health_report(spark, _tables(spark, scratch))
