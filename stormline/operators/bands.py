@@ -9,8 +9,8 @@ into many independent tasks:
   smaller side is copied to each bucket its band touches; the other side keeps
   its single bucket, so every pair is produced exactly once.
 * ``band_exists``: whether a row has any partner within the band, found from
-  the nearest partner before and after it in time, by window functions over
-  (key, bucket). No pairs are formed, so its cost is linear in the rows.
+  the nearest partners before and after its (key, bucket), of which there is one
+  small row each. No pairs are formed, so its cost is linear in the rows.
 * ``band_stats``: count, sum, minimum and maximum of values within the band
   around each probe. With buckets as wide as the band, the band around t is
   the tail of the previous bucket, the whole current bucket and the head of
@@ -82,43 +82,34 @@ def band_exists(rows: DataFrame, partners: DataFrame, keys: Sequence[str], ts: s
                 width: timedelta | None = None, dedupe: bool = False) -> DataFrame:
     """The ``rows`` that have at least one partner with equal ``keys`` within ``band``.
 
-    Rows and partners are stacked per (key, bucket) of the row; partners are
-    copied to each bucket their band touches. Ordered by time, the last
-    partner at or before a row and the first at or after it are the nearest
-    ones; the row qualifies when either is within the band. Returns ``rows``
-    unchanged in shape, each at most once per stored row; with ``dedupe``,
-    repeated rows are dropped inside the same (key, bucket) shuffle.
+    Buckets are no wider than the band, so a partner in a row's own bucket is always near. Of
+    the partners in earlier buckets only the last can be, of those in later ones only the
+    first: one small row per key and bucket decides for all its rows. Returns ``rows``
+    unchanged in shape, each at most once per stored row; with ``dedupe``, repeated rows are
+    dropped from the result.
     """
-    width = width or band
-    cols = rows.columns
-    r = rows.select(*[F.col(c).alias(f"_r_{c}") for c in cols]) \
-        .select("*", *[F.col(f"_r_{k}").alias(f"_k{i}") for i, k in enumerate(keys)],
-                F.col(f"_r_{ts}").alias("_t"), F.lit(None).cast("timestamp").alias("_pt"),
-                bucket_of(F.col(f"_r_{ts}"), width).alias("_bucket"), F.lit(1).alias("_side"))
+    width = min(width or band, band)
+    # Keys and time go through the shuffle once; the result takes them from there.
+    shared = {ts: "_t", **{k: f"_k{i}" for i, k in enumerate(keys)}}
+    part = [*[f"_k{i}" for i in range(len(keys))], "_bucket"]
+    r = rows.select(*[F.col(c).alias(f"_r_{c}") for c in rows.columns if c not in shared],
+                    *[F.col(c).alias(a) for c, a in shared.items()]) \
+        .withColumn("_bucket", bucket_of("_t", width))
     p = _bucket_copies(
         partners.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                        F.col(partner_ts).alias("_t"), F.col(partner_ts).alias("_pt")),
-        "_t", band, width)
-    p = p.select(*[F.lit(None).cast(rows.schema[c].dataType).alias(f"_r_{c}") for c in cols],
-                 *[f"_k{i}" for i in range(len(keys))], "_t", "_pt", "_bucket",
-                 F.lit(0).alias("_side"))
-    stacked = r.unionByName(p).where(_and([F.col(f"_k{i}").isNotNull() for i in range(len(keys))]))
-    part = [*[f"_k{i}" for i in range(len(keys))], "_bucket"]
-    if dedupe:
-        stacked = stacked.repartition(*part).distinct()
-    before = Window.partitionBy(*part).orderBy("_t", "_side") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Looking ahead is looking back in descending time; both frames only grow, so each row costs the same.
-    after = Window.partitionBy(*part).orderBy(F.desc("_t"), "_side") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+                        F.col(partner_ts).alias("_pt"), bucket_of(partner_ts, width).alias("_own")),
+        "_pt", band, width)
+    nearest = p.groupBy(*part).agg(
+        F.max(F.when(F.col("_own") < F.col("_bucket"), F.col("_pt"))).alias("_prev"),
+        F.max(F.col("_own") == F.col("_bucket")).alias("_beside"),
+        F.min(F.when(F.col("_own") > F.col("_bucket"), F.col("_pt"))).alias("_next"))
     delta = F.expr(f"INTERVAL {micros(band)} MICROSECONDS")
-    marked = stacked.select(
-        "*",
-        F.last("_pt", ignorenulls=True).over(before).alias("_prev"),
-        F.last("_pt", ignorenulls=True).over(after).alias("_next"))
-    hit = (F.col("_side") == 1) & (
-        (F.col("_prev") >= F.col("_t") - delta) | (F.col("_next") <= F.col("_t") + delta))
-    return marked.where(hit).select(*[F.col(f"_r_{c}").alias(c) for c in cols])
+    near = r.join(nearest, part).where(
+        F.col("_beside") | (F.col("_prev") >= F.col("_t") - delta) | (F.col("_next") <= F.col("_t") + delta)) \
+        .select(*r.columns)
+    if dedupe:
+        near = near.distinct()
+    return near.select(*[F.col(shared.get(c, f"_r_{c}")).alias(c) for c in rows.columns])
 
 
 def band_stats(values: DataFrame, probes: DataFrame, keys: Sequence[str], value: str,

@@ -64,3 +64,11 @@ def test_dense_hour_is_linear(spark):
         "'a' AS k", "timestamp_micros(1704067200000000 + id * 30000) AS ts", "id")
     partner = spark.createDataFrame([("a", BASE)], "k string, ts timestamp")
     assert band_exists(rows, partner, ["k"], band=dt.timedelta(minutes=10), width=dt.timedelta(hours=1)).count() == 20_001
+
+
+def test_near_rows_are_found_without_ordering_them(spark, capsys):
+    rows = spark.createDataFrame([("a", BASE, 1)], "k string, ts timestamp, id int")
+    near = band_exists(rows, rows.select("k", "ts"), ["k"])
+    near.explain()
+    assert "Window" not in capsys.readouterr().out
+    assert near.collect() == rows.collect()
