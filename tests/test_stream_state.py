@@ -1,8 +1,12 @@
 """State kept as ranges and nearest alerts, against plain sets and loops on made-up records."""
 
 import random
+import subprocess
+import sys
 
 import numpy as np
+import pytest
+from pyspark.serializers import CPickleSerializer
 from pyspark.sql import functions as F
 
 from fixtures import at
@@ -11,7 +15,7 @@ from stormline.plans import station
 from stormline.sources.records import ALERTS_TOPIC, ENVELOPE_SCHEMA, READINGS_TOPIC, stream_records
 from stormline.streaming import aggregates, bands
 from stormline.streaming.sinks import batch_folders, read_latest, run_until_caught_up
-from stormline.streaming.state import add_offsets, each_once
+from stormline.streaming.state import NearestReading, SeenOffsets, add_offsets, each_once
 
 
 def test_ranges_hold_what_was_seen():
@@ -27,6 +31,15 @@ def test_ranges_hold_what_was_seen():
         assert (ranges[1:, 0] > ranges[:-1, 1] + 1).all()
 
 
+@pytest.mark.parametrize("processor", [SeenOffsets("offset", ["offset"]), NearestReading("station", ["at"], 1, True)],
+                         ids=lambda processor: type(processor).__name__)
+def test_state_is_kept_where_the_library_cannot_be_imported(processor):
+    load = ("import sys; sys.modules['stormline'] = None; from pyspark.serializers import CPickleSerializer; "
+            "print(type(CPickleSerializer().loads(sys.stdin.buffer.read())).__name__)")
+    done = subprocess.run([sys.executable, "-c", load], input=CPickleSerializer().dumps(processor), capture_output=True)
+    assert done.stdout.decode().strip() == type(processor).__name__, done.stderr.decode()
+
+
 def _records(spark, draw, count, topic, first):
     """Made-up records of three stations and places over four days; some are copies of others."""
     rows = []
