@@ -35,36 +35,22 @@ def utc_day(ts: str):
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def slices_for(records: DataFrame, rows_per_file: int) -> int:
-    """Writers per (topic, day) so that files hold about ``rows_per_file`` rows.
-
-    Uses the row count (read from file footers) and the span of days.
-    """
-    span = records.agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("lo"),
-                       F.max("timestamp").alias("hi")).first()
-    if not span["n"]:
-        return 1
-    days = max(1, (span["hi"] - span["lo"]).days + 1)
-    return max(1, math.ceil(span["n"] / days / rows_per_file))
-
-
 def land_records(reading_records: DataFrame, alert_records: DataFrame, path: str,
-                 slices_per_day: int | None = None, rows_per_file: int = 2_000_000) -> DataFrame:
+                 rows_per_task: int = 250_000) -> DataFrame:
     """Store both topics, one row per record, partitioned by topic and UTC day.
 
-    Copies of a record share its day, so one shuffle on (topic, day, slice)
-    both removes copies and spreads each day's rows over ``slices_per_day``
-    writers (derived from the input's size when not given), so a busy day is
-    written by many tasks and a quiet one by few. Rewriting the same input
+    The records are cut into even ranges of topic, day and offset, so a task holds about
+    ``rows_per_task`` rows however busy a day is, and writes few files. Copies of a record
+    share its range, so the same shuffle serves to remove them. Rewriting the same input
     replaces the same partitions with the same rows. Returns the stored table.
     """
     rows = both_topics(reading_records, alert_records)
-    slices = slices_per_day or slices_for(rows, rows_per_file)
-    rows = rows.withColumn("day", utc_day("timestamp")) \
-        .withColumn("_slice", F.pmod(F.col("offset"), F.lit(slices)))
-    unique = rows.repartition("topic", "day", "_slice").distinct().drop("_slice")
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_task))
+    unique = rows.withColumn("day", utc_day("timestamp")) \
+        .repartitionByRange(tasks, "topic", "day", "partition", "offset").distinct()
     write_partitioned(unique, path, ["topic", "day"])
-    return unique.sparkSession.read.parquet(path).select(*RECORD_COLUMNS, "day")
+    return spark.read.parquet(path).select(*RECORD_COLUMNS, "day")
 
 
 def audit_lines(reading_records: DataFrame, alert_records: DataFrame,

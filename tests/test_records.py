@@ -56,6 +56,16 @@ def test_landing_twice_changes_nothing(spark, scratch):
     assert first == again and len(first) == 13
 
 
+def test_landing_cuts_a_busy_day_into_even_tasks(spark, scratch):
+    # Made-up records: one on each of nine quiet days, and 391 within one day.
+    rows = [(READINGS_TOPIC, "A", "{}", at(24 * day, 0), 0, day) for day in range(9)] \
+        + [(READINGS_TOPIC, "A", "{}", at(24 * 9, i % 60), 0, i) for i in range(9, 400)]
+    r = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
+    assert records.land_records(r.unionByName(r), r.limit(0), f"{scratch}/landed", rows_per_task=50).count() == 400
+    stored = spark.read.parquet(f"{scratch}/landed").groupBy(F.input_file_name().alias("file")).count()
+    assert stored.agg(F.max("count")).first()[0] <= 100
+
+
 def test_envelope_holds_each_output(spark):
     r, a = frames(spark, *golden_rows())
     readings, alerts = decode.decode_readings(r), decode.decode_alerts(a)
