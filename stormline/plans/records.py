@@ -98,9 +98,12 @@ def replayed_rows_per_partition(reading_records: DataFrame,
 
     Copies are rows repeating a record's (topic, partition, offset); counting
     them per record first keeps the shuffle on record ids, which never skew.
+    Few rows are copies, so they are shuffled before they are counted: a scanned split
+    holds far more record ids than a shuffled task.
     """
-    per_record = both_topics(reading_records, alert_records) \
-        .groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("_rows"))
+    record = ["topic", "partition", "offset"]
+    per_record = both_topics(reading_records, alert_records).select(*record).repartition(*record) \
+        .groupBy(*record).agg(F.count(F.lit(1)).alias("_rows"))
     return per_record.groupBy("topic", "partition").agg(
         F.sum("_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_records"),
         (F.sum("_rows") - F.count(F.lit(1))).alias("n_copies"))

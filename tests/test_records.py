@@ -66,6 +66,15 @@ def test_landing_cuts_a_busy_day_into_even_tasks(spark, scratch):
     assert stored.agg(F.max("count")).first()[0] <= 100
 
 
+def test_copies_are_counted_after_the_shuffle(spark, capsys):
+    r, a = frames(spark, *golden_rows())
+    counts = records.replayed_rows_per_partition(r.unionByName(r), a)
+    assert all(row["n_copies"] == (row["n_records"] if row["topic"] == READINGS_TOPIC else 0) for row in counts.collect())
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange hashpartitioning(topic")
+
+
 def test_envelope_holds_each_output(spark):
     r, a = frames(spark, *golden_rows())
     readings, alerts = decode.decode_readings(r), decode.decode_alerts(a)
