@@ -52,6 +52,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """The stored table's path for a stream.
+
+    It is a pattern that only the table matches: a file stream takes a plain path for a
+    folder, but a pattern for single files too, in any store.
+    """
+    return table_path(tables_dir, f"[{name[0]}]{name[1:]}")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A stored Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(tables_dir, name))
@@ -76,18 +85,11 @@ def read_records(spark: SparkSession, path: str, min_partitions: int | None = No
     return records
 
 
-def stream_records(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                   file_name: str | None = None) -> DataFrame:
-    """Envelope records arriving as Parquet files in ``path``, as a stream.
-
-    ``file_name`` restricts the stream to files of that name (a glob), so that
-    one folder can hold several tables.
-    """
+def stream_records(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Envelope records arriving as Parquet files in ``path``, as a stream."""
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
     return reader.parquet(path)
 
 

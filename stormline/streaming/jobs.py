@@ -8,7 +8,6 @@ final rows as a batch DataFrame: per key, the latest published row.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -25,6 +24,7 @@ from stormline.sources.records import (
     STATION_EVENTS_SCHEMA,
     arrival_disorder,
     read_records,
+    stream_path,
     stream_records,
     table_path,
 )
@@ -53,16 +53,8 @@ from stormline.streaming.upsert import read_version
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored record table read as a stream of its files.
-
-    A table stored as a folder of Parquet files streams that folder; a table
-    stored as one local file streams the files of that name in its folder.
-    """
-    path = table_path(tables_dir, name)
-    if "://" not in path and os.path.isfile(path):
-        return stream_records(spark, tables_dir, max_files_per_trigger,
-                              file_name=os.path.basename(path))
-    return stream_records(spark, path, max_files_per_trigger)
+    """A stored record table, a folder of Parquet files or a single one, read as a stream of its files."""
+    return stream_records(spark, stream_path(tables_dir, name), max_files_per_trigger)
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -221,12 +213,7 @@ def hourly_count_late_drop(spark: SparkSession, tables_dir: str, files: int = 2)
 def stream_publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish producer events as they arrive, each event once, to one folder per topic."""
     root = run_folder(spark, "stream_publish_events")
-    events_path = table_path(tables_dir, tables.STATION_EVENTS)
-    reader = spark.readStream.schema(STATION_EVENTS_SCHEMA)
-    if "://" not in events_path and os.path.isfile(events_path):
-        events = reader.option("pathGlobFilter", os.path.basename(events_path)).parquet(tables_dir)
-    else:
-        events = reader.parquet(events_path)
+    events = spark.readStream.schema(STATION_EVENTS_SCHEMA).parquet(stream_path(tables_dir, tables.STATION_EVENTS))
     routed = record_plans.route_station_events(each_once(events, "event_id", by=()))
     run_until_caught_up(routed.writeStream.outputMode("append").format("parquet")
                         .partitionBy("topic").option("path", f"{root}/topics"),

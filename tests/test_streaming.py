@@ -1,6 +1,8 @@
 """Streams over files equal the batch results, across batches, restarts and late rows."""
 
 import datetime as dt
+import shutil
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from stormline.streaming.incremental import (
     JobFolders,
     start_weather_job,
 )
+from stormline.streaming.jobs import stream_readings_per_station
 from stormline.streaming.lateness import HOUR_COUNTS_SCHEMA, count_hours, hour_end, in_time
 from stormline.streaming.state import each_once
 from stormline.streaming.upsert import read_version
@@ -285,3 +288,15 @@ def test_a_record_two_days_late_still_meets_its_partner(spark, scratch):
                                 .option("path", out), f"{out}-checkpoint")
             assert _sorted(spark.read.parquet(out), "alert_offset", "reading_offset") == [
                 (0, 0), (0, 2), (1, 1), (1, 3)]
+
+
+def test_a_single_file_of_any_store_is_streamed(spark, scratch):
+    readings, _ = golden_rows()
+    r, _ = frames(spark, readings, [])
+    r.coalesce(1).write.parquet(f"{scratch}/written")
+    part = next(Path(scratch, "written").glob("part-*.parquet"))
+    Path(scratch, "tables").mkdir()
+    shutil.copy(part, Path(scratch, "tables", "reading_records.parquet"))
+    for tables_dir in (f"{scratch}/tables", f"file://{scratch}/tables"):
+        counts = stream_readings_per_station(spark, tables_dir)
+        assert _sorted(counts, "station", "n") == [("WS1", 4), ("WS2", 1), ("WS3", 2), ("WS4", 1)]
