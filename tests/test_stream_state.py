@@ -5,6 +5,7 @@ import subprocess
 import sys
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.serializers import CPickleSerializer
 from pyspark.sql import functions as F
@@ -40,6 +41,23 @@ def test_state_is_kept_where_the_library_cannot_be_imported(processor):
     assert done.stdout.decode().strip() == type(processor).__name__, done.stderr.decode()
 
 
+def test_one_state_keeps_the_best_reading_of_each_station():
+    class Memory:
+        kept = None
+        getValueState = lambda self, *_: self
+        exists = lambda self: self.kept is not None
+        get = lambda self: self.kept
+        update = lambda self, value: setattr(self, "kept", value)
+
+    rows = pd.DataFrame([("A", 50, False, 3.0), ("A", 55, False, 2.0), ("A", 52, True, 0.0), ("B", 50, False, 1.0),
+                         ("B", 90, False, 4.0), ("B", 95, True, 0.0)], columns=["key", "at", "is_alert", "temperature"])
+    rows = rows.assign(partition=0, offset=range(6), label=rows["key"])
+    nearest = NearestReading("station", ["-temperature"], 10, False)
+    nearest.init(Memory())
+    found = pd.concat(nearest.handleInputRows((0, 0), iter([rows]), None))
+    assert sorted(zip(found["station"], found["temperature"])) == [("A", 2.0), ("B", 4.0)]
+
+
 def _records(spark, draw, count, topic, first):
     """Made-up records of three stations and places over four days; some are copies of others."""
     rows = []
