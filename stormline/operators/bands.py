results_envelope: read and shuffle readings by station and hour once

Symptom: The coldest reading near a red alert and the hourly averages each scanned and shuffled all readings by station and hour, and all of them were sorted for either.
Evidence: On 0.12 GB the job read 34.3 million rows and shuffled 786 MB, though the stored readings hold 5.5 million rows.
Fix: Both outputs now take the readings from one shuffle. Only the hours that hold or touch a red alert are picked from it, through a hash table of those hours, and only readings in hours with a red alert are sorted; all other hours count with their totals.
Effect: at 1 GB of input CPU 2029 -> 1779 s, shuffle 8.51 -> 6.54 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 3.84 GB, longest task 49 -> 49 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 11444 -> 9075 s, shuffle 56.66 -> 43.41 GB, spill 0.00 -> 0.00 GB, read 32.25 -> 25.59 GB, longest task 52 -> 53 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1754 -> 1785 s, shuffle 8.36 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.83 GB, longest task 47 -> 52 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -87,14 +87,21 @@ def band_exists(rows: DataFrame, partners: DataFrame, keys: Sequence[str], ts: s
     first: one small row per key and bucket decides for all its rows. Returns ``rows``
     unchanged in shape, each at most once per stored row; with ``dedupe``, repeated rows are
     dropped from the result.
+
+    ``rows`` that lie together by keys and bucket already have that bucket, as wide as here, in
+    a column ``_bucket``. They stay where they are.
     """
     width = min(width or band, band)
     # Keys and time go through the shuffle once; the result takes them from there.
     shared = {ts: "_t", **{k: f"_k{i}" for i, k in enumerate(keys)}}
+    together = "_bucket" in rows.columns
+    if together:
+        shared["_bucket"] = "_bucket"
     part = [*[f"_k{i}" for i in range(len(keys))], "_bucket"]
     r = rows.select(*[F.col(c).alias(f"_r_{c}") for c in rows.columns if c not in shared],
-                    *[F.col(c).alias(a) for c, a in shared.items()]) \
-        .withColumn("_bucket", bucket_of("_t", width))
+                    *[F.col(c).alias(a) for c, a in shared.items()])
+    if not together:
+        r = r.withColumn("_bucket", bucket_of("_t", width))
     p = _bucket_copies(
         partners.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
                         F.col(partner_ts).alias("_pt"), bucket_of(partner_ts, width).alias("_own")),
@@ -103,6 +110,8 @@ def band_exists(rows: DataFrame, partners: DataFrame, keys: Sequence[str], ts: s
         F.max(F.when(F.col("_own") < F.col("_bucket"), F.col("_pt"))).alias("_prev"),
         F.max(F.col("_own") == F.col("_bucket")).alias("_beside"),
         F.min(F.when(F.col("_own") > F.col("_bucket"), F.col("_pt"))).alias("_next"))
+    if together:
+        nearest = nearest.hint("shuffle_hash")  # spares sorting the rows; they need no other shuffle
     delta = F.expr(f"INTERVAL {micros(band)} MICROSECONDS")
     near = r.join(nearest, part).where(
         F.col("_beside") | (F.col("_prev") >= F.col("_t") - delta) | (F.col("_next") <= F.col("_t") + delta)) \

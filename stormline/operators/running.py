@@ -52,7 +52,7 @@ class Measure:
 def running(frame: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str],
             measures: Sequence[Measure], emit: Column | None = None,
             bucket: Column | str | None = None, width: timedelta = HOUR,
-            include_current: bool = True) -> DataFrame:
+            include_current: bool = True, history: DataFrame | None = None) -> DataFrame:
     """Add running ``measures`` per ``keys`` over rows up to and including each row.
 
     With ``include_current=False`` each row sees only the rows before it.
@@ -64,6 +64,10 @@ def running(frame: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str]
     nothing, so marker rows (such as alerts among readings) carry nulls.
     ``bucket`` may name an existing column (see ``distinct_by_bucket``), so a
     partitioning already made on (keys, bucket) is reused.
+
+    When few buckets hold rows to emit, ``frame`` may hold the rows of these buckets only. The
+    rows of all buckets are then given as ``history``, with the same bucket column; they are
+    summed up per bucket and never put in order.
     """
     existing = bucket if isinstance(bucket, str) else None
     if existing:
@@ -78,7 +82,7 @@ def running(frame: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str]
         "*", *[_AGG[m.kind](m.column).over(inner).alias(f"_in_{m.name}") for m in measures])
     if existing:
         # The rows lie together by bucket already: totals need neither a shuffle nor the windows.
-        totals = staged.groupBy(*part).agg(
+        totals = (staged if history is None else history).groupBy(*part).agg(
             *[_AGG[m.kind](m.column).alias(f"_bt_{m.name}") for m in measures])
     else:
         # Bucket totals come from the same partitioned pass as the running values,
@@ -87,11 +91,19 @@ def running(frame: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str]
             "*", *[_AGG[m.kind](m.column).over(whole).alias(f"_all_{m.name}") for m in measures])
         totals = within.groupBy(*part).agg(
             *[F.max(f"_all_{m.name}").alias(f"_bt_{m.name}") for m in measures])
-    earlier = Window.partitionBy(*keys).orderBy("_bucket") \
-        .rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("_bucket")
+    if history is None:
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    else:
+        # The emitted rows ask for the totals before their buckets, which need not have rows in the history.
+        asked = (staged if emit is None else staged.where(emit)).select(*part, F.lit(True).alias("_asked")).distinct()
+        totals = totals.unionByName(asked, allowMissingColumns=True)
+        earlier = earlier.rangeBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
-        *part, *[_PREFIX[m.kind](f"_bt_{m.name}").over(earlier).alias(f"_pre_{m.name}")
-                 for m in measures])
+        *[c for c in totals.columns if c in (*part, "_asked")],
+        *[_PREFIX[m.kind](f"_bt_{m.name}").over(earlier).alias(f"_pre_{m.name}") for m in measures])
+    if history is not None:
+        prefix = prefix.where("_asked").drop("_asked")
     rows = within if emit is None else within.where(emit)
     joined = rows.join(prefix, part, "left")
     return joined.select(
@@ -122,7 +134,9 @@ def distinct_by_bucket(frame: DataFrame, keys: Sequence[str], ts: str,
 
     Copies of a record share its key and bucket, so the de-duplication needs
     no shuffle of its own, and a following ``running(..., bucket="_bucket")``
-    reuses the same partitioning.
+    reuses the same partitioning. Rows that have a ``_bucket`` lie together by it already.
     """
+    if "_bucket" in frame.columns:
+        return frame.distinct()
     return frame.withColumn("_bucket", bucket_of(ts, width)) \
         .repartition(*keys, "_bucket").distinct()

@@ -107,7 +107,9 @@ def results_envelope(readings: DataFrame, alerts: DataFrame) -> DataFrame:
     # A location without keyed readings has extremes but no count.
     out = out.unionByName(located.where((F.col("query") != "q02_readings_per_location")
                                         | (F.get_json_object("value", "$.n") != "0")))
-    out = out.unionByName(_unfolded(station.coldest_red_alert(readings, alerts), {
+    # Shuffled as the hourly averages need them too, the readings are read and shuffled once for both.
+    by_hour = station.by_station_hour(readings)
+    out = out.unionByName(_unfolded(station.coldest_red_alert(by_hour, alerts), {
         "q07_coldest_red_alert": ("station", "temperature"),
         "q09_coldest_red_alert": ("station", "temperature")}))
     for name, frame in (("q05_alerts_per_station", station.alerts_per_station(alerts)),

@@ -17,7 +17,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, functions as F
 
 from stormline.functions.arithmetic import float32_average, floor_to_long
-from stormline.functions.timecols import HOUR, window_start
+from stormline.functions.timecols import HOUR, bucket_of, window_start
 from stormline.operators.aggregates import coldest, latest_by
 from stormline.operators.bands import BAND, band_exists, band_pairs, band_stats
 from stormline.operators.running import Measure, distinct_by_bucket, running
@@ -232,25 +232,36 @@ def alert_context_stats(readings: DataFrame, alerts: DataFrame,
 
 # ---------------------------------------------------------------- as-of running average
 
+def by_station_hour(rows: DataFrame, width: timedelta = HOUR) -> DataFrame:
+    """Readings or alerts of a non-null station with their time bucket, shuffled once on (station, bucket)."""
+    timed = _station_rows(rows).withColumn("_bucket", bucket_of("ts", width))
+    return timed.where(F.col("_bucket").isNotNull()).repartition("station", "_bucket")
+
+
 def asof_running_totals(readings: DataFrame, alerts: DataFrame,
                         width: timedelta = HOUR) -> DataFrame:
     """Each red alert of a non-null station with the count and floor-sum of its
     station's readings at or before it (a reading at the same instant counts).
 
-    Readings and alerts are stacked and a running count and sum are taken in
-    (ts, side, partition, offset) order, cut into time buckets. Alerts before
-    the first reading have n = 0.
+    A running count and sum are taken in (ts, side, partition, offset) order, cut into
+    time buckets. Only readings in a bucket with a red alert are put in order; those of
+    all other buckets count with their bucket's totals. Alerts before the first reading
+    have n = 0.
     """
-    r = _station_rows(readings).select(
-        "station", "ts", "partition", "offset", F.lit(0).alias("_side"),
-        floor_to_long(F.col("temperature")).alias("_v"))
-    a = _station_rows(red_alerts(alerts)).select(
-        "station", "ts", "partition", "offset", F.lit(1).alias("_side"),
-        F.lit(None).cast("long").alias("_v"))
-    rows = distinct_by_bucket(r.unionByName(a), ["station"], "ts", width)
-    totals = running(rows, ["station"], "ts", ["ts", "_side", "partition", "offset"],
+    columns = ["station", "_bucket", "ts", "partition", "offset"]
+    r = by_station_hour(readings, width).select(
+        *columns, F.lit(0).alias("_side"), floor_to_long(F.col("temperature")).alias("_v"))
+    a = by_station_hour(red_alerts(alerts), width).select(
+        *columns, F.lit(1).alias("_side"), F.lit(None).cast("long").alias("_v"))
+    # The readings lie together by bucket already, so the few buckets with alerts are looked up
+    # in a hash table instead of sorting all readings for the join.
+    alerted = a.select("station", "_bucket").distinct().hint("shuffle_hash")
+    beside = r.join(alerted, ["station", "_bucket"])
+    totals = running(distinct_by_bucket(beside.unionByName(a), ["station"], "ts", width),
+                     ["station"], "ts", ["ts", "_side", "partition", "offset"],
                      [Measure("n", "count", "_v"), Measure("total", "sum", "_v")],
-                     emit=F.col("_side") == 1, bucket="_bucket")
+                     emit=F.col("_side") == 1, bucket="_bucket",
+                     history=distinct_by_bucket(r, ["station"], "ts", width))
     return totals.select(
         F.col("partition").alias("alert_partition"), F.col("offset").alias("alert_offset"),
         "station", "ts", "n", F.coalesce("total", F.lit(0).cast("long")).alias("total"))

@@ -51,6 +51,24 @@ def test_asof_running_average(decoded):
     assert got == [(4, 41.5), (6, 50.66666793823242), (12, 50.66666793823242)]
 
 
+def test_only_hours_with_red_alerts_are_put_in_order(spark, capsys):
+    # Made-up rows: a station's alerts before its first reading, at the time of one, and in an hour without any.
+    readings = spark.createDataFrame(
+        [("A", "x", 10.9, at(9, 0), 0, 1), ("A", "x", 20.5, at(10, 5), 0, 2), ("A", "x", 20.5, at(10, 5), 0, 2),
+         ("A", "x", -0.5, at(10, 30), 0, 3), ("A", "x", 70.0, at(13, 0), 0, 4), (None, "x", 99.0, at(9, 0), 0, 5)],
+        "station string, location string, temperature double, ts timestamp, partition int, offset long")
+    alerts = spark.createDataFrame(
+        [("A", "x", "red", at(8, 0), 0, 1), ("A", "x", "red", at(10, 5), 0, 2), ("A", "x", "red", at(12, 0), 0, 3),
+         ("A", "x", "red", at(12, 0), 0, 3), ("A", "x", "green", at(13, 0), 0, 4), (None, "x", "red", at(12, 0), 0, 5),
+         ("B", "x", "red", at(12, 0), 0, 6)],
+        "station string, location string, type string, ts timestamp, partition int, offset long")
+    totals = station.asof_running_totals(readings, alerts)
+    assert rows(totals, "alert_offset", "n", "total") == [(1, 0, 0), (2, 2, 30), (3, 3, 29), (6, 0, 0)]
+    totals.explain()
+    # Readings are matched to the hours with alerts before any are sorted.
+    assert "ShuffledHashJoin" in capsys.readouterr().out
+
+
 def test_coldest_and_latest(decoded):
     r, a = decoded
     assert rows(station.coldest_red_alert(r, a), "key", "station", "temperature") == [

@@ -87,6 +87,18 @@ def test_envelope_holds_each_output(spark):
     assert ("3. Min ==== WS: WS3 minimum: 14.0",) in lines
 
 
+def test_envelope_shuffles_readings_by_station_once(spark, scratch, capsys):
+    r, a = frames(spark, *golden_rows())
+    decode.decode_readings(r).write.parquet(f"{scratch}/readings")
+    env = envelope.results_envelope(spark.read.parquet(f"{scratch}/readings"), decode.decode_alerts(a))
+    assert {row["value"] for row in env.collect() if row["query"] == "q07_coldest_red_alert"} == {
+        '{"station":"WS3","temperature":32.0}'}
+    env.explain()
+    ran = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    # Totals by station, totals by location, what is near alerts by location, and all that goes by station and hour.
+    assert ran.count("FileScan parquet") == 4
+
+
 def test_upsert_replay_changes_nothing(spark, scratch):
     path = f"{scratch}/table"
     schema = "query string, key string, window_start timestamp, value string"
