@@ -58,6 +58,20 @@ def test_one_state_keeps_the_best_reading_of_each_station():
     assert sorted(zip(found["station"], found["temperature"])) == [("A", 2.0), ("B", 4.0)]
 
 
+def test_rows_of_one_state_may_come_in_parts(monkeypatch):
+    # Made-up rows; the first reading names no station.
+    rows = pd.DataFrame({"key": ["L", "L", "M", "L"], "at": [50, 52, 70, 53], "is_alert": [False, False, False, True],
+                         "temperature": [3.0, 3.0, 9.0, 0.0], "partition": 0, "offset": range(4),
+                         "label": [None, "A", "B", "A"]})
+    nearest = NearestReading("location", ["-temperature", "offset"], 10, False)
+    nearest._state = type("Memory", (), {"exists": lambda self: False, "update": lambda self, value: None})()
+    # Cutting up and joining frames costs more than the work on a state's few rows.
+    monkeypatch.setattr(pd, "concat", None)
+    [found] = nearest.handleInputRows((0, 0), iter([rows[:2], rows[2:]]), None)
+    assert found.to_dict("records") == [
+        {"location": "L", "at": 52, "partition": 0, "offset": 1, "temperature": 3.0, "label": "A"}]
+
+
 def _records(spark, draw, count, topic, first):
     """Made-up records of three stations and places over four days; some are copies of others."""
     rows = []
